@@ -71,15 +71,18 @@ def education_column() -> Column:
     ).cast(EDUCATION_TYPE)
 
 
-def build_details(details: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
-    """The details table: one row per loaded provider page per crawl."""
+def build_details(details: DataFrame, profile: Profile = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The details table: one row per loaded provider page per crawl.
+
+    ``keep`` names extra columns of ``details`` to carry along.
+    """
     cols = {
         **licence_columns(profile),
         **fee_columns(),
         "languages": language_column(),
         "education": education_column(),
     }
-    return details.select(*DETAIL_KEY, "capture_id", *[c.alias(n) for n, c in cols.items()])
+    return details.select(*DETAIL_KEY, "capture_id", *[c.alias(n) for n, c in cols.items()], *keep)
 
 
 def education_short_group() -> Column:

@@ -15,11 +15,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from pagesift.functions import html as html_module
 from pagesift.functions.html import Select, parse_html
 
+# Ship the HTML helper with the task closure, so executors need not have this
+# package installed or on their path.
+cloudpickle.register_pickle_by_value(html_module)
+
 
 def spark_type(sel: Select) -> T.DataType:
     """Spark type of one selector's output (see :class:`Select`)."""

@@ -1,0 +1,53 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A provider page such as an on-call service can be listed on nearly every
+card.  A plain shuffle join of cards to details would send all of those cards
+to one task.  :func:`skew_aware_lookup_join` finds the keys with at least
+``hot_rows`` fact rows (a map-side pre-aggregated count), joins those facts to
+a broadcast of just their dimension rows, and joins everything else with a
+normal shuffle join.  The broadcast holds at most ``total_rows / hot_rows``
+keys, a bound that does not depend on how the data is distributed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_ROWS = 200_000
+
+
+def hot_keys(facts: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys with at least ``hot_rows`` rows in ``facts``."""
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return (
+        facts.where(present)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= hot_rows)
+        .select(*keys)
+    )
+
+
+def skew_aware_lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Join ``facts`` to ``dim`` (unique on ``keys``) without a hot-key task.
+
+    ``how`` is ``left`` or ``inner``.  Fact rows are never multiplied because
+    ``dim`` has one row per key.
+    """
+    keys = list(keys)
+    hot = hot_keys(facts, keys, hot_rows).withColumn("_hot", F.lit(True))
+    tagged = facts.join(F.broadcast(hot), keys, "left")
+    hot_facts = tagged.where(F.col("_hot")).drop("_hot")
+    cold_facts = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot_dim = dim.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
+    return cold_facts.join(dim, keys, how).unionByName(hot_facts.join(F.broadcast(hot_dim), keys, how))

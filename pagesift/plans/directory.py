@@ -22,7 +22,7 @@ from pagesift.operators import details as det
 from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.profile import DEFAULT, Profile
-from pagesift.session import default_parallelism
+from pagesift.session import checkpoint_dir, default_parallelism
 from pagesift.sources import tables
 
 
@@ -77,6 +77,7 @@ class Directory:
         """Chosen capture per request, with parsed page values and tries."""
         frame = cap.first_loaded(self.parsed, self.captures, self.profile)
         if self.materialize:
+            checkpoint_dir(self.spark)
             frame = frame.checkpoint(eager=True)
         return frame
 

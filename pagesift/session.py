@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,7 @@ def local_session(app: str = "pagesift", cores: str = "*", shuffle_partitions: i
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for k, v in RECOMMENDED_CONF.items():
@@ -46,8 +48,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and work tables.
 
     Taken from the context's checkpoint directory, else ``spark.checkpoint.dir``.
-    There is no fallback: on a cluster the folder must be shared storage that
-    every executor can reach, so it has to come from the session.
+    On a cluster the folder must be shared storage that every executor can
+    reach, so it has to come from the session; only a local-mode session,
+    where one machine runs every task, gets a scratch folder when none is set.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
@@ -55,6 +58,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir() or found
+    if not found and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a local folder is shared by all.
+        found = tempfile.mkdtemp(prefix="pagesift-checkpoint-")
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "set spark.checkpoint.dir (a folder on storage shared by all executors) "

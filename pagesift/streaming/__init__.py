@@ -1,0 +1,10 @@
+"""Structured Streaming jobs over the capture store."""
+
+from pagesift.streaming.captures import (
+    stream_capture_counts,
+    stream_detail_records,
+    stream_ingest_captures,
+    stream_stuck_urls,
+)
+
+__all__ = ["stream_capture_counts", "stream_detail_records", "stream_ingest_captures", "stream_stuck_urls"]
