@@ -23,8 +23,9 @@ selectors that are searched among the descendants of each match.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from bisect import bisect_left
+from dataclasses import dataclass
+from html import unescape
 
 # Elements that never have content in HTML.
 VOID_ELEMENTS = frozenset(
@@ -32,9 +33,6 @@ VOID_ELEMENTS = frozenset(
     "basefont bgsound frame keygen command".split()
 )
 
-# Elements whose text is not page text.
-_SKIPPED_TEXT = frozenset(("script", "style"))
-
 # Class attributes are split on ASCII white space only.
 _CLASS_SPLIT = re.compile(r"[ \t\n\f\r]+")
 
@@ -106,9 +104,13 @@ def parse_selector(text: str, name: str | None = None, **options) -> Select:
 
 
 class Document:
-    """A parsed page: elements in document order with their text spans."""
+    """A parsed page: elements in document order with their text spans.
+
+    ``by_tag`` and ``by_class`` list element indexes per tag and per class
+    token, in document order, so a selector visits only its candidates.
+    """
 
-    __slots__ = ("tags", "attrs", "first_piece", "end_piece", "last_desc", "pieces", "_tokens")
+    __slots__ = ("tags", "attrs", "first_piece", "end_piece", "last_desc", "pieces", "by_tag", "by_class", "_tokens")
 
     def __init__(self):
         self.tags: list[str] = []
@@ -117,21 +119,42 @@ class Document:
         self.end_piece: list[int] = []
         self.last_desc: list[int] = []
         self.pieces: list[str] = []
+        self.by_tag: dict[str, list[int]] = {}
+        self.by_class: dict[str, list[int]] = {}
         self._tokens: dict[int, frozenset] = {}
 
     def __len__(self) -> int:
         return len(self.tags)
 
+    # -- building -----------------------------------------------------------
+    def open(self, tag: str, attrs: dict) -> int:
+        """Start element ``tag``; its text starts at the next text piece."""
+        i = len(self.tags)
+        self.tags.append(tag)
+        self.attrs.append(attrs)
+        self.first_piece.append(len(self.pieces))
+        self.end_piece.append(-1)
+        self.last_desc.append(i)
+        self.by_tag.setdefault(tag, []).append(i)
+        value = attrs.get("class")
+        if value:
+            tokens = frozenset(t for t in _CLASS_SPLIT.split(value) if t)
+            self._tokens[i] = tokens
+            for t in tokens:
+                self.by_class.setdefault(t, []).append(i)
+        return i
+
+    def close(self, i: int) -> None:
+        """End element ``i``: its text and descendants end here."""
+        self.end_piece[i] = len(self.pieces)
+        self.last_desc[i] = len(self.tags) - 1
+
+    # -- reading ------------------------------------------------------------
     def text(self, i: int) -> str:
         return "".join(self.pieces[self.first_piece[i]:self.end_piece[i]])
 
     def class_tokens(self, i: int) -> frozenset:
-        tokens = self._tokens.get(i)
-        if tokens is None:
-            value = self.attrs[i].get("class")
-            tokens = frozenset(t for t in _CLASS_SPLIT.split(value) if t) if value else frozenset()
-            self._tokens[i] = tokens
-        return tokens
+        return self._tokens.get(i, _NO_TOKENS)
 
     def matches(self, i: int, sel: Select) -> bool:
         if sel.tag is not None and self.tags[i] != sel.tag:
@@ -151,17 +174,37 @@ class Document:
                 return False
         return True
 
+    def _candidates(self, sel: Select):
+        """Index list that holds every possible match, or None for all."""
+        if sel.classes:
+            return self.by_class.get(sel.classes[0], _NO_NODES)
+        if sel.class_exact is not None:
+            first = next((t for t in _CLASS_SPLIT.split(sel.class_exact) if t), None)
+            return self.by_class.get(first, _NO_NODES) if first else None
+        if sel.tag is not None:
+            return self.by_tag.get(sel.tag, _NO_NODES)
+        return None
+
     def find(self, sel: Select, scope: int | None = None) -> list[int]:
         """Indexes of matching elements, in document order, below ``scope``."""
         if scope is None:
             lo, hi = 0, len(self.tags)
         else:
             lo, hi = scope + 1, self.last_desc[scope] + 1
+        stop_at_first = sel.first or sel.exists
+        candidates = self._candidates(sel)
+        if candidates is None:
+            candidates, start = range(lo, hi), 0
+        else:
+            start = bisect_left(candidates, lo)
         out = []
-        for i in range(lo, hi):
+        for k in range(start, len(candidates)):
+            i = candidates[k]
+            if i >= hi:
+                break
             if self.matches(i, sel):
                 out.append(i)
-                if sel.first or sel.exists:
+                if stop_at_first:
                     break
         return out
 
@@ -183,73 +226,130 @@ class Document:
             rec["text"] = self.text(i)
         attrs = self.attrs[i]
         for a in sel.attrs:
-            v = attrs.get(a)
-            rec[a] = v
+            rec[a] = attrs.get(a)
         for child in sel.children:
             rec[child.name] = self.select(child, i)
         return rec
 
 
-class _Builder(HTMLParser):
-    def __init__(self, doc: Document):
-        super().__init__(convert_charrefs=True)
-        self.doc = doc
-        self.stack: list[int] = []
-
-    def _open(self, tag, attrs):
-        d = self.doc
-        i = len(d.tags)
-        d.tags.append(tag)
-        values = {}
-        for k, v in attrs:
-            if k not in values:
-                values[k] = "" if v is None else v
-        d.attrs.append(values)
-        d.first_piece.append(len(d.pieces))
-        d.end_piece.append(-1)
-        d.last_desc.append(i)
-        return i
+_NO_TOKENS: frozenset = frozenset()
+_NO_NODES: list = []
 
-    def _close(self, i):
-        d = self.doc
-        d.end_piece[i] = len(d.pieces)
-        d.last_desc[i] = len(d.tags) - 1
-
-    def handle_starttag(self, tag, attrs):
-        i = self._open(tag, attrs)
-        if tag in VOID_ELEMENTS:
-            self._close(i)
-        else:
-            self.stack.append(i)
+# One pass over the markup finds, at each '<': a comment, a start tag name, an
+# end tag, or a declaration or processing instruction.  The rest is text.
+_MARKUP = re.compile(r"<(?:(!--)|([a-zA-Z][^\t\n\f\r />]*)|/([a-zA-Z][^\t\n\f\r />]*)[^>]*>|[!?])")
+# The rest of a start tag: attributes (quoted values may hold '>') up to '>'.
+_TAG_REST = re.compile(r"""((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+_ATTR = re.compile(
+    r"""([^\t\n\f\r />"'=][^\t\n\f\r />"'=]*)(?:[\t\n\f\r ]*=[\t\n\f\r ]*("[^"]*"|'[^']*'|[^\t\n\f\r >]*))?"""
+)
+# Raw-text elements end only at their own end tag.
+_RAW_END = {
+    "script": re.compile(r"</script[\t\n\f\r />]", re.I),
+    "style": re.compile(r"</style[\t\n\f\r />]", re.I),
+}
 
-    def handle_startendtag(self, tag, attrs):
-        self._close(self._open(tag, attrs))
 
-    def handle_endtag(self, tag):
-        stack, tags = self.stack, self.doc.tags
-        for depth in range(len(stack) - 1, -1, -1):
-            if tags[stack[depth]] == tag:
-                while len(stack) > depth:
-                    self._close(stack.pop())
-                return
+def _attributes(text: str) -> dict:
+    attrs = {}
+    if not text:
+        return attrs
+    for name, value in _ATTR.findall(text):
+        name = name.lower()
+        if name in attrs:
+            continue
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        attrs[name] = unescape(value) if "&" in value else value
+    return attrs
 
-    def handle_data(self, data):
-        if self.stack and self.doc.tags[self.stack[-1]] in _SKIPPED_TEXT:
-            return
-        self.doc.pieces.append(data)
 
-    def finish(self):
-        self.close()
-        while self.stack:
-            self._close(self.stack.pop())
+def _text(piece: str) -> str:
+    return unescape(piece) if "&" in piece else piece
 
 
 def parse_html(html: str) -> Document:
-    """Parse one serialised page into a :class:`Document`."""
+    """Parse one serialised page into a :class:`Document`.
+
+    The loop is written out flat, with the document's lists bound to locals,
+    because it runs once per element of every captured page.
+    """
     doc = Document()
-    builder = _Builder(doc)
-    builder.feed(html)
-    builder.finish()
+    pieces, tags, attr_list = doc.pieces, doc.tags, doc.attrs
+    first_piece, end_piece, last_desc = doc.first_piece, doc.end_piece, doc.last_desc
+    by_tag, by_class, tokens_of = doc.by_tag, doc.by_class, doc._tokens
+    split_class = _CLASS_SPLIT.split
+    stack: list[int] = []
+    pos, n = 0, len(html)
+    search, tag_rest = _MARKUP.search, _TAG_REST.match
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            pieces.append(_text(html[pos:]))
+            break
+        start = m.start()
+        if start > pos:
+            pieces.append(_text(html[pos:start]))
+        comment, start_name, end_name = m.groups()
+        if start_name:
+            rest = tag_rest(html, m.end())
+            if rest is None:
+                break
+            tag = start_name.lower()
+            raw = rest.group(1)
+            attrs = _attributes(raw) if raw else {}
+            i = len(tags)
+            tags.append(tag)
+            attr_list.append(attrs)
+            first_piece.append(len(pieces))
+            end_piece.append(-1)
+            last_desc.append(i)
+            nodes = by_tag.get(tag)
+            if nodes is None:
+                by_tag[tag] = [i]
+            else:
+                nodes.append(i)
+            value = attrs.get("class")
+            if value:
+                tokens = frozenset(t for t in split_class(value) if t)
+                tokens_of[i] = tokens
+                for t in tokens:
+                    nodes = by_class.get(t)
+                    if nodes is None:
+                        by_class[t] = [i]
+                    else:
+                        nodes.append(i)
+            pos = rest.end()
+            if tag in VOID_ELEMENTS or raw.endswith("/"):
+                end_piece[i] = len(pieces)
+            elif tag in _RAW_END:
+                end = _RAW_END[tag].search(html, pos)
+                gt = -1 if end is None else html.find(">", end.end() - 1)
+                pos = n if gt < 0 else gt + 1
+                end_piece[i] = len(pieces)
+            else:
+                stack.append(i)
+        elif end_name:
+            tag = end_name.lower()
+            pos = m.end()
+            if stack and tags[stack[-1]] == tag:
+                i = stack.pop()
+                end_piece[i] = len(pieces)
+                last_desc[i] = len(tags) - 1
+                continue
+            for depth in range(len(stack) - 2, -1, -1):
+                if tags[stack[depth]] == tag:
+                    while len(stack) > depth:
+                        doc.close(stack.pop())
+                    break
+        elif comment:
+            end = html.find("-->", m.end())
+            pos = n if end < 0 else end + 3
+        else:
+            end = html.find(">", m.end())
+            pos = n if end < 0 else end + 1
+    while stack:
+        doc.close(stack.pop())
     return doc
 
 

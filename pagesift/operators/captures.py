@@ -32,15 +32,20 @@ def spread_for_parsing(df: DataFrame, min_partitions: int) -> DataFrame:
     return df
 
 
-def parse_captures(captures: DataFrame, profile: Profile = DEFAULT, min_partitions: int = 1) -> DataFrame:
+def parse_captures(captures: DataFrame, profile: Profile = DEFAULT, min_partitions: int = 1,
+                   kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Parse every capture with HTML once.
 
     Returns the capture key columns plus ``page`` (for search and result
     pages) and ``detail`` (for provider pages): structs of the selected
     element values, see :mod:`pagesift.profile`.  The HTML is not returned.
+    With ``kinds``, only captures of those kinds are read and parsed (the
+    kind filter reaches the Parquet scan).
     """
-    pages = captures.where(F.col("html").isNotNull()).select(*CAPTURE_KEY_COLUMNS, "html")
-    pages = spread_for_parsing(pages, min_partitions)
+    pages = captures.where(F.col("html").isNotNull())
+    if kinds is not None:
+        pages = pages.where(F.col("kind").isin(*kinds))
+    pages = spread_for_parsing(pages.select(*CAPTURE_KEY_COLUMNS, "html"), min_partitions)
     return extract_elements(
         pages,
         {
@@ -50,6 +55,24 @@ def parse_captures(captures: DataFrame, profile: Profile = DEFAULT, min_partitio
     )
 
 
+def requests_with_mixed_kinds(captures: DataFrame) -> DataFrame:
+    """(crawl_id, url) pairs captured under more than one kind.
+
+    Reads only key columns, and compares the smallest and largest kind code
+    per request in one map-side-combined aggregation.  Captures of other
+    kinds never load, so they cannot be chosen and are left out.  When there
+    are no such requests, each kind can be parsed with the jobs that need it
+    alone.
+    """
+    code = F.when(F.col("kind") == "search", 1).when(F.col("kind") == "results", 2).when(F.col("kind") == DETAIL_KIND, 3)
+    return (
+        captures.groupBy("crawl_id", "url")
+        .agg(F.min(code).alias("_lo"), F.max(code).alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi"))
+        .select("crawl_id", "url")
+    )
+
+
 def loaded_rule(profile: Profile = DEFAULT) -> Column:
     """Whether a parsed capture shows a loaded page.
 
@@ -82,7 +105,7 @@ def request_tries(captures: DataFrame) -> DataFrame:
     return captures.groupBy("crawl_id", "url").agg(F.count_distinct("capture_id").alias("tries"))
 
 
-def first_loaded(parsed: DataFrame, captures: DataFrame, profile: Profile = DEFAULT,
+def first_loaded(parsed: DataFrame, captures: DataFrame | None = None, profile: Profile = DEFAULT,
                  with_docs: bool = True) -> DataFrame:
     """One row per (crawl_id, url) that has a loaded capture.
 
@@ -90,7 +113,8 @@ def first_loaded(parsed: DataFrame, captures: DataFrame, profile: Profile = DEFA
     ties to the smaller ``capture_id``.  ``min_by`` is aggregated map-side
     first, so a request captured thousands of times sends at most one
     candidate per map task through the shuffle; exact copies of a capture are
-    equal and so cannot change the choice.
+    equal and so cannot change the choice.  With ``captures`` the number of
+    tries of each request is joined on.
     """
     payload = [F.col(c) for c in ("capture_id", "kind", "attempt", "captured_at")]
     if with_docs:
@@ -102,6 +126,8 @@ def first_loaded(parsed: DataFrame, captures: DataFrame, profile: Profile = DEFA
         .agg(F.min_by(F.struct(*payload), F.struct("captured_at", "capture_id")).alias("chosen"))
         .select("crawl_id", "url", "chosen.*")
     )
+    if captures is None:
+        return chosen
     return chosen.join(request_tries(captures), ["crawl_id", "url"], "left")
 
 

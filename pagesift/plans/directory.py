@@ -69,21 +69,64 @@ class Directory:
 
     # -- captures -------------------------------------------------------
     @cached_property
-    def parsed(self) -> DataFrame:
-        return cap.parse_captures(self.captures, self.profile, default_parallelism(self.spark))
+    def split_by_kind(self) -> bool:
+        """Whether result pages and provider pages can be parsed apart.
+
+        True when no request is captured under two kinds (a key-only check);
+        otherwise every capture is parsed together so that each request still
+        gets its single earliest loaded capture, whatever its kind.
+        """
+        return cap.requests_with_mixed_kinds(self.captures).limit(1).count() == 0
+
+    def _parsed(self, kinds) -> DataFrame:
+        return cap.parse_captures(self.captures, self.profile, default_parallelism(self.spark), kinds)
 
     @cached_property
-    def loaded(self) -> DataFrame:
-        """Chosen capture per request, with parsed page values and tries."""
-        frame = cap.first_loaded(self.parsed, self.captures, self.profile)
+    def parsed(self) -> DataFrame:
+        """Every capture with HTML, parsed."""
+        return self._parsed(None)
+
+    def _loaded(self, parsed: DataFrame) -> DataFrame:
+        frame = cap.first_loaded(parsed, None, self.profile)
         if self.materialize:
             checkpoint_dir(self.spark)
             frame = frame.checkpoint(eager=True)
         return frame
 
+    @cached_property
+    def loaded(self) -> DataFrame:
+        """Chosen capture per request, with parsed page values."""
+        if self.split_by_kind:
+            return self.loaded_pages.unionByName(self.loaded_details)
+        return self._loaded(self.parsed)
+
+    @cached_property
+    def loaded_pages(self) -> DataFrame:
+        """Chosen captures of search and result pages."""
+        if self.split_by_kind:
+            return self._loaded(self._parsed(cap.PAGE_KINDS))
+        return self.loaded
+
+    @cached_property
+    def loaded_details(self) -> DataFrame:
+        """Chosen captures of provider detail pages."""
+        if self.split_by_kind:
+            return self._loaded(self._parsed((cap.DETAIL_KIND,)))
+        return self.loaded
+
     @cached_property
     def first_loaded_captures(self) -> DataFrame:
-        return self.loaded.select("crawl_id", "url", "capture_id", "kind", "attempt", "captured_at", "tries")
+        """Chosen capture per request with its tries, without page values.
+
+        Derived from the materialized chosen captures when there are some;
+        otherwise aggregated straight from the parse without carrying the
+        page values through the shuffle.
+        """
+        if self.materialize:
+            return self.loaded.join(cap.request_tries(self.captures), ["crawl_id", "url"], "left").select(
+                "crawl_id", "url", "capture_id", "kind", "attempt", "captured_at", "tries"
+            )
+        return cap.first_loaded_captures(self.parsed, self.captures, self.profile)
 
     # -- searches -------------------------------------------------------
     @cached_property
@@ -92,7 +135,7 @@ class Directory:
 
     @cached_property
     def search_pages(self) -> DataFrame:
-        return srch.search_pages(self.planned, self.loaded, self.profile)
+        return srch.search_pages(self.planned, self.loaded_pages, self.profile)
 
     @cached_property
     def searches(self) -> DataFrame:
@@ -105,7 +148,7 @@ class Directory:
     # -- cards ----------------------------------------------------------
     @cached_property
     def card_structs(self) -> DataFrame:
-        return crd.card_structs(self.search_pages, self.result_pages, self.loaded)
+        return crd.card_structs(self.search_pages, self.result_pages, self.loaded_pages)
 
     @cached_property
     def exploded_cards(self) -> DataFrame:
@@ -122,7 +165,7 @@ class Directory:
     # -- details --------------------------------------------------------
     @cached_property
     def detail_pages(self) -> DataFrame:
-        return det.detail_pages(self.loaded)
+        return det.detail_pages(self.loaded_details)
 
     @cached_property
     def details(self) -> DataFrame:

@@ -24,7 +24,6 @@ from pagesift.operators import reports as rep
 from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.operators import snapshot as snp
-from pagesift.operators.captures import first_loaded_captures as _first_loaded_captures
 from pagesift.operators.captures import request_tries
 from pagesift.operators.joins import skew_aware_lookup_join
 from pagesift.plans.directory import Directory
@@ -68,8 +67,7 @@ def select_within(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_loaded_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chosen (earliest loaded) capture of every request, with its tries."""
-    d = _dir(spark, tables_dir)
-    return _first_loaded_captures(d.parsed, d.captures, d.profile)
+    return _dir(spark, tables_dir).first_loaded_captures
 
 
 def retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
