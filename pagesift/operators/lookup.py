@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 LOOKUP_COLUMNS = ("lookup", "ord", "gender", "name", "prob")
 
 
+# The validated lookups in SQL over the raw tables.
+NAME_SCORES_SQL = """
+WITH rows AS (
+    SELECT 'given' AS lookup, ord, gender, name, prob FROM given_name_scores
+    UNION ALL
+    SELECT 'family' AS lookup, ord, gender, name, prob FROM family_name_scores
+), valid AS (
+    SELECT * FROM rows
+    WHERE name IS NOT NULL AND gender IN (0, 1, 2) AND (prob IS NULL OR (prob >= 0 AND prob <= 1))
+)
+SELECT lookup, ord, gender, name, prob,
+       ord = min(ord) OVER (PARTITION BY lookup, gender, name) AS is_effective
+FROM valid
+"""
+
+
 def labelled_lookups(given: DataFrame, family: DataFrame) -> DataFrame:
     """Both lookups in one frame, tagged ``given`` or ``family``."""
     return given.select(F.lit("given").alias("lookup"), "ord", "gender", "name", "prob").unionByName(

@@ -46,6 +46,21 @@ def lag_seconds():
     return F.expr("timestampdiff(MICROSECOND, captured_at, stored_at)") / F.lit(1e6)
 
 
+# The lateness report in SQL over the raw tables (copies of a capture are equal rows).
+STORE_LATENESS_SQL = """
+SELECT crawl_id,
+       count(*) AS captures,
+       count(*) FILTER (WHERE lag > 3600) AS late,
+       max(lag) AS max_lag_seconds
+FROM (
+    SELECT DISTINCT capture_id, crawl_id,
+           (epoch_us(stored_at) - epoch_us(captured_at)) / 1e6 AS lag
+    FROM captures
+) AS c
+GROUP BY crawl_id
+"""
+
+
 def store_lateness(captures: DataFrame) -> DataFrame:
     """Per crawl: captures, those stored over an hour after capture, largest lag."""
     rows = distinct_capture_rows(captures, "crawl_id", "captured_at", "stored_at").withColumn("lag", lag_seconds())
@@ -56,6 +71,19 @@ def store_lateness(captures: DataFrame) -> DataFrame:
     )
 
 
+# The page-size profile in SQL over the raw tables.
+PAGE_SIZE_STATS_SQL = """
+SELECT kind,
+       count(*) AS captures,
+       count(*) FILTER (WHERE html IS NULL) AS null_html,
+       count(*) FILTER (WHERE html = '') AS empty_html,
+       avg(length(html)) AS avg_chars,
+       max(length(html)) AS max_chars
+FROM (SELECT DISTINCT capture_id, kind, html FROM captures) AS c
+GROUP BY kind
+"""
+
+
 def page_size_stats(captures: DataFrame) -> DataFrame:
     """Page sizes by kind, counting failed fetches (null) and empty pages."""
     rows = distinct_capture_rows(
