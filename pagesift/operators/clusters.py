@@ -9,9 +9,9 @@ nodes by repeated aggregation:
     key label  = min(label of its pages)
     page label = min(own label, labels of its keys)
 
-Each round is two aggregations and two joins; the labels are checkpointed to
-the session's checkpoint folder after every round, so the lineage stays one
-round long however many rounds are needed.  The loop stops when no label
+Each round is two aggregations and two joins; the labels are written as a
+work table in the session's checkpoint folder after every round, so the
+lineage stays one round long however many rounds are needed.  The loop stops when no label
 changes (the number of rounds grows with the longest chain of links, not with
 the data).
 """
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.session import checkpoint_dir
+from pagesift.session import materialize
 
 
 def memberships(details: DataFrame, cards: DataFrame) -> DataFrame:
@@ -52,17 +52,16 @@ def nodes(details: DataFrame, cards: DataFrame) -> DataFrame:
 
 def connected_labels(node_df: DataFrame, member_df: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest URL of each page's component, by label propagation."""
-    checkpoint_dir(node_df.sparkSession)
-    member_df = member_df.checkpoint(eager=True)
-    labels = node_df.select("detail_url", F.col("detail_url").alias("label")).checkpoint(eager=True)
+    member_df = materialize(member_df, "cluster_members")
+    labels = materialize(node_df.select("detail_url", F.col("detail_url").alias("label")), "cluster_labels")
     for _ in range(max_rounds):
         key_label = member_df.join(labels, "detail_url").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = member_df.join(key_label, "key").groupBy("detail_url").agg(F.min("key_label").alias("offered"))
         new = (
             labels.join(offered, "detail_url", "left")
             .select("detail_url", F.least("label", F.coalesce("offered", "label")).alias("label"))
-            .checkpoint(eager=True)
         )
+        new = materialize(new, "cluster_labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "detail_url").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -3,10 +3,10 @@
 :class:`Directory` wires the operators together.  Each derived frame is built
 once per instance and reused by every job that asks for it, so a job that
 needs searches, cards and details still parses each capture once.  With
-``materialize=True`` the chosen captures (the only frame that several
-branches share) are checkpointed to the session's checkpoint folder, which
-cuts the lineage back to the parse and makes retries after a lost executor
-cheap.
+``materialize=True`` the chosen captures (the frame that every branch
+shares) are written once as a work table in the session's checkpoint folder
+and read back, which cuts the lineage back to the parse and makes retries
+after a lost executor cheap.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pagesift.operators import details as det
 from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.profile import DEFAULT, Profile
-from pagesift.session import checkpoint_dir, default_parallelism
+from pagesift.session import default_parallelism, materialize
 from pagesift.sources import tables
 
 
@@ -86,11 +86,10 @@ class Directory:
         """Every capture with HTML, parsed."""
         return self._parsed(None)
 
-    def _loaded(self, parsed: DataFrame) -> DataFrame:
+    def _loaded(self, parsed: DataFrame, name: str) -> DataFrame:
         frame = cap.first_loaded(parsed, None, self.profile)
         if self.materialize:
-            checkpoint_dir(self.spark)
-            frame = frame.checkpoint(eager=True)
+            frame = materialize(frame, name)
         return frame
 
     @cached_property
@@ -98,20 +97,20 @@ class Directory:
         """Chosen capture per request, with parsed page values."""
         if self.split_by_kind:
             return self.loaded_pages.unionByName(self.loaded_details)
-        return self._loaded(self.parsed)
+        return self._loaded(self.parsed, "chosen_captures")
 
     @cached_property
     def loaded_pages(self) -> DataFrame:
         """Chosen captures of search and result pages."""
         if self.split_by_kind:
-            return self._loaded(self._parsed(cap.PAGE_KINDS))
+            return self._loaded(self._parsed(cap.PAGE_KINDS), "chosen_result_pages")
         return self.loaded
 
     @cached_property
     def loaded_details(self) -> DataFrame:
         """Chosen captures of provider detail pages."""
         if self.split_by_kind:
-            return self._loaded(self._parsed((cap.DETAIL_KIND,)))
+            return self._loaded(self._parsed((cap.DETAIL_KIND,)), "chosen_provider_pages")
         return self.loaded
 
     @cached_property

@@ -28,7 +28,7 @@ from pagesift.operators.captures import request_tries
 from pagesift.operators.joins import skew_aware_lookup_join
 from pagesift.plans.directory import Directory
 from pagesift.profile import GENERIC_SELECTORS
-from pagesift.session import default_parallelism, work_path
+from pagesift.session import default_parallelism, materialize, work_path
 from pagesift.sources import tables
 
 
@@ -393,8 +393,12 @@ def provider_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_inputs(d: Directory) -> DataFrame:
-    """One row per card with every field the wide snapshot shows."""
-    cards = d.cards
+    """One row per card with every field the wide snapshot shows.
+
+    The cards table feeds the row numbers, the hot-key count and the join, so
+    it is written once as a work table rather than derived three times.
+    """
+    cards = materialize(d.cards, "cards") if d.materialize else d.cards
     searches = d.searches.select(
         *srch.SEARCH_KEY, "locality", "speciality", "searched_at", "radius", "page_count", "total_text", "own_count_text"
     )

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE coalesces small shuffles, splits skewed
 # join partitions and turns joins with a small measured side into broadcast
@@ -77,6 +77,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "pagesift", uuid.uuid4().hex, *parts])
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet work table in the checkpoint folder and
+    read it back.
+
+    This cuts the lineage like a checkpoint (a lost executor re-reads the
+    table instead of recomputing its inputs) but computes ``df`` only once,
+    and later reads get column pruning and filter pushdown.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
