@@ -409,3 +409,94 @@ def education_by_institution(details: DataFrame) -> DataFrame:
     providers = entries.groupBy("institution").agg(F.count_distinct("detail_url").alias("providers"))
     degrees = entries.groupBy("institution").agg(F.count_distinct("degree").alias("degrees"))
     return providers.join(degrees, "institution")
+
+
+# -- data quality ------------------------------------------------------------
+
+
+def _codes(*pairs):
+    """Array of the codes whose condition holds (a null condition counts as false)."""
+    return F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in pairs])
+
+
+def card_problem_codes(card_structs: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+    """Per card, the problems visible on the result page itself."""
+    from pagesift.operators.cards import CARD_KEY, detail_url, name_columns
+
+    card = F.col("card")
+    names = name_columns(card.getField("heading"))
+    section = F.get(F.filter("card.sections", lambda s: s["text"].contains(profile.address_label)), 0)
+    address = section.getField("address")
+    main = F.get("card.sections", 0).getField("items")
+    sub = F.get("card.sections", 1).getField("items")
+    codes = _codes(
+        ("missing_link", detail_url(profile).isNull()),
+        ("missing_heading", card.getField("heading").isNull()),
+        ("missing_name", card.getField("heading").isNotNull() & names["family_name"].isNull()),
+        ("missing_image", card.getField("avatar").isNull()),
+        ("no_address", address.isNull()),
+        ("bad_address", address.isNotNull() & ~address.contains(",")),
+        ("no_appointment", F.coalesce(card.getField("appointment"), F.lit("")) == ""),
+        ("no_sub_section", F.size("card.sections") < 2),
+        ("main_overflow", F.size(main) > 3),
+        ("sub_overflow", F.size(sub) > 4),
+    )
+    return card_structs.select(*CARD_KEY, detail_url(profile).alias("detail_url"), codes.alias("card_codes"))
+
+
+def detail_problem_codes(details: DataFrame, detail_pages: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per provider page and crawl, the problems of its detail page."""
+    cells = detail_pages.select(
+        "crawl_id", "detail_url",
+        F.size(F.coalesce(F.col("detail.dialog.cells"), F.array().cast("array<string>"))).alias("cells"),
+    )
+    table = schedule.groupBy("crawl_id", "detail_url").agg(
+        F.max(F.col("day").isNull().cast("int")).alias("unknown_day"),
+        F.max((F.col("slot") > 3).cast("int")).alias("slot_overflow"),
+    )
+    rows = details.join(cells, ["crawl_id", "detail_url"]).join(table, ["crawl_id", "detail_url"], "left")
+    codes = _codes(
+        ("bad_licence", F.coalesce(F.col("licence_number"), F.lit(0)) == 0),
+        ("language_overflow", F.size("languages") > 8),
+        ("education_overflow", F.size("education") > 4),
+        ("short_group", (F.col("cells") % 3) != 0),
+        ("unknown_day", F.col("unknown_day") == 1),
+        ("slot_overflow", F.col("slot_overflow") == 1),
+    )
+    return rows.select("crawl_id", "detail_url", codes.alias("detail_codes"), F.lit(True).alias("_found"))
+
+
+def card_issues(card_codes: DataFrame, detail_codes: DataFrame) -> DataFrame:
+    """Cards with at least one problem, and the sorted list of problem codes."""
+    from pagesift.operators.cards import CARD_KEY
+    from pagesift.operators.joins import skew_aware_lookup_join
+
+    joined = skew_aware_lookup_join(card_codes, detail_codes, ["crawl_id", "detail_url"])
+    all_codes = F.concat(
+        "card_codes",
+        F.coalesce("detail_codes", F.array().cast("array<string>")),
+        F.array(F.when(F.col("_found").isNull(), F.lit("detail_missing"))),
+    )
+    issues = F.array_sort(F.filter(all_codes, lambda x: x.isNotNull()))
+    return joined.select(*CARD_KEY, "detail_url", issues.alias("issues")).where(F.size("issues") > 0)
+
+
+def refetch_waste(captures: DataFrame, first_loaded: DataFrame) -> DataFrame:
+    """Per crawl and page kind: captures stored, distinct requests, retries,
+    requests that loaded, and captures per request."""
+    rows = distinct_capture_rows(captures, "crawl_id", "kind", "url", "attempt")
+    per_kind = rows.groupBy("crawl_id", "kind").agg(
+        _count("captures"),
+        F.count_distinct("url").alias("requests"),
+        F.count(F.when(F.col("attempt") > 1, 1)).alias("retries"),
+    )
+    loaded = first_loaded.groupBy("crawl_id", "kind").agg(_count("loaded_requests"))
+    return per_kind.join(loaded, ["crawl_id", "kind"], "left").select(
+        "crawl_id",
+        "kind",
+        "captures",
+        "requests",
+        "retries",
+        F.coalesce("loaded_requests", F.lit(0)).cast("bigint").alias("loaded_requests"),
+        (F.col("captures") / F.col("requests")).alias("captures_per_request"),
+    )

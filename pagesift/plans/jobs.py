@@ -336,6 +336,21 @@ def appointment_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.appointment_wait(d.card_fields, d.searches)
 
 
+def card_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards with problems the wide snapshot hides or cannot show, with codes."""
+    d = _dir(spark, tables_dir, materialize=True)
+    return rep.card_issues(
+        rep.card_problem_codes(d.card_structs, d.profile),
+        rep.detail_problem_codes(d.details, d.detail_pages, d.schedule),
+    )
+
+
+def refetch_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the capture agent fetched the same page, per crawl and kind."""
+    d = _dir(spark, tables_dir)
+    return rep.refetch_waste(d.captures, d.first_loaded_captures)
+
+
 # -- providers across crawls -------------------------------------------------
 
 

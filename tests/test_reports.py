@@ -356,3 +356,33 @@ def test_provider_clusters(spark, many_crawls):
     root = {u: find(u) for u in list(parent)}
     size = Counter(root.values())
     assert_same(jobs.provider_clusters(spark, path), [(u, r, size[r]) for u, r in root.items()])
+
+
+def test_refetch_waste(spark, tables):
+    path, m = tables
+    per = defaultdict(lambda: [0, set(), 0])
+    for c in m.unique_captures:
+        a = per[(c["crawl_id"], c["kind"])]
+        a[0] += 1
+        a[1].add(c["url"])
+        a[2] += c["attempt"] > 1
+    loaded = Counter((k[0], c["kind"]) for k, c in m.chosen.items())
+    want = [(*k, a[0], len(a[1]), a[2], loaded.get(k, 0), a[0] / len(a[1])) for k, a in per.items()]
+    assert_same(jobs.refetch_waste(spark, path), want)
+
+
+def test_card_issues(spark, tables):
+    path, m = tables
+    got = {r[:5]: (r[5], set(r[6])) for r in spark_rows(jobs.card_issues(spark, path))}
+    for c in m.card_rows:
+        codes = got.get(c["key"], (None, set()))[1]
+        d = m.details.get((c["key"][0], c["detail_url"])) if c["detail_url"] else None
+        assert ("detail_missing" in codes) == (d is None)
+        assert ("missing_image" in codes) == (c["gender"] is None)
+        assert ("bad_address" in codes) == (c["clinic_street"] is not None and c["clinic_locality"] is None)
+        assert ("sub_overflow" in codes) == (c["sub_specialities"] is not None and len(c["sub_specialities"]) > 4)
+        if d is not None:
+            assert ("language_overflow" in codes) == (len(d["languages"]) > 8)
+            assert ("short_group" in codes) == (d["cells"] % 3 != 0)
+            assert ("bad_licence" in codes) == (d["licence_number"] in (None, 0))
+        assert (c["key"] in got) == bool(codes)
