@@ -3,7 +3,8 @@
 Timetable rows come from one parsed page, so the table is keyed by
 (crawl_id, detail_url, row_no).  The windows below partition by
 (crawl_id, detail_url), the key the chosen-capture aggregation already
-hash-partitions on, so they add no shuffle of their own.
+hash-partitions on, so when the pages come straight from that aggregation
+the windows add no shuffle of their own.
 """
 
 from __future__ import annotations
@@ -68,9 +69,11 @@ def timetable_rows(details: DataFrame) -> DataFrame:
 def build_schedule(details: DataFrame) -> DataFrame:
     """The long reception-hours table.
 
-    A blank day cell continues the last non-blank label above it, Sunday at
-    the top.  ``slot`` numbers the rows of one resolved label from 1, and a
-    day that returns after another day continues its numbering.
+    ``day_label`` is the day cell as written (without its two trailing
+    characters).  A blank label continues the last non-blank label above it,
+    Sunday at the top; ``day`` is the weekday of that resolved label and
+    ``slot`` numbers the rows of one resolved label from 1, so a day that
+    returns after another day continues its numbering.
     """
     rows = timetable_rows(details)
     page = Window.partitionBy("crawl_id", "detail_url").orderBy("row_no").rowsBetween(
@@ -78,15 +81,15 @@ def build_schedule(details: DataFrame) -> DataFrame:
     )
     given = F.when(F.col("raw_label") != "", F.col("raw_label"))
     resolved = rows.withColumn(
-        "day_label", F.coalesce(F.last(given, ignorenulls=True).over(page), F.lit(FIRST_DAY_LABEL))
+        "resolved_label", F.coalesce(F.last(given, ignorenulls=True).over(page), F.lit(FIRST_DAY_LABEL))
     )
-    by_day = Window.partitionBy("crawl_id", "detail_url", "day_label").orderBy("row_no")
+    by_day = Window.partitionBy("crawl_id", "detail_url", "resolved_label").orderBy("row_no")
     return resolved.select(
         "crawl_id",
         "detail_url",
         "row_no",
-        "day_label",
-        day_name(F.col("day_label")).alias("day"),
+        F.col("raw_label").alias("day_label"),
+        day_name(F.col("resolved_label")).alias("day"),
         F.row_number().over(by_day).cast("int").alias("slot"),
         "from",
         "until",

@@ -334,7 +334,7 @@ class Model:
 
                 comment = cell(4)
                 out.append(dict(
-                    crawl_id=crawl, detail_url=url, row_no=row_no, day_label=resolved, day=DAYS.get(resolved),
+                    crawl_id=crawl, detail_url=url, row_no=row_no, day_label=label, day=DAYS.get(resolved),
                     slot=counts[resolved], frm=tcell(cell(1)), until=tcell(cell(2)), frequency=tcell(cell(3)),
                     comment=None if comment == " " else comment,
                 ))
