@@ -126,3 +126,32 @@ def read_name_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         F.monotonically_increasing_id().alias("ord"), "gender", "name", "prob"
     )
+
+
+def read_loose_pages(spark: SparkSession, pages_path: str, manifest: DataFrame) -> DataFrame:
+    """Captures stored as loose HTML files plus a manifest table.
+
+    ``pages_path`` is a folder (or glob) of page files; ``manifest`` has the
+    capture columns except ``html`` and a ``path`` column naming each file as
+    Spark reports it (``binaryFile``'s ``path``).  Each file's bytes are
+    decoded as UTF-8 inside the scan and joined to its manifest row, giving
+    the captures schema.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").load(pages_path).select(
+        "path", F.decode(F.col("content"), "UTF-8").alias("html")
+    )
+    columns = [f.name for f in CAPTURES_SCHEMA.fields]
+    return manifest.join(files, "path", "left").select(
+        *[F.col(c).cast(CAPTURES_SCHEMA[c].dataType) for c in columns]
+    )
+
+
+def union_captures(*frames: DataFrame) -> DataFrame:
+    """One captures frame from separately captured batches; nothing is
+    de-duplicated (repeated copies are handled by the jobs)."""
+    from functools import reduce
+
+    columns = [f.name for f in CAPTURES_SCHEMA.fields]
+    return reduce(lambda a, b: a.unionByName(b), [f.select(*columns) for f in frames])
