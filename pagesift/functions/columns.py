@@ -26,20 +26,6 @@ def parse_integer(s: Column, pattern: str = r"^[+-]?[0-9]+\z", to: str = "bigint
     return F.when(s.rlike(pattern), s.try_cast(to))
 
 
-def nullif_empty(s: Column) -> Column:
-    return F.when(s != F.lit(""), s)
-
-
-def slot(arr: Column, k: int) -> Column:
-    """Element ``k`` (1-based) of an array, null when the array is shorter or null."""
-    return F.get(arr, k - 1)
-
-
-def text_equal(a: Column, b: Column) -> Column:
-    """Null-safe equality of two texts."""
-    return a.eqNullSafe(b)
-
-
 def term(s: Column) -> Column:
     """A search term as compared across crawls: outer white space removed."""
     return strip_space(s)

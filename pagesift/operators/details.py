@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.columns import cut, parse_integer, strip_space
+from pagesift.functions.columns import cut, strip_space
 from pagesift.profile import DEFAULT, FEE_LABEL_CHARS, LICENCE_LABEL_CHARS, Profile
 
 DETAIL_KEY = ("crawl_id", "detail_url")
@@ -83,9 +83,3 @@ def build_details(details: DataFrame, profile: Profile = DEFAULT, keep: tuple[st
         "education": education_column(),
     }
     return details.select(*DETAIL_KEY, "capture_id", *[c.alias(n) for n, c in cols.items()], *keep)
-
-
-def education_short_group() -> Column:
-    """Whether the last education entry lacked cells (cell count not a multiple of 3)."""
-    cells = F.coalesce(F.col("detail.dialog.cells"), F.array().cast("array<string>"))
-    return (F.size(cells) % 3) != 0

@@ -21,20 +21,6 @@ from pagesift.profile import (
     FIRST_DAY_LABEL,
 )
 
-SCHEDULE_COLUMNS = (
-    "crawl_id",
-    "detail_url",
-    "row_no",
-    "day_label",
-    "day",
-    "slot",
-    "from",
-    "until",
-    "frequency",
-    "comment",
-)
-
-
 def _time_cell(c: Column) -> Column:
     """A from, until or frequency cell; null when it is ``----`` once commas at
     both ends are removed."""

@@ -14,7 +14,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagesift.operators import captures as cap
 from pagesift.operators import cards as crd
@@ -173,12 +172,3 @@ class Directory:
     @cached_property
     def schedule(self) -> DataFrame:
         return sch.build_schedule(self.detail_pages)
-
-    # -- helpers --------------------------------------------------------
-    def searches_with_terms(self) -> DataFrame:
-        """Searches with their terms as compared across crawls (outer space removed)."""
-        from pagesift.functions.columns import term
-
-        return self.searches.withColumn("locality_term", term(F.col("locality"))).withColumn(
-            "speciality_term", term(F.col("speciality"))
-        )

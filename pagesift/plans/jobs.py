@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.columns import term
 from pagesift.operators import cards as crd
 from pagesift.operators import clusters as clu
 from pagesift.operators import details as det

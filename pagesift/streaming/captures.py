@@ -26,7 +26,6 @@ from pagesift.profile import DEFAULT, Profile
 from pagesift.session import work_path
 from pagesift.sources import files, tables
 
-LATE_AFTER = "2 hours"
 LATE_AFTER_SECONDS = 2 * 3600
 WINDOW = "15 minutes"
 

@@ -8,8 +8,6 @@ in ``test_html.py``).  It is meant for small tables.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import re
 from collections import defaultdict
@@ -355,15 +353,3 @@ def minutes(v):
     if not m or int(m.group(1)) > 23 or int(m.group(2)) > 59:
         return None
     return int(m.group(1)) * 60 + int(m.group(2))
-
-
-def close(a, b, tol=1e-9):
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
-    return a == b
-
-
-def as_date(v):
-    return v if isinstance(v, dt.date) else None
