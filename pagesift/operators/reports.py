@@ -43,7 +43,7 @@ def retry_profile(captures: DataFrame, parsed: DataFrame, profile: Profile = DEF
 
 
 def lag_seconds():
-    return F.expr("timestampdiff(MICROSECOND, captured_at, stored_at)") / F.lit(1e6)
+    return F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("stored_at")) / F.lit(1e6)
 
 
 # The lateness report in SQL over the raw tables (copies of a capture are equal rows).

@@ -30,7 +30,8 @@ LATE_AFTER_SECONDS = 2 * 3600
 WINDOW = "15 minutes"
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def _epoch_ntz():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_instant(wall_time):
@@ -39,13 +40,12 @@ def as_instant(wall_time):
     Event-time operators need instants; reading the naive time as UTC keeps
     window boundaries on whole hours whatever the session time zone.
     """
-    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {wall_time._jc.toString()})")
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall_time))
 
 
 def as_wall_time(instant):
     """Inverse of :func:`as_instant`."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant._jc.toString()}), {_EPOCH_NTZ})")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
 
 
 def stream_path(tables_dir: str, name: str) -> str:
@@ -147,7 +147,7 @@ def stream_capture_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     base = out_dir or work_path(spark, "stream_counts")
     stream = read_capture_stream(spark, tables_dir, files_per_batch)
-    lag = F.expr("timestampdiff(MICROSECOND, captured_at, stored_at)")
+    lag = F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("stored_at"))
     on_time = stream.where(lag <= F.lit(LATE_AFTER_SECONDS * 1_000_000)).withColumn(
         "event_time", as_instant(F.col("captured_at"))
     ).withWatermark("event_time", "1 day")

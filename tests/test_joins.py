@@ -1,0 +1,27 @@
+"""The skew-aware lookup join equals a plain join, hot keys included."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pagesift.operators.joins import skew_aware_lookup_join
+
+
+def test_hot_and_cold_keys_join_like_a_plain_left_join(spark):
+    facts = spark.createDataFrame(
+        [(1, "hot", i) for i in range(50)] + [(1, "cold", 1), (2, "hot", 2), (1, None, 3), (3, "gone", 4)],
+        "crawl_id bigint, detail_url string, n int",
+    )
+    dim = spark.createDataFrame(
+        [(1, "hot", "A"), (1, "cold", "B"), (2, "hot", "C")], "crawl_id bigint, detail_url string, v string"
+    )
+    keys = ["crawl_id", "detail_url"]
+    for how in ("left", "inner"):
+        got = skew_aware_lookup_join(facts, dim, keys, how=how, hot_rows=10)
+        want = facts.join(dim, keys, how)
+        cols = ["crawl_id", "detail_url", "n", "v"]
+        assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(
+            tuple(r) for r in want.select(*cols).collect()
+        )
+    plan = skew_aware_lookup_join(facts, dim, keys, hot_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan
