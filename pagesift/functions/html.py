@@ -353,6 +353,63 @@ def parse_html(html: str) -> Document:
     return doc
 
 
+def _start_tag_matches(tag: str, attrs: dict, sel: Select) -> bool:
+    if sel.tag is not None and tag != sel.tag:
+        return False
+    if sel.class_exact is not None and attrs.get("class") != sel.class_exact:
+        return False
+    if sel.classes:
+        value = attrs.get("class")
+        tokens = set(_CLASS_SPLIT.split(value)) if value else set()
+        if not all(c in tokens for c in sel.classes):
+            return False
+    if sel.attr is not None:
+        if sel.attr not in attrs:
+            return False
+        if sel.attr_value is not None and attrs[sel.attr] != sel.attr_value:
+            return False
+    return True
+
+
+def has_match(html: str | None, sel: Select) -> bool:
+    """Whether any element of the page matches ``sel`` (its own tests only).
+
+    Tokenizes like :func:`parse_html` but builds no tree and stops at the
+    first match, so checking for a marker near the top of a page is cheap.
+    """
+    if not html:
+        return False
+    pos, n = 0, len(html)
+    search, tag_rest = _MARKUP.search, _TAG_REST.match
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            return False
+        comment, start_name, end_name = m.groups()
+        if start_name:
+            rest = tag_rest(html, m.end())
+            if rest is None:
+                return False
+            tag = start_name.lower()
+            raw = rest.group(1)
+            if _start_tag_matches(tag, _attributes(raw) if raw else {}, sel):
+                return True
+            pos = rest.end()
+            if tag in _RAW_END and not (tag in VOID_ELEMENTS or raw.endswith("/")):
+                end = _RAW_END[tag].search(html, pos)
+                gt = -1 if end is None else html.find(">", end.end() - 1)
+                pos = n if gt < 0 else gt + 1
+        elif end_name:
+            pos = m.end()
+        elif comment:
+            end = html.find("-->", m.end())
+            pos = n if end < 0 else end + 3
+        else:
+            end = html.find(">", m.end())
+            pos = n if end < 0 else end + 1
+    return False
+
+
 def select_all(html: str | None, selectors) -> dict | None:
     """Apply several selectors to one page; ``None`` for a missing page."""
     if html is None:

@@ -8,9 +8,12 @@ whose page loaded.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pagesift.functions.html import Select, has_match, parse_html
 from pagesift.operators.extract import extract_elements
 from pagesift.profile import DEFAULT, Profile
 
@@ -95,6 +98,64 @@ def with_loaded(parsed: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     return parsed.withColumn("loaded", F.coalesce(loaded_rule(profile), F.lit(False)))
 
 
+def _marker(selectors, name: str) -> Select:
+    return next(s for s in selectors if s.name == name)
+
+
+def loaded_flags(captures: DataFrame, profile: Profile = DEFAULT, min_partitions: int = 1) -> DataFrame:
+    """Capture key columns and whether each capture with HTML loaded.
+
+    The same rule as :func:`loaded_rule`, checked without building the page:
+    the tokenizer stops at the first marker element (the licence element of a
+    provider page, the radius tooltip of a result page).  Only a search page
+    without the tooltip is parsed, to read its first heading.
+    """
+    pages = spread_for_parsing(
+        captures.where(F.col("html").isNotNull()).select(*CAPTURE_KEY_COLUMNS, "html"), min_partitions
+    )
+    licence = _marker(profile.detail_page, "licence")
+    tooltip = _marker(profile.result_page, "tooltip")
+    heading = Select("h1", tag="h1", first=True)
+    header = profile.no_results_header
+    keys = [f.name for f in pages.schema.fields if f.name != "html"]
+    schema = T.StructType([f for f in pages.schema.fields if f.name != "html"] + [T.StructField("loaded", T.BooleanType())])
+
+    def flag(html, kind):
+        if kind == DETAIL_KIND:
+            return has_match(html, licence)
+        if kind == "results":
+            return has_match(html, tooltip)
+        if kind == "search":
+            return has_match(html, tooltip) or parse_html(html).select(heading) == header
+        return False
+
+    def flag_batches(batches):
+        for batch in batches:
+            pages_ = batch.column("html").to_pylist()
+            kinds = batch.column("kind").to_pylist()
+            loaded = pa.array([flag(h, k) for h, k in zip(pages_, kinds)], type=pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keys] + [loaded], names=keys + ["loaded"])
+
+    return pages.mapInArrow(flag_batches, schema)
+
+
+def chosen_requests(flags: DataFrame) -> DataFrame:
+    """Per (crawl_id, url) with a loaded capture, the chosen capture's keys.
+
+    Earliest captured_at, ties to the smaller capture_id; aggregated map-side
+    first, and only key columns travel.
+    """
+    return (
+        flags.where("loaded")
+        .groupBy("crawl_id", "url")
+        .agg(
+            F.min_by(F.struct("capture_id", "kind", "attempt", "captured_at"), F.struct("captured_at", "capture_id"))
+            .alias("chosen")
+        )
+        .select("crawl_id", "url", "chosen.*")
+    )
+
+
 def request_tries(captures: DataFrame) -> DataFrame:
     """Distinct capture ids per (crawl_id, url), loaded or not.
 

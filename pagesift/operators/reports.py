@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.columns import parse_integer, strip_space, term
-from pagesift.operators.captures import loaded_rule
 from pagesift.operators.schedule import timed_rows
 from pagesift.operators.searches import SEARCH_KEY
 from pagesift.profile import DEFAULT, Profile
@@ -29,11 +28,11 @@ def distinct_capture_rows(captures: DataFrame, *cols) -> DataFrame:
     return captures.select("capture_id", *cols).dropDuplicates(["capture_id"])
 
 
-def retry_profile(captures: DataFrame, parsed: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+def retry_profile(captures: DataFrame, flags: DataFrame) -> DataFrame:
     """Captures and loaded captures per page kind and attempt number."""
     all_caps = captures.groupBy("kind", "attempt").agg(F.count_distinct("capture_id").alias("captures"))
     loaded = (
-        parsed.where(loaded_rule(profile))
+        flags.where("loaded")
         .groupBy("kind", "attempt")
         .agg(F.count_distinct("capture_id").alias("loaded"))
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.operators import captures as cap
 from pagesift.operators import cards as crd
@@ -39,6 +40,7 @@ class Directory:
         family_scores: DataFrame | None = None,
         profile: Profile = DEFAULT,
         materialize: bool = False,
+        max_broadcast_ids: int = 5_000_000,
     ):
         self.spark = spark
         self.captures = captures
@@ -49,6 +51,7 @@ class Directory:
         self.family_scores = family_scores
         self.profile = profile
         self.materialize = materialize
+        self.max_broadcast_ids = max_broadcast_ids
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT,
@@ -77,8 +80,19 @@ class Directory:
         """
         return cap.requests_with_mixed_kinds(self.captures).limit(1).count() == 0
 
-    def _parsed(self, kinds) -> DataFrame:
-        return cap.parse_captures(self.captures, self.profile, default_parallelism(self.spark), kinds)
+    def _parsed(self, kinds, captures: DataFrame | None = None) -> DataFrame:
+        source = self.captures if captures is None else captures
+        return cap.parse_captures(source, self.profile, default_parallelism(self.spark), kinds)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        """Every capture with HTML and whether it loaded, without full parses."""
+        return cap.loaded_flags(self.captures, self.profile, default_parallelism(self.spark))
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """Keys of the chosen capture per request, as a small work table."""
+        return materialize(cap.chosen_requests(self.flags), "chosen_requests")
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -107,24 +121,27 @@ class Directory:
 
     @cached_property
     def loaded_details(self) -> DataFrame:
-        """Chosen captures of provider detail pages."""
-        if self.split_by_kind:
-            return self._loaded(self._parsed((cap.DETAIL_KIND,)), "chosen_provider_pages")
-        return self.loaded
+        """Chosen captures of provider detail pages.
+
+        A provider page is captured again for every card that lists it, so
+        most of its captures are never chosen.  When the chosen ones number at
+        most ``max_broadcast_ids`` their ids are broadcast and only they are
+        parsed; above that bound every provider capture is parsed instead.
+        """
+        if not self.split_by_kind:
+            return self.loaded
+        ids = self.chosen.where(F.col("kind") == cap.DETAIL_KIND).select("capture_id")
+        if ids.count() <= self.max_broadcast_ids:
+            wanted = self.captures.join(F.broadcast(ids), "capture_id", "left_semi")
+            return self._loaded(self._parsed((cap.DETAIL_KIND,), wanted), "chosen_provider_pages")
+        return self._loaded(self._parsed((cap.DETAIL_KIND,)), "chosen_provider_pages")
 
     @cached_property
     def first_loaded_captures(self) -> DataFrame:
-        """Chosen capture per request with its tries, without page values.
-
-        Derived from the materialized chosen captures when there are some;
-        otherwise aggregated straight from the parse without carrying the
-        page values through the shuffle.
-        """
-        if self.materialize:
-            return self.loaded.join(cap.request_tries(self.captures), ["crawl_id", "url"], "left").select(
-                "crawl_id", "url", "capture_id", "kind", "attempt", "captured_at", "tries"
-            )
-        return cap.first_loaded_captures(self.parsed, self.captures, self.profile)
+        """Chosen capture per request with its tries, without page values."""
+        return self.chosen.join(cap.request_tries(self.captures), ["crawl_id", "url"], "left").select(
+            "crawl_id", "url", "capture_id", "kind", "attempt", "captured_at", "tries"
+        )
 
     # -- searches -------------------------------------------------------
     @cached_property

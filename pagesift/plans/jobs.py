@@ -71,7 +71,7 @@ def first_loaded_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _dir(spark, tables_dir)
-    return rep.retry_profile(d.captures, d.parsed, d.profile)
+    return rep.retry_profile(d.captures, d.flags)
 
 
 def store_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,32 @@ def test_tokenizer_agrees_with_stdlib_parser_on_every_page(tables):
             assert fast.select(sel) == slow.select(sel), sel.name
         checked += 1
     assert checked > 100
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_has_match_agrees_with_the_tree(tables):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from conftest import data_root
+    from pagesift import profile as P
+    from pagesift.functions.html import has_match
+
+    markers = [s for s in (*P.RESULT_PAGE, *P.DETAIL_PAGE) if not s.children]
+    pages = pq.read_table(os.path.join(data_root(), tables, "captures.parquet"), columns=["html"]).column(0).to_pylist()
+    for html in pages:
+        if html is None:
+            continue
+        doc = parse_html(html)
+        for sel in markers:
+            assert has_match(html, sel) == bool(doc.find(sel)), sel.name
+
+
+def test_has_match_skips_comments_and_scripts():
+    from pagesift.functions.html import has_match
+
+    sel = Select("l", classes=("t_G_11_BF",))
+    assert not has_match('<!-- <div class="t_G_11_BF"> --><script>"<div class=t_G_11_BF>"</script>', sel)
+    assert has_match('<p><span class="x t_G_11_BF">1</span>', sel)
+    assert not has_match("", sel) and not has_match(None, sel)
