@@ -467,6 +467,31 @@ def write_dated_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
 
 
+def build_all_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the searches, cards, details, schedule and wide snapshot tables.
+
+    One run shares one parse: the chosen captures are written once as work
+    tables and every output table is derived from them.  Returns one row per
+    written table with its row count, counted from what was written.
+    """
+    base = out_dir or work_path(spark, "tables")
+    d = _dir(spark, tables_dir, materialize=True)
+    outputs = {
+        "searches": (d.searches, None),
+        "cards": (d.cards, ["crawl_id"]),
+        "details": (d.details, ["crawl_id"]),
+        "schedule": (d.schedule, ["crawl_id"]),
+        "snapshot": (snp.conform_wide(wide_inputs(d)), ["crawl_id"]),
+    }
+    counts = None
+    for name, (frame, parts) in outputs.items():
+        write_table(frame, f"{base}/{name}", parts)
+        written = spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+        written = written.select(F.lit(name).alias("table"), "rows")
+        counts = written if counts is None else counts.unionByName(written)
+    return counts
+
+
 # -- ingestion ---------------------------------------------------------------
 
 

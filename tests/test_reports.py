@@ -386,3 +386,15 @@ def test_card_issues(spark, tables):
             assert ("short_group" in codes) == (d["cells"] % 3 != 0)
             assert ("bad_licence" in codes) == (d["licence_number"] in (None, 0))
         assert (c["key"] in got) == bool(codes)
+
+
+def test_build_all_tables(spark, tables, scratch):
+    path, m = tables
+    counts = {r["table"]: r["rows"] for r in jobs.build_all_tables(spark, path, os.path.join(scratch, "all")).collect()}
+    assert counts == {
+        "searches": len(m.searches),
+        "cards": len(m.cards),
+        "details": len(m.details),
+        "schedule": len(m.schedule),
+        "snapshot": len(m.cards),
+    }
