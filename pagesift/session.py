@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE coalesces small shuffles, splits skewed
 # join partitions and turns joins with a small measured side into broadcast
-# joins at run time; Arrow batches are kept small because pages can be large.
+# joins at run time.  Scan splits of 64 MB keep each page-parsing task to about
+# a minute of Python work; Arrow batches are bounded by rows and bytes because
+# pages can be large.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
