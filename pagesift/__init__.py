@@ -1,0 +1 @@
+"""Spark jobs that turn captured directory pages into analysis-ready tables."""

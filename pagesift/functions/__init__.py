@@ -1,0 +1 @@
+"""The page tokenizer and selectors, and shared column expressions."""

@@ -1,0 +1 @@
+"""Table jobs: each takes DataFrames and returns a DataFrame."""
