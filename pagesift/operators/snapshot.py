@@ -95,25 +95,58 @@ def education_slots(details: DataFrame) -> DataFrame:
     )
 
 
-def page_offsets(cards: DataFrame) -> DataFrame:
+PAGE_BLOCK = 1024  # result pages per block of the running card counts
+
+
+def _search_offsets(cards: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Per result page, cards on earlier pages of the same search; and per
+    search, its card count.
+
+    Pages are summed within blocks of ``block`` pages, then blocks within the
+    search, so no window partition holds more than ``block`` pages or one
+    row per block.
+    """
+    per_page = (
+        cards.groupBy(*SEARCH_KEY, "page_no")
+        .agg(F.count(F.lit(1)).alias("page_cards"))
+        .withColumn("block", F.floor(F.col("page_no") / block))
+    )
+    in_block = Window.partitionBy(*SEARCH_KEY, "block").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    pages = per_page.select(
+        *SEARCH_KEY, "page_no", "block", F.coalesce(F.sum("page_cards").over(in_block), F.lit(0)).alias("in_block")
+    )
+    blocks = per_page.groupBy(*SEARCH_KEY, "block").agg(F.sum("page_cards").alias("block_cards"))
+    in_search = Window.partitionBy(*SEARCH_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_offsets = blocks.select(
+        *SEARCH_KEY, "block", F.coalesce(F.sum("block_cards").over(in_search), F.lit(0)).alias("block_before")
+    )
+    offsets = pages.join(block_offsets, [*SEARCH_KEY, "block"]).select(
+        *SEARCH_KEY, "page_no", (F.col("block_before") + F.col("in_block")).alias("before_in_search")
+    )
+    searches = blocks.groupBy(*SEARCH_KEY).agg(F.sum("block_cards").alias("search_cards"))
+    return offsets, searches
+
+
+def page_offsets(cards: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     """Cards on earlier pages of the same search, and on earlier searches and
     pages of the same crawl, per result page.
 
-    Works on one row per page, so the crawl-wide running sum never holds
-    card rows.
+    The running sums are taken in three levels so that no window partition
+    grows with the captured data: pages within a block of ``block`` pages,
+    blocks within a search, and searches within a crawl (one row per search
+    of the crawl's lists).  Each level works on one row per page, block or
+    search, never on card rows.
     """
-    per_page = cards.groupBy(*SEARCH_KEY, "page_no").agg(F.count(F.lit(1)).alias("page_cards"))
-    in_search = Window.partitionBy(*SEARCH_KEY).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    in_crawl = (
-        Window.partitionBy("crawl_id")
-        .orderBy("loc_ord", "spec_ord", "page_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets, searches = _search_offsets(cards, block)
+    in_crawl = Window.partitionBy("crawl_id").orderBy("loc_ord", "spec_ord").rowsBetween(Window.unboundedPreceding, -1)
+    search_offsets = searches.select(
+        *SEARCH_KEY, F.coalesce(F.sum("search_cards").over(in_crawl), F.lit(0)).alias("search_before")
     )
-    return per_page.select(
+    return offsets.join(search_offsets, list(SEARCH_KEY)).select(
         *SEARCH_KEY,
         "page_no",
-        F.coalesce(F.sum("page_cards").over(in_search), F.lit(0)).alias("before_in_search"),
-        F.coalesce(F.sum("page_cards").over(in_crawl), F.lit(0)).alias("before_in_crawl"),
+        "before_in_search",
+        (F.col("search_before") + F.col("before_in_search")).alias("before_in_crawl"),
     )
 
 
@@ -126,9 +159,9 @@ def snapshot_row_numbers(cards: DataFrame) -> DataFrame:
     )
 
 
-def card_ranks(cards: DataFrame) -> DataFrame:
+def card_ranks(cards: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     """Rank of each card within its search: cards on earlier pages plus position."""
-    offsets = page_offsets(cards)
+    offsets, _ = _search_offsets(cards, block)
     return cards.join(offsets, [*SEARCH_KEY, "page_no"]).withColumn(
         "rank", (F.col("before_in_search") + F.col("position")).cast("bigint")
     )
