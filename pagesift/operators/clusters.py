@@ -8,12 +8,16 @@ nodes by repeated aggregation:
 
     key label  = min(label of its pages)
     page label = min(own label, labels of its keys)
+    page label = min(page label, label of the page it names)
 
-Each round is two aggregations and two joins; the labels are written as a
-work table in the session's checkpoint folder after every round, so the
-lineage stays one round long however many rounds are needed.  The loop stops when no label
-changes (the number of rounds grows with the longest chain of links, not with
-the data).
+The last step (pointer jumping) lets a label travel along a chain of pages
+that already point at each other in one round, so long chains settle in
+about log(length) rounds instead of one round per link.  Each round is two
+aggregations and three joins; the labels are written as a work table in the
+session's checkpoint folder after every round, so the lineage stays one
+round long however many rounds are needed.  The loop stops when no label
+changes (the number of rounds grows with the chains of links, not with the
+data).
 """
 
 from __future__ import annotations
@@ -57,9 +61,14 @@ def connected_labels(node_df: DataFrame, member_df: DataFrame, max_rounds: int =
     for _ in range(max_rounds):
         key_label = member_df.join(labels, "detail_url").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = member_df.join(key_label, "key").groupBy("detail_url").agg(F.min("key_label").alias("offered"))
-        new = (
+        stepped = materialize(
             labels.join(offered, "detail_url", "left")
-            .select("detail_url", F.least("label", F.coalesce("offered", "label")).alias("label"))
+            .select("detail_url", F.least("label", F.coalesce("offered", "label")).alias("label")),
+            "cluster_labels",
+        )
+        parents = stepped.select(F.col("detail_url").alias("label"), F.col("label").alias("parent_label"))
+        new = stepped.join(parents, "label", "left").select(
+            "detail_url", F.least("label", F.coalesce("parent_label", "label")).alias("label")
         )
         new = materialize(new, "cluster_labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "detail_url").where(
