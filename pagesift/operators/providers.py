@@ -140,9 +140,17 @@ def provider_changes(details: DataFrame, schedule: DataFrame, crawls: DataFrame)
     return out.where(F.col("prev_crawl_id").isNotNull() & (F.size("changed") > 0))
 
 
-def snapshot_diff(cards_terms: DataFrame, searches: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Providers added to or removed from a search pair's results since the
-    latest earlier crawl that searched the pair successfully."""
+PAIR_KEYS = ("crawl_id", "prev_crawl_id", "locality", "speciality")
+
+
+def _pair_listings(cards_terms: DataFrame, searches: DataFrame, crawls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search pairs next to their latest earlier successful crawl, and the
+    providers each side of a pair lists.
+
+    Returns the pairs (one row per crawl and pair that has an earlier
+    successful crawl) and one row per pair and provider page listed in
+    either crawl, with ``_cur`` / ``_prev`` set where the page is listed.
+    """
     from pagesift.functions.columns import term
 
     ok_pairs = (
@@ -152,25 +160,55 @@ def snapshot_diff(cards_terms: DataFrame, searches: DataFrame, crawls: DataFrame
         .join(crawl_order(crawls), "crawl_id")
     )
     w = Window.partitionBy("locality", "speciality").orderBy("started_at", "crawl_id")
-    pairs = ok_pairs.withColumn("prev_crawl_id", F.lag("crawl_id").over(w)).where(F.col("prev_crawl_id").isNotNull())
+    pairs = (
+        ok_pairs.withColumn("prev_crawl_id", F.lag("crawl_id").over(w))
+        .where(F.col("prev_crawl_id").isNotNull())
+        .select(*PAIR_KEYS)
+    )
     listing = (
         cards_terms.where(F.col("detail_url").isNotNull())
         .select("crawl_id", F.col("locality_term").alias("locality"), F.col("speciality_term").alias("speciality"), "detail_url")
         .distinct()
     )
-    pair_keys = ["crawl_id", "prev_crawl_id", "locality", "speciality"]
-    current = pairs.select(*pair_keys).join(listing, ["crawl_id", "locality", "speciality"])
-    previous = pairs.select(*pair_keys).join(
+    current = pairs.join(listing, ["crawl_id", "locality", "speciality"])
+    previous = pairs.join(
         listing.withColumnRenamed("crawl_id", "prev_crawl_id"), ["prev_crawl_id", "locality", "speciality"]
     )
     both = current.withColumn("_cur", F.lit(True)).join(
-        previous.withColumn("_prev", F.lit(True)), [*pair_keys, "detail_url"], "full_outer"
+        previous.withColumn("_prev", F.lit(True)), [*PAIR_KEYS, "detail_url"], "full_outer"
     )
+    return pairs, both
+
+
+def snapshot_diff(cards_terms: DataFrame, searches: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Providers added to or removed from a search pair's results since the
+    latest earlier crawl that searched the pair successfully."""
+    _, both = _pair_listings(cards_terms, searches, crawls)
     return both.where(F.col("_cur").isNull() | F.col("_prev").isNull()).select(
-        "crawl_id",
-        "prev_crawl_id",
-        "locality",
-        "speciality",
+        *PAIR_KEYS,
         "detail_url",
         F.when(F.col("_cur").isNotNull(), "added").otherwise("removed").alias("change"),
     )
+
+
+def listing_churn(cards_terms: DataFrame, searches: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Per search pair and crawl, how many providers it lists now and listed
+    at the latest earlier successful crawl of the pair, and how many entered
+    and left in between.
+
+    Every pair with an earlier successful crawl has a row, zeros included.
+    The counts combine map-side, so a pair listing a large share of all
+    providers does not gather its pages in one task.
+    """
+    pairs, both = _pair_listings(cards_terms, searches, crawls)
+    cur, prev = F.col("_cur").isNotNull(), F.col("_prev").isNotNull()
+    counts = both.groupBy(*PAIR_KEYS).agg(
+        F.count_if(cur).alias("listed"),
+        F.count_if(prev).alias("previously_listed"),
+        F.count_if(cur & ~prev).alias("added"),
+        F.count_if(prev & ~cur).alias("removed"),
+    )
+    measures = ("listed", "previously_listed", "added", "removed")
+    return pairs.join(counts, list(PAIR_KEYS), "left").select(
+        *PAIR_KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in measures]
+    )

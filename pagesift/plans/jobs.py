@@ -398,6 +398,13 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prv.snapshot_diff(rep.cards_with_terms(d.exploded_cards, d.searches), d.searches, d.crawls)
 
 
+def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search pair and crawl: providers listed now and at the pair's
+    previous successful crawl, and how many entered and left."""
+    d = _dir(spark, tables_dir, materialize=True)
+    return prv.listing_churn(rep.cards_with_terms(d.exploded_cards, d.searches), d.searches, d.crawls)
+
+
 def provider_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _dir(spark, tables_dir, materialize=True)
     return clu.provider_clusters(d.details, d.cards)

@@ -324,6 +324,29 @@ def test_snapshot_diff(spark, many_crawls):
     assert_same(jobs.snapshot_diff(spark, path), want)
 
 
+def test_listing_churn(spark, many_crawls):
+    path, m = many_crawls
+    ok = defaultdict(set)
+    for s in m.searches:
+        if s["status"] == "ok":
+            ok[(term(s["locality"]), term(s["speciality"]))].add(s["crawl_id"])
+    listing = defaultdict(set)
+    for c in m.explode_cards():
+        if c[5] is not None:
+            s = m.search_by_key[c[:3]]
+            listing[(c[0], term(s["locality"]), term(s["speciality"]))].add(c[5])
+    want = []
+    for pair, crawls in ok.items():
+        order = sorted((m.started[c], c) for c in crawls if c in m.started)
+        for (_, prev), (_, cur) in zip(order, order[1:]):
+            a, b = listing[(cur, *pair)], listing[(prev, *pair)]
+            want.append((cur, prev, *pair, len(a), len(b), len(a - b), len(b - a)))
+    got = jobs.listing_churn(spark, path)
+    assert got.columns == ["crawl_id", "prev_crawl_id", "locality", "speciality",
+                           "listed", "previously_listed", "added", "removed"]
+    assert_same(got, want)
+
+
 def test_provider_clusters(spark, many_crawls):
     path, m = many_crawls
     parent = {}
