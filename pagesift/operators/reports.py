@@ -350,6 +350,40 @@ def appointment_wait(cards: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def appointment_wait_trend(cards: DataFrame, searches: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th percentile wait in days from search to next
+    appointment, per crawl, locality and speciality, to follow waiting times
+    across crawls.
+
+    The quantiles come from ``percentile_approx``, a mergeable summary with a
+    bounded size per group (rank error at most ``n / accuracy``), so a group
+    holding a large share of all cards never gathers its values in one task.
+    """
+    s = searches.select(
+        *SEARCH_KEY,
+        term(F.col("locality")).alias("locality"),
+        term(F.col("speciality")).alias("speciality"),
+        "searched_at",
+    )
+    rows = cards.select(*SEARCH_KEY, "next_spot_date").join(s, list(SEARCH_KEY)).withColumn(
+        "wait", F.datediff(appointment_date(), F.to_date("searched_at"))
+    )
+    q = F.percentile_approx("wait", [0.5, 0.9], accuracy)
+    return (
+        rows.groupBy("crawl_id", "locality", "speciality")
+        .agg(_count("cards"), F.count("wait").alias("dated"), q.alias("q"))
+        .select(
+            "crawl_id",
+            "locality",
+            "speciality",
+            "cards",
+            "dated",
+            F.col("q")[0].cast("int").alias("wait_p50_days"),
+            F.col("q")[1].cast("int").alias("wait_p90_days"),
+        )
+    )
+
+
 def sample_cards(cards_terms: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Keep each card independently with probability ``fraction``.
 

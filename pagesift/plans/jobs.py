@@ -335,6 +335,13 @@ def appointment_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.appointment_wait(d.card_fields, d.searches)
 
 
+def appointment_wait_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile days to the next free appointment per
+    crawl, locality and speciality."""
+    d = _dir(spark, tables_dir)
+    return rep.appointment_wait_trend(d.card_fields, d.searches)
+
+
 def card_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with problems the wide snapshot hides or cannot show, with codes."""
     d = _dir(spark, tables_dir, materialize=True)

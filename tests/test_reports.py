@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -113,24 +114,41 @@ def test_card_reports(spark, tables):
             groups[(c["key"][0], c["clinic_street"], c["clinic_locality"])].add(c["detail_url"])
     assert_same(jobs.clinic_address_groups(spark, path), [(*k, len(v)) for k, v in groups.items() if len(v) >= 2])
 
+    def wait_days(c, s):
+        d = c["next_spot_date"]
+        if d is None or not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{2}", d):
+            return None
+        try:
+            day = dt.date(2000 + int(d[6:8]), int(d[3:5]), int(d[0:2]))
+        except ValueError:
+            return None
+        return (day - s["searched_at"].date()).days
+
     waits = defaultdict(list)
     for c in m.card_rows:
         s = m.search_by_key[c["key"][:3]]
-        w = None
-        d = c["next_spot_date"]
-        if d is not None and re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{2}", d):
-            try:
-                day = dt.date(2000 + int(d[6:8]), int(d[3:5]), int(d[0:2]))
-                w = (day - s["searched_at"].date()).days
-            except ValueError:
-                w = None
-        waits[(c["key"][0], term(s["speciality"]))].append(w)
+        waits[(c["key"][0], term(s["speciality"]))].append(wait_days(c, s))
     want = []
     for k, ws in waits.items():
         v = [x for x in ws if x is not None]
         want.append((*k, len(ws), len(v), sum(v) / len(v) if v else None, max(v) if v else None))
     assert_same(jobs.appointment_wait(spark, path), want)
 
+    # The quantile is the value at rank ceil(p * n) of the sorted waits, which
+    # the sketch returns exactly for groups smaller than its buffer.
+    def rank_value(v, p):
+        return sorted(v)[max(math.ceil(p * len(v)), 1) - 1] if v else None
+
+    trend = defaultdict(list)
+    for c in m.card_rows:
+        s = m.search_by_key[c["key"][:3]]
+        trend[(c["key"][0], term(s["locality"]), term(s["speciality"]))].append(wait_days(c, s))
+    want = []
+    for k, ws in trend.items():
+        v = [x for x in ws if x is not None]
+        want.append((*k, len(ws), len(v), rank_value(v, 0.5), rank_value(v, 0.9)))
+    assert_same(jobs.appointment_wait_trend(spark, path), want)
+
 
 def test_detail_reports(spark, tables):
     path, m = tables
