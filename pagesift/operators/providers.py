@@ -212,3 +212,55 @@ def listing_churn(cards_terms: DataFrame, searches: DataFrame, crawls: DataFrame
     return pairs.join(counts, list(PAIR_KEYS), "left").select(
         *PAIR_KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in measures]
     )
+
+
+def fee_trend(cards_terms: DataFrame, details: DataFrame, crawls: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Fees of the providers each search pair lists, per crawl: providers
+    with a loaded page, how many show a fee, the median and 90th percentile
+    fee, and how many show a different fee text than at their page's
+    previous crawl.
+
+    The previous fee comes from a window per provider page over its crawls;
+    the quantiles come from ``percentile_approx``, a bounded mergeable
+    summary per group.
+    """
+    from pagesift.operators.reports import fee_value
+
+    listed = (
+        cards_terms.where(F.col("detail_url").isNotNull())
+        .select(
+            "crawl_id",
+            F.col("locality_term").alias("locality"),
+            F.col("speciality_term").alias("speciality"),
+            "detail_url",
+        )
+        .distinct()
+    )
+    w = Window.partitionBy("detail_url").orderBy("started_at", "crawl_id")
+    pages = details.select("crawl_id", "detail_url", "fee").join(crawl_order(crawls), "crawl_id").select(
+        "crawl_id",
+        "detail_url",
+        fee_value().alias("fee_value"),
+        (F.lag("crawl_id").over(w).isNotNull() & ~_same(F.col("fee"), F.lag("fee").over(w))).alias("fee_changed"),
+    )
+    q = F.percentile_approx("fee_value", [0.5, 0.9], accuracy)
+    return (
+        listed.join(pages, ["crawl_id", "detail_url"])
+        .groupBy("crawl_id", "locality", "speciality")
+        .agg(
+            F.count(F.lit(1)).alias("providers"),
+            F.count("fee_value").alias("with_fee"),
+            q.alias("q"),
+            F.count_if("fee_changed").alias("fee_changed"),
+        )
+        .select(
+            "crawl_id",
+            "locality",
+            "speciality",
+            "providers",
+            "with_fee",
+            F.col("q")[0].alias("fee_p50"),
+            F.col("q")[1].alias("fee_p90"),
+            "fee_changed",
+        )
+    )

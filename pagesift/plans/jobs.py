@@ -412,6 +412,13 @@ def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prv.listing_churn(rep.cards_with_terms(d.exploded_cards, d.searches), d.searches, d.crawls)
 
 
+def fee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl, locality and speciality: fee quantiles of the listed
+    providers and how many changed their fee since their previous crawl."""
+    d = _dir(spark, tables_dir, materialize=True)
+    return prv.fee_trend(rep.cards_with_terms(d.exploded_cards, d.searches), d.details, d.crawls)
+
+
 def provider_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _dir(spark, tables_dir, materialize=True)
     return clu.provider_clusters(d.details, d.cards)

@@ -365,6 +365,36 @@ def test_listing_churn(spark, many_crawls):
     assert_same(got, want)
 
 
+def test_fee_trend(spark, many_crawls):
+    path, m = many_crawls
+    listing = set()
+    for c in m.explode_cards():
+        if c[5] is not None and (c[0], c[5]) in m.details:
+            s = m.search_by_key[c[:3]]
+            listing.add((c[0], term(s["locality"]), term(s["speciality"]), c[5]))
+    changed = set()
+    for url in {k[1] for k in m.details}:
+        order = _crawl_order(m, url)
+        for prev, cur in zip(order, order[1:]):
+            if m.details[(prev, url)]["fee"] != m.details[(cur, url)]["fee"]:
+                changed.add((cur, url))
+    groups = defaultdict(list)
+    for crawl, loc, spec, url in listing:
+        fee = m.details[(crawl, url)]["fee"]
+        mt = re.search(r"[0-9]+", fee) if fee is not None else None
+        groups[(crawl, loc, spec)].append((int(mt.group(0)) if mt else None, (crawl, url) in changed))
+
+    def rank_value(v, p):
+        return sorted(v)[max(math.ceil(p * len(v)), 1) - 1] if v else None
+
+    want = []
+    for k, rows in groups.items():
+        fees = [f for f, _ in rows if f is not None]
+        want.append((*k, len(rows), len(fees), rank_value(fees, 0.5), rank_value(fees, 0.9),
+                     sum(1 for _, ch in rows if ch)))
+    assert_same(jobs.fee_trend(spark, path), want)
+
+
 def test_provider_clusters(spark, many_crawls):
     path, m = many_crawls
     parent = {}
