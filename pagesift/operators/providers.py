@@ -264,3 +264,87 @@ def fee_trend(cards_terms: DataFrame, details: DataFrame, crawls: DataFrame, acc
             "fee_changed",
         )
     )
+
+
+def licence_reuse_over_time(details: DataFrame, crawls: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Licence numbers carried by two or more provider pages over all crawls,
+    told apart as ``moved`` (one page at a time, a different one later) or
+    ``shared`` (two or more pages in the same crawl).
+
+    Per licence: the crawls it appears in, its distinct pages, the most pages
+    carrying it in one crawl, how many of its crawls carry a different set of
+    pages than its previous crawl, and the pages added and dropped in those
+    steps.  Steps run between consecutive crawls in which the licence
+    appears; pages of crawls missing from ``crawls`` are left out.  Set differences come from a join keyed by page, and every
+    count combines map-side, so a licence that a large share of all pages
+    carries is spread over many tasks rather than gathered in one;
+    ``hot_rows`` is the page count per licence and crawl from which the
+    crawl neighbours are broadcast to those rows instead of shuffled.
+    """
+    from pagesift.operators.joins import DEFAULT_HOT_ROWS, skew_aware_lookup_join
+
+    rows = (
+        details.where(
+            F.col("detail_url").isNotNull() & F.col("licence_number").isNotNull() & (F.col("licence_number") != 0)
+        )
+        .select("licence_number", "crawl_id", "detail_url")
+        .distinct()
+        .join(crawl_order(crawls).select("crawl_id"), "crawl_id", "left_semi")
+    )
+    per_crawl = (
+        rows.groupBy("licence_number", "crawl_id")
+        .agg(F.count(F.lit(1)).alias("pages"))
+        .join(crawl_order(crawls), "crawl_id")
+    )
+    w = Window.partitionBy("licence_number").orderBy("started_at", "crawl_id")
+    neighbours = per_crawl.select(
+        "licence_number",
+        "crawl_id",
+        F.lag("crawl_id").over(w).alias("prev_crawl_id"),
+        F.lead("crawl_id").over(w).alias("next_crawl_id"),
+    )
+    placed = skew_aware_lookup_join(
+        rows, neighbours, ["licence_number", "crawl_id"], how="inner", hot_rows=hot_rows or DEFAULT_HOT_ROWS
+    )
+    step = ["licence_number", "crawl_id", "prev_crawl_id", "detail_url"]
+    current = placed.where(F.col("prev_crawl_id").isNotNull()).select(*step, F.lit(True).alias("_cur"))
+    previous = placed.where(F.col("next_crawl_id").isNotNull()).select(
+        "licence_number",
+        F.col("next_crawl_id").alias("crawl_id"),
+        F.col("crawl_id").alias("prev_crawl_id"),
+        "detail_url",
+        F.lit(True).alias("_prev"),
+    )
+    cur, prev = F.col("_cur").isNotNull(), F.col("_prev").isNotNull()
+    steps = (
+        current.join(previous, step, "full_outer")
+        .groupBy("licence_number", "crawl_id")
+        .agg(F.count_if(cur & ~prev).alias("added"), F.count_if(prev & ~cur).alias("dropped"))
+    )
+    changes = steps.groupBy("licence_number").agg(
+        F.count_if((F.col("added") > 0) | (F.col("dropped") > 0)).alias("changes"),
+        F.sum("added").alias("pages_added"),
+        F.sum("dropped").alias("pages_dropped"),
+    )
+    spread = per_crawl.groupBy("licence_number").agg(
+        F.count(F.lit(1)).alias("crawls"), F.max("pages").alias("max_pages_in_crawl")
+    )
+    pages = rows.select("licence_number", "detail_url").distinct().groupBy("licence_number").agg(
+        F.count(F.lit(1)).alias("pages")
+    )
+    return (
+        pages.where(F.col("pages") >= 2)
+        .join(spread, "licence_number")
+        .join(changes, "licence_number", "left")
+        .select(
+            "licence_number",
+            F.when(F.col("max_pages_in_crawl") >= 2, "shared").otherwise("moved").alias("kind"),
+            F.col("crawls").cast("bigint").alias("crawls"),
+            F.col("pages").cast("bigint").alias("pages"),
+            F.col("max_pages_in_crawl").cast("bigint").alias("max_pages_in_crawl"),
+            *[
+                F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                for c in ("changes", "pages_added", "pages_dropped")
+            ],
+        )
+    )

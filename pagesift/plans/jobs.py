@@ -419,6 +419,13 @@ def fee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prv.fee_trend(rep.cards_with_terms(d.exploded_cards, d.searches), d.details, d.crawls)
 
 
+def licence_reuse_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence numbers on more than one provider page over the crawls, as
+    moved pages or licences shared by pages at the same time."""
+    d = _dir(spark, tables_dir)
+    return prv.licence_reuse_over_time(d.details, d.crawls)
+
+
 def provider_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _dir(spark, tables_dir, materialize=True)
     return clu.provider_clusters(d.details, d.cards)

@@ -395,6 +395,79 @@ def test_fee_trend(spark, many_crawls):
     assert_same(jobs.fee_trend(spark, path), want)
 
 
+def licence_reuse_model(rows, started):
+    """Brute force over (licence, crawl, url) rows and crawl start times."""
+    pages = defaultdict(lambda: defaultdict(set))
+    for licence, crawl, url in rows:
+        if licence not in (None, 0) and url is not None and crawl in started:
+            pages[licence][crawl].add(url)
+    out = []
+    for licence, by_crawl in pages.items():
+        every = set().union(*by_crawl.values())
+        if len(every) < 2:
+            continue
+        order = sorted(by_crawl, key=lambda c: (started[c], c))
+        steps = [(by_crawl[a], by_crawl[b]) for a, b in zip(order, order[1:])]
+        most = max(len(v) for v in by_crawl.values())
+        out.append((licence, "shared" if most >= 2 else "moved", len(order), len(every), most,
+                    sum(1 for a, b in steps if a != b), sum(len(b - a) for a, b in steps),
+                    sum(len(a - b) for a, b in steps)))
+    return out
+
+
+def test_licence_reuse_on_built_rows(spark):
+    from pagesift.operators.providers import licence_reuse_over_time
+
+    # Crawl ids sort the other way round from their start times.
+    started = {"k1": dt.datetime(2024, 3, 1), "k2": dt.datetime(2024, 1, 1), "k3": dt.datetime(2024, 2, 1)}
+    crawls = spark.createDataFrame(list(started.items()), "crawl_id string, started_at timestamp")
+    rows = [
+        (1, "k2", "a"), (1, "k3", "b"), (1, "k1", "a"),  # moves away and back
+        (2, "k2", "a2"), (2, "k2", "b2"), (2, "k3", "a2"),  # two pages at once, then one
+        (3, "k2", "x"), (3, "k1", "x"),  # one page, absent in between
+        (4, "k2", "p"), (4, "k1", "q"),  # moves while absent in between
+        (5, "k2", "s"), (5, "k2", "s"), (5, "k3", "t"),  # repeated row
+        (0, "k2", "z1"), (0, "k2", "z2"), (None, "k2", "n1"), (None, "k3", "n2"),
+        (6, "k2", None), (6, "k3", "u"), (7, "gone", "v1"), (7, "k2", "v2"),
+    ]
+    details = spark.createDataFrame(rows, "licence_number bigint, crawl_id string, detail_url string")
+    got = licence_reuse_over_time(details, crawls)
+    assert [f.name for f in got.schema] == ["licence_number", "kind", "crawls", "pages", "max_pages_in_crawl",
+                                           "changes", "pages_added", "pages_dropped"]
+    assert_same(got, [
+        (1, "moved", 3, 2, 1, 2, 2, 2),
+        (2, "shared", 2, 2, 2, 1, 0, 1),
+        (4, "moved", 2, 2, 1, 1, 1, 1),
+        (5, "moved", 2, 2, 1, 1, 1, 1),
+    ])
+    assert_same(got, licence_reuse_model(rows, started))
+
+
+def test_licence_reuse_brute_force_with_a_hot_licence(spark):
+    import random
+
+    from pagesift.operators.providers import licence_reuse_over_time
+
+    rnd = random.Random(7)
+    started = {f"c{i}": dt.datetime(2024, 1, 1) + dt.timedelta(days=rnd.randrange(30)) for i in range(6)}
+    rows = [(rnd.choice([None, 0, 1, 2, 3, 4, 5]), rnd.choice(list(started)), rnd.choice(["u1", "u2", "u3", None]))
+            for _ in range(150)]
+    # Licence 9 sits on many pages in every crawl, enough to take the hot path.
+    rows += [(9, c, f"h{rnd.randrange(40)}") for c in started for _ in range(30)]
+    crawls = spark.createDataFrame(list(started.items()), "crawl_id string, started_at timestamp")
+    details = spark.createDataFrame(rows, "licence_number bigint, crawl_id string, detail_url string")
+    want = licence_reuse_model(rows, started)
+    assert any(r[0] == 9 and r[1] == "shared" for r in want)
+    for hot_rows in (None, 5):
+        assert_same(licence_reuse_over_time(details, crawls, hot_rows=hot_rows), want)
+
+
+def test_licence_reuse_over_time(spark, many_crawls):
+    path, m = many_crawls
+    rows = [(d["licence_number"], crawl, url) for (crawl, url), d in m.details.items()]
+    assert_same(jobs.licence_reuse_over_time(spark, path), licence_reuse_model(rows, m.started))
+
+
 def test_provider_clusters(spark, many_crawls):
     path, m = many_crawls
     parent = {}
