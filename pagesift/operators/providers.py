@@ -348,3 +348,71 @@ def licence_reuse_over_time(details: DataFrame, crawls: DataFrame, hot_rows: int
             ],
         )
     )
+
+
+def rank_movement(cards_terms: DataFrame, searches: DataFrame, crawls: DataFrame) -> DataFrame:
+    """How providers moved in each search pair's results since the pair's
+    latest earlier successful crawl.
+
+    A provider's place in a pair is its best rank over the pair's cards in
+    that crawl (cards on earlier pages plus position, cards without a link
+    counted).  Per pair and crawl, among the providers listed both times:
+    how many are kept, rose, fell or stayed, the mean rise (previous rank
+    minus rank, so positive is better), the largest rise and the largest
+    fall.  Every pair with an earlier successful crawl has a row; the rise
+    figures are null where no provider was kept.
+
+    Each ranked provider is placed once against a small table of each
+    pair's previous and next crawl (one row per crawl and pair, broadcast
+    when its measured size allows); the comparison of the two crawls is
+    keyed by page, so a pair listing a large share of all providers is not
+    gathered in one task.
+    """
+    pairs, _ = _pair_listings(cards_terms, searches, crawls)
+    pair_keys = ["crawl_id", "locality", "speciality"]
+    neighbours = pairs.join(
+        pairs.select(
+            F.col("prev_crawl_id").alias("crawl_id"), "locality", "speciality", F.col("crawl_id").alias("next_crawl_id")
+        ),
+        pair_keys,
+        "full_outer",
+    )
+    best = (
+        card_ranks(cards_terms)
+        .where(F.col("detail_url").isNotNull())
+        .groupBy("crawl_id", F.col("locality_term").alias("locality"), F.col("speciality_term").alias("speciality"),
+                 "detail_url")
+        .agg(F.min("rank").alias("rank"))
+    )
+    placed = best.join(neighbours, pair_keys)
+    current = placed.where(F.col("prev_crawl_id").isNotNull()).select(*PAIR_KEYS, "detail_url", "rank")
+    previous = placed.where(F.col("next_crawl_id").isNotNull()).select(
+        F.col("next_crawl_id").alias("crawl_id"),
+        F.col("crawl_id").alias("prev_crawl_id"),
+        "locality",
+        "speciality",
+        "detail_url",
+        F.col("rank").alias("prev_rank"),
+    )
+    rise = F.col("prev_rank") - F.col("rank")
+    moves = (
+        current.join(previous, [*PAIR_KEYS, "detail_url"])
+        .groupBy(*PAIR_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("kept"),
+            F.count_if(rise > 0).alias("rose"),
+            F.count_if(rise < 0).alias("fell"),
+            F.count_if(rise == 0).alias("stayed"),
+            F.avg(rise).alias("mean_rise"),
+            F.max(rise).alias("largest_rise"),
+            F.max(-rise).alias("largest_fall"),
+        )
+    )
+    counts = ("kept", "rose", "fell", "stayed")
+    return pairs.join(moves, list(PAIR_KEYS), "left").select(
+        *PAIR_KEYS,
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.col("mean_rise").cast("double").alias("mean_rise"),
+        F.col("largest_rise").cast("bigint").alias("largest_rise"),
+        F.col("largest_fall").cast("bigint").alias("largest_fall"),
+    )

@@ -412,6 +412,13 @@ def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prv.listing_churn(rep.cards_with_terms(d.exploded_cards, d.searches), d.searches, d.crawls)
 
 
+def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search pair and crawl: providers kept since the pair's previous
+    successful crawl, how many rose, fell or stayed, and by how much."""
+    d = _dir(spark, tables_dir, materialize=True)
+    return prv.rank_movement(rep.cards_with_terms(d.exploded_cards, d.searches), d.searches, d.crawls)
+
+
 def fee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl, locality and speciality: fee quantiles of the listed
     providers and how many changed their fee since their previous crawl."""

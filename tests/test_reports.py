@@ -365,6 +365,74 @@ def test_listing_churn(spark, many_crawls):
     assert_same(got, want)
 
 
+def test_rank_movement(spark, many_crawls):
+    path, m = many_crawls
+    ok = defaultdict(set)
+    for s in m.searches:
+        if s["status"] == "ok":
+            ok[(term(s["locality"]), term(s["speciality"]))].add(s["crawl_id"])
+    per_page = Counter((c["key"][:3], c["key"][3]) for c in m.cards)
+    pages = defaultdict(list)
+    for (search, page), n in per_page.items():
+        pages[search].append((page, n))
+    best = defaultdict(dict)
+    for c in m.explode_cards():
+        if c[5] is None:
+            continue
+        rank = sum(n for p, n in pages[c[:3]] if p < c[3]) + c[4]
+        s = m.search_by_key[c[:3]]
+        ranks = best[(c[0], term(s["locality"]), term(s["speciality"]))]
+        ranks[c[5]] = min(rank, ranks.get(c[5], rank))
+    want = []
+    for pair, crawls in ok.items():
+        order = sorted((m.started[c], c) for c in crawls if c in m.started)
+        for (_, prev), (_, cur) in zip(order, order[1:]):
+            now, before = best[(cur, *pair)], best[(prev, *pair)]
+            rises = [before[u] - now[u] for u in now if u in before]
+            want.append((cur, prev, *pair, len(rises), sum(1 for r in rises if r > 0),
+                         sum(1 for r in rises if r < 0), sum(1 for r in rises if r == 0),
+                         sum(rises) / len(rises) if rises else None,
+                         max(rises) if rises else None, max(-r for r in rises) if rises else None))
+    got = jobs.rank_movement(spark, path)
+    assert got.columns == ["crawl_id", "prev_crawl_id", "locality", "speciality", "kept", "rose", "fell",
+                           "stayed", "mean_rise", "largest_rise", "largest_fall"]
+    assert_same(got, want)
+    assert any(r[4] > 0 and r[5] > 0 and r[6] > 0 for r in want)
+
+
+def test_rank_movement_on_built_rows(spark):
+    from pagesift.operators.providers import rank_movement
+
+    # Crawl ids sort the other way round from their start times.
+    started = {"k1": dt.datetime(2024, 3, 1), "k2": dt.datetime(2024, 1, 1), "k3": dt.datetime(2024, 2, 1)}
+    crawls = spark.createDataFrame(list(started.items()), "crawl_id string, started_at timestamp")
+    searches = spark.createDataFrame([
+        ("k2", 1, 1, "north ", "eyes", "ok"), ("k2", 1, 2, "north", "skin", "ok"),
+        ("k3", 1, 1, "north", "eyes", "failed"), ("k3", 1, 2, "north", "skin", "ok"),
+        ("k1", 1, 1, "north", "eyes", "ok"), ("k1", 1, 2, "north", "skin", "ok"),
+    ], "crawl_id string, loc_ord int, spec_ord int, locality string, speciality string, status string")
+    cards = [
+        # eyes at k2: "a" twice (ranks 1 and 5), a card without a link at rank 2
+        ("k2", 1, 1, 1, 1, "a"), ("k2", 1, 1, 1, 2, None), ("k2", 1, 1, 1, 3, "b"),
+        ("k2", 1, 1, 2, 1, "c"), ("k2", 1, 1, 2, 2, "a"),
+        ("k1", 1, 1, 1, 1, "b"), ("k1", 1, 1, 1, 2, "c"), ("k1", 1, 1, 2, 1, "a"),
+        ("k2", 1, 2, 1, 1, "p"), ("k2", 1, 2, 1, 2, "q"),
+        ("k3", 1, 2, 1, 1, "r"),
+        ("k1", 1, 2, 1, 1, "r"), ("k1", 1, 2, 1, 2, "p"),
+    ]
+    terms = {1: ("north", "eyes"), 2: ("north", "skin")}
+    cards_terms = spark.createDataFrame(
+        [(*c, *terms[c[2]]) for c in cards],
+        "crawl_id string, loc_ord int, spec_ord int, page_no int, position int, detail_url string, "
+        "locality_term string, speciality_term string",
+    )
+    assert_same(rank_movement(cards_terms, searches, crawls), [
+        ("k1", "k2", "north", "eyes", 3, 2, 1, 0, 2 / 3, 2, 2),
+        ("k3", "k2", "north", "skin", 0, 0, 0, 0, None, None, None),
+        ("k1", "k3", "north", "skin", 1, 0, 0, 1, 0.0, 0, 0),
+    ])
+
+
 def test_fee_trend(spark, many_crawls):
     path, m = many_crawls
     listing = set()
