@@ -1,0 +1,50 @@
+"""Connected components of a graph held as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagesift.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``edges`` (a, b) can reach.
+
+    Returns (node, component), one row for each node that occurs in an edge
+    with two different ends.  Every round replaces the edges by stars around
+    smaller nodes: first each node links its larger neighbours to its smallest
+    one, then its smaller neighbours to the smallest.  The number of edges
+    never grows, rounds grow with the logarithm of the longest chain, and a
+    node with very many neighbours costs one pre-aggregated minimum and a join
+    that adaptive execution can split.  Each round is written to the shared
+    work folder, so a lost executor rereads it.
+    """
+    links = (
+        edges.where("a is not null and b is not null and a != b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+    links = materialize(links, "links")
+    before = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = (
+            both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(links.join(least, "a").where("low = b").select("a", "b"))
+            .where("a != b").distinct()
+        )
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (
+            large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(low)
+            .where("a != b").distinct()
+        )
+        links = materialize(small, "links")
+        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
