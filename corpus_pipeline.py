@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.llm import credentials, packing, passages, quality, simhash
+from pagesift.llm.texts import bound_batches, read_table
 from pagesift.session import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -24,12 +25,13 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the classifier, learned from the labels table, doesn't reject."""
-    return quality.keep_good_documents(docs, spark.read.parquet(f"{tables}/labels.parquet")).select(*COLUMNS)
+    return quality.keep_good_documents(docs, read_table(spark, tables, "labels")).select(*COLUMNS)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group of near-copies.  Repeated
     rows of one id leave one row; rows without an id stay, as nothing names them."""
+    bound_batches(spark)
     groups = simhash.near_copies(docs.select("doc_id", "text"))
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -38,16 +40,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def repeats_removed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, without passages that an earlier document has."""
+    bound_batches(spark)
     return _documents(passages.without_repeated_passages(docs))
 
 
 def secrets_masked(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with a mask in place of each secret."""
+    bound_batches(spark)
     return _documents(credentials.mask_secrets(docs))
 
 
 def batches(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The batch and slot of each sequence of each document."""
+    bound_batches(spark)
     return packing.pack(docs)
 
 
@@ -62,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """All stages over the documents table."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = read_table(spark, tables, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, tables), name.replace(" ", "_"))
     return docs

@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.llm.texts import read_table
+
 # Pieces remembered by a task; beyond that it starts afresh, so memory is bounded.
 REMEMBERED_PIECES = 500_000
 # Characters of text whose distinct words are encoded together.
@@ -188,5 +190,5 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Encodes all documents with the vocabulary word_bpe_49k.json in the folder
     that TOKENIZER_DIR names."""
     return encode_documents(
-        spark.read.parquet(f"{tables}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     )

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.llm.texts import read_table
+
 REACH = 400
 KINDS = ("assign", "access", "hex", "key", "user", "endpoint")
 BASE_KINDS = KINDS[:3]
@@ -119,7 +121,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, a digest of the spans that count alone, and all spans of each document."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = read_table(spark, tables, "documents")
     found = find_secrets(docs)
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
 SWEEPS = 3
@@ -295,4 +296,4 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Language-model scores of all documents."""
-    return score_texts(spark.read.parquet(f"{tables}/documents.parquet"))
+    return score_texts(read_table(spark, tables, "documents"))

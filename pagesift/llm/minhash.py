@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.llm.texts import read_table
+
 SHINGLE_WORDS = 5
 BINS = 512
 DIGIT_BITS = 4
@@ -156,4 +158,4 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents and of their edited versions."""
-    return fingerprints_with_edits(spark.read.parquet(f"{tables}/documents.parquet"))
+    return fingerprints_with_edits(read_table(spark, tables, "documents"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
 CURVES = 4
@@ -188,4 +189,4 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEAREST) -> DataFr
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
-    return nearest_neighbours(spark.read.parquet(f"{tables}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)

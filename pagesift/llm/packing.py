@@ -9,9 +9,12 @@ filled up to a token budget.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
 MAX_LENGTH = 2048
@@ -21,9 +24,10 @@ BATCH_TOKENS = 65_536
 SLICE_ROWS = 100_000
 
 
-def word_tokens(text: str = "text") -> Column:
-    """Words of a text plus one end token; the measure used unless another is given."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+")) + 1
+@F.pandas_udf(T.LongType())
+def word_tokens(texts: pd.Series) -> pd.Series:
+    """Words of each text plus one end token; the measure used unless another is given."""
+    return pd.Series([len((t or "").split()) + 1 for t in texts], dtype="int64")
 
 
 def bucket_lengths(histogram: np.ndarray, buckets: int = BUCKETS) -> list[int]:
@@ -63,7 +67,7 @@ def pack(docs: DataFrame, tokens: Column | None = None, max_length: int = MAX_LE
     bucket).  Each batch of a bucket but the last is full.  ``tokens`` measures a
     text; a null or empty text is one sequence with an end token only.
     """
-    size = F.greatest((word_tokens() if tokens is None else tokens).cast("long"), F.lit(1))
+    size = F.greatest((word_tokens("text") if tokens is None else tokens).cast("long"), F.lit(1))
     parts = docs.select("doc_id", size.alias("size")).select(
         "doc_id", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(size - 1) div {max_length}"))).alias("part")
     )
@@ -99,4 +103,4 @@ def pack(docs: DataFrame, tokens: Column | None = None, max_length: int = MAX_LE
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Batches of all documents."""
-    return pack(spark.read.parquet(f"{tables}/documents.parquet"))
+    return pack(read_table(spark, tables, "documents"))

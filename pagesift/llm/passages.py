@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
 MIN_SENTENCES = 2
@@ -126,5 +127,5 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """All documents, each with its text after the removal of repeated passages."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = read_table(spark, tables, "documents")
     return without_repeated_passages(docs.select("doc_id", "text"))

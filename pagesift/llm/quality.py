@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
 FOURIER_FEATURES = 192
@@ -195,4 +196,4 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality scores of all documents."""
-    return quality_scores(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
+    return quality_scores(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.llm.components import connected_components
+from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
 SHINGLE_WORDS = 4
@@ -224,4 +225,4 @@ def near_copies(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, radius:
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-copy groups of all documents."""
-    return near_copies(spark.read.parquet(f"{tables}/documents.parquet"))
+    return near_copies(read_table(spark, tables, "documents"))
