@@ -58,24 +58,6 @@ def parse_captures(captures: DataFrame, profile: Profile = DEFAULT, min_partitio
     )
 
 
-def requests_with_mixed_kinds(captures: DataFrame) -> DataFrame:
-    """(crawl_id, url) pairs captured under more than one kind.
-
-    Reads only key columns, and compares the smallest and largest kind code
-    per request in one map-side-combined aggregation.  Captures of other
-    kinds never load, so they cannot be chosen and are left out.  When there
-    are no such requests, each kind can be parsed with the jobs that need it
-    alone.
-    """
-    code = F.when(F.col("kind") == "search", 1).when(F.col("kind") == "results", 2).when(F.col("kind") == DETAIL_KIND, 3)
-    return (
-        captures.groupBy("crawl_id", "url")
-        .agg(F.min(code).alias("_lo"), F.max(code).alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select("crawl_id", "url")
-    )
-
-
 def loaded_rule(profile: Profile = DEFAULT) -> Column:
     """Whether a parsed capture shows a loaded page.
 
@@ -156,6 +138,17 @@ def chosen_requests(flags: DataFrame) -> DataFrame:
     )
 
 
+def chosen_rows(loaded: DataFrame) -> DataFrame:
+    """Of the loaded captures with a row number ``_row``, the rows to keep: the
+    earliest capture of each request, one row of repeated copies.  Captures without
+    a number compete but are left out."""
+    return (
+        loaded.groupBy("crawl_id", "url")
+        .agg(F.min(F.struct("captured_at", "capture_id", "_row")).alias("first"))
+        .select("first._row").where(F.col("_row").isNotNull())
+    )
+
+
 def request_tries(captures: DataFrame) -> DataFrame:
     """Distinct capture ids per (crawl_id, url), loaded or not.
 
@@ -164,36 +157,3 @@ def request_tries(captures: DataFrame) -> DataFrame:
     every card does not pile up in one task.
     """
     return captures.groupBy("crawl_id", "url").agg(F.count_distinct("capture_id").alias("tries"))
-
-
-def first_loaded(parsed: DataFrame, captures: DataFrame | None = None, profile: Profile = DEFAULT,
-                 with_docs: bool = True) -> DataFrame:
-    """One row per (crawl_id, url) that has a loaded capture.
-
-    The chosen capture is the loaded one with the earliest ``captured_at``,
-    ties to the smaller ``capture_id``.  ``min_by`` is aggregated map-side
-    first, so a request captured thousands of times sends at most one
-    candidate per map task through the shuffle; exact copies of a capture are
-    equal and so cannot change the choice.  With ``captures`` the number of
-    tries of each request is joined on.
-    """
-    payload = [F.col(c) for c in ("capture_id", "kind", "attempt", "captured_at")]
-    if with_docs:
-        payload += [F.col("page"), F.col("detail")]
-    chosen = (
-        with_loaded(parsed, profile)
-        .where("loaded")
-        .groupBy("crawl_id", "url")
-        .agg(F.min_by(F.struct(*payload), F.struct("captured_at", "capture_id")).alias("chosen"))
-        .select("crawl_id", "url", "chosen.*")
-    )
-    if captures is None:
-        return chosen
-    return chosen.join(request_tries(captures), ["crawl_id", "url"], "left")
-
-
-def first_loaded_captures(parsed: DataFrame, captures: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
-    """The chosen capture of every request that loaded, with its number of tries."""
-    return first_loaded(parsed, captures, profile, with_docs=False).select(
-        "crawl_id", "url", "capture_id", "kind", "attempt", "captured_at", "tries"
-    )

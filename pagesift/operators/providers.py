@@ -67,38 +67,84 @@ def latest_inputs(details: DataFrame, crawls: DataFrame) -> DataFrame:
     )
 
 
-def provider_latest(current: DataFrame | None, details: DataFrame, crawls: DataFrame) -> DataFrame:
-    merged = merge_latest(current, latest_inputs(details, crawls))
-    return merged.select("detail_url", "crawl_id", "started_at", "captured_at", *STATE_COLUMNS)
-
-
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def provider_history(details: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Versions of each provider page: consecutive crawls with an equal state
-    form one version; a state that returns later starts a new one."""
-    rows = details.join(crawl_order(crawls), "crawl_id").select("detail_url", "crawl_id", "started_at", *STATE_COLUMNS)
+def provider_versions(rows: DataFrame) -> DataFrame:
+    """Versions of each provider page from its rows (detail_url, crawl_id,
+    started_at, state): consecutive crawls with an equal state form one version; a
+    state that returns later starts a new one.  ``members`` lists the crawls of a
+    version, so that a later merge can fit another crawl in between."""
     w = Window.partitionBy("detail_url").orderBy("started_at", "crawl_id")
     state = F.struct(*STATE_COLUMNS)
     changed = ~_same(state, F.lag(state).over(w)) | F.lag("crawl_id").over(w).isNull()
     versioned = rows.withColumn("_new", changed.cast("int")).withColumn("_version", F.sum("_new").over(w))
     versions = versioned.groupBy("detail_url", "_version").agg(
-        F.min_by("crawl_id", F.struct("started_at", "crawl_id")).alias("first_crawl_id"),
-        F.count(F.lit(1)).alias("crawls"),
-        F.min("started_at").alias("valid_from"),
+        F.sort_array(F.collect_list(F.struct("started_at", "crawl_id"))).alias("members"),
         *[F.min_by(c, F.struct("started_at", "crawl_id")).alias(c) for c in STATE_COLUMNS],
     )
+    first = F.get("members", F.lit(0))
     nxt = Window.partitionBy("detail_url").orderBy("_version")
     return versions.select(
         "detail_url",
-        "first_crawl_id",
-        "crawls",
-        "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
+        first["crawl_id"].alias("first_crawl_id"),
+        F.size("members").cast("bigint").alias("crawls"),
+        first["started_at"].alias("valid_from"),
+        F.lead(first["started_at"]).over(nxt).alias("valid_to"),
         *STATE_COLUMNS,
+        "members",
+    )
+
+
+def version_rows(versions: DataFrame) -> DataFrame:
+    """The rows (one per page and crawl) that :func:`provider_versions` was made of."""
+    return versions.select("detail_url", F.explode("members").alias("m"), *STATE_COLUMNS).select(
+        "detail_url", "m.crawl_id", "m.started_at", *STATE_COLUMNS
+    )
+
+
+def merge_history(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Merge rows of one or more crawls into stored versions.
+
+    Only pages with new rows are versioned again.  A crawl already merged changes
+    nothing, and an older crawl is fitted in where it belongs.
+    """
+    rows = updates.select("detail_url", "crawl_id", "started_at", *STATE_COLUMNS)
+    if current is None:
+        return provider_versions(rows.dropDuplicates(["detail_url", "crawl_id"]))
+    touched = rows.select("detail_url").distinct()
+    known = version_rows(current.join(touched, "detail_url", "left_semi"))
+    new = rows.dropDuplicates(["detail_url", "crawl_id"]).join(known.select("detail_url", "crawl_id"), ["detail_url", "crawl_id"], "left_anti")
+    kept = current.join(touched, "detail_url", "left_anti")
+    return kept.unionByName(provider_versions(known.unionByName(new)))
+
+
+HISTORY_COLUMNS = ("detail_url", "first_crawl_id", "crawls", "valid_from", "valid_to", *STATE_COLUMNS)
+
+
+def provider_history(details: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The versions of all provider pages over all crawls."""
+    return merge_history(None, latest_inputs(details.withColumn("captured_at", F.lit(None)), crawls)).select(*HISTORY_COLUMNS)
+
+
+def crawl_changes(versions: DataFrame, crawls: DataFrame) -> DataFrame:
+    """What each crawl brought, from the stored versions: its pages, how many were
+    new, changed or unchanged since their previous crawl, and all pages known so far."""
+    first_crawl = F.col("m") == F.get("members", F.lit(0))
+    oldest = F.min(F.get("members", F.lit(0))).over(Window.partitionBy("detail_url"))
+    rows = versions.withColumn("_oldest", oldest).withColumn("m", F.explode("members"))
+    per_crawl = rows.groupBy(F.col("m.crawl_id").alias("crawl_id")).agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("m") == F.col("_oldest")).alias("new_pages"),
+        F.count_if(first_crawl & (F.col("m") != F.col("_oldest"))).alias("changed_pages"),
+        F.count_if(~first_crawl).alias("unchanged_pages"),
     )
+    counts = ("pages", "new_pages", "changed_pages", "unchanged_pages")
+    listed = crawl_order(crawls).join(per_crawl, "crawl_id", "left").fillna(0, list(counts))
+    # One row per crawl, so this window stays small.
+    so_far = Window.orderBy("started_at", "crawl_id").rowsBetween(Window.unboundedPreceding, 0)
+    return listed.withColumn("known_pages", F.sum("new_pages").over(so_far)).select("crawl_id", *counts, "known_pages")
 
 
 CHANGE_FIELDS = ("education", "fee", "languages", "licence_number", "own_clinic", "schedule")
@@ -266,7 +312,7 @@ def fee_trend(cards_terms: DataFrame, details: DataFrame, crawls: DataFrame, acc
     )
 
 
-def licence_reuse_over_time(details: DataFrame, crawls: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def licence_reuse_over_time(details: DataFrame, crawls: DataFrame) -> DataFrame:
     """Licence numbers carried by two or more provider pages over all crawls,
     told apart as ``moved`` (one page at a time, a different one later) or
     ``shared`` (two or more pages in the same crawl).
@@ -277,12 +323,8 @@ def licence_reuse_over_time(details: DataFrame, crawls: DataFrame, hot_rows: int
     steps.  Steps run between consecutive crawls in which the licence
     appears; pages of crawls missing from ``crawls`` are left out.  Set differences come from a join keyed by page, and every
     count combines map-side, so a licence that a large share of all pages
-    carries is spread over many tasks rather than gathered in one;
-    ``hot_rows`` is the page count per licence and crawl from which the
-    crawl neighbours are broadcast to those rows instead of shuffled.
+    carries is spread over many tasks rather than gathered in one.
     """
-    from pagesift.operators.joins import DEFAULT_HOT_ROWS, skew_aware_lookup_join
-
     rows = (
         details.where(
             F.col("detail_url").isNotNull() & F.col("licence_number").isNotNull() & (F.col("licence_number") != 0)
@@ -303,9 +345,7 @@ def licence_reuse_over_time(details: DataFrame, crawls: DataFrame, hot_rows: int
         F.lag("crawl_id").over(w).alias("prev_crawl_id"),
         F.lead("crawl_id").over(w).alias("next_crawl_id"),
     )
-    placed = skew_aware_lookup_join(
-        rows, neighbours, ["licence_number", "crawl_id"], how="inner", hot_rows=hot_rows or DEFAULT_HOT_ROWS
-    )
+    placed = rows.join(neighbours, ["licence_number", "crawl_id"])
     step = ["licence_number", "crawl_id", "prev_crawl_id", "detail_url"]
     current = placed.where(F.col("prev_crawl_id").isNotNull()).select(*step, F.lit(True).alias("_cur"))
     previous = placed.where(F.col("next_crawl_id").isNotNull()).select(

@@ -502,9 +502,8 @@ def detail_problem_codes(details: DataFrame, detail_pages: DataFrame, schedule:
 def card_issues(card_codes: DataFrame, detail_codes: DataFrame) -> DataFrame:
     """Cards with at least one problem, and the sorted list of problem codes."""
     from pagesift.operators.cards import CARD_KEY
-    from pagesift.operators.joins import skew_aware_lookup_join
 
-    joined = skew_aware_lookup_join(card_codes, detail_codes, ["crawl_id", "detail_url"])
+    joined = card_codes.join(detail_codes, ["crawl_id", "detail_url"], "left")
     all_codes = F.concat(
         "card_codes",
         F.coalesce("detail_codes", F.array().cast("array<string>")),

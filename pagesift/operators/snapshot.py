@@ -57,12 +57,16 @@ def sub_speciality_slots(specs: DataFrame) -> DataFrame:
     )
 
 
+def language_slot_columns(arr: Column) -> list[Column]:
+    return _slots(arr, LANGUAGE_SLOTS, "language")
+
+
 def language_slots(details: DataFrame) -> DataFrame:
     arr = F.col("languages")
     return details.select(
         "crawl_id",
         "detail_url",
-        *_slots(arr, LANGUAGE_SLOTS, "language"),
+        *language_slot_columns(arr),
         _overflow(arr, LANGUAGE_SLOTS).alias("overflow"),
     )
 
@@ -235,16 +239,22 @@ def wide_column_names() -> list[str]:
     return cols
 
 
-NUMERIC_WIDE = ("doctor_ID", "current_page", "position_in_page")
+NUMERIC_WIDE = ("doctor_ID", "num_of_result_pages", "position_in_page")
+
+
+def _plain_number(value: Column) -> Column:
+    """A number as text without an exponent, which small ones would get."""
+    digits = F.regexp_replace(value.cast("decimal(38,20)").cast("string"), "0+$", "")
+    return F.when((F.abs(value) < 0.001) & (value != 0), digits).otherwise(value.cast("string"))
 
 
-def conform_wide(joined: DataFrame) -> DataFrame:
+def conform_wide(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exactly the 132 wide columns in order; every text column shows missing
-    values as '.'.  The masked id, page and position stay numbers.
+    values as '.'.  The masked id, page count and position stay numbers.
 
     ``joined`` is one row per card with the card, search, detail and
-    timetable fields (see :func:`wide_inputs`), plus ``crawl_id`` and
-    ``row_no`` which are kept in front.
+    timetable fields (see :func:`wide_inputs`); its columns in ``keep`` go in
+    front, for tables that are stored by them.
     """
     src = {
         "search_date": F.date_format("searched_at", "yyyy-MM-dd"),
@@ -253,8 +263,8 @@ def conform_wide(joined: DataFrame) -> DataFrame:
         "search_locality": F.col("locality"),
         "search_range_(km)": F.col("radius"),
         "doctor_ID": F.col("masked_id"),
-        "first_name_score": F.col("given_score"),
-        "last_name_score": F.col("family_score"),
+        "first_name_score": _plain_number(F.col("given_score")),
+        "last_name_score": _plain_number(F.col("family_score")),
         "title": F.col("title"),
         "gender": F.col("gender"),
         "clinic_street": F.col("clinic_street"),
@@ -279,7 +289,7 @@ def conform_wide(joined: DataFrame) -> DataFrame:
         src[f"Education_{k}"] = F.col(f"education_{k}")
         src[f"Institution_Name_{k}"] = F.col(f"institution_{k}")
         src[f"Education_Year_{k}"] = F.col(f"education_year_{k}")
-    out = [F.col("crawl_id"), F.col("row_no")]
+    out = [F.col(c) for c in keep]
     for name in wide_column_names():
         c = src.get(name, F.col(f"`{name}`"))
         if name in NUMERIC_WIDE:

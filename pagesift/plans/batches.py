@@ -19,10 +19,13 @@ def batch_dates(captures: DataFrame) -> list[dt.date]:
 
 
 def day_batch(captures: DataFrame, day: dt.date) -> DataFrame:
-    """Captures stored on ``day``; a range on stored_at so Parquet can skip row groups."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    return captures.where((F.col("stored_at") >= F.lit(start)) & (F.col("stored_at") < F.lit(end)))
+    """Captures stored on ``day``; a range on stored_at so Parquet can skip row groups.
+
+    The bounds are wall times like stored_at itself, whatever the time zones of
+    the driver and the session.
+    """
+    start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
+    return captures.where((F.col("stored_at") >= start) & (F.col("stored_at") < end))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, crawls: DataFrame, base: str) -> None:
@@ -44,9 +47,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, crawls: DataFrame, base:
 
 
 def apply_daily_batches(spark: SparkSession, captures: DataFrame, crawls: DataFrame, base: str) -> DataFrame:
-    """Apply the captures as daily batches in date order; return the table."""
+    """Apply the captures as daily batches in date order; return the table.
+
+    Rows without stored_at belong to no day and come last, into quarantine.
+    """
     for day in batch_dates(captures):
         merge_batch(spark, day_batch(captures, day), crawls, base)
+    undated = captures.where(F.col("stored_at").isNull())
+    if not undated.isEmpty():
+        merge_batch(spark, undated, crawls, base)
     path = f"{base}/captures"
     if not files.exists(spark, path):
         return spark.createDataFrame([], CAPTURES_SCHEMA)

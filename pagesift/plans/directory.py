@@ -40,7 +40,6 @@ class Directory:
         family_scores: DataFrame | None = None,
         profile: Profile = DEFAULT,
         materialize: bool = False,
-        max_broadcast_ids: int = 5_000_000,
     ):
         self.spark = spark
         self.captures = captures
@@ -51,7 +50,6 @@ class Directory:
         self.family_scores = family_scores
         self.profile = profile
         self.materialize = materialize
-        self.max_broadcast_ids = max_broadcast_ids
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT,
@@ -70,20 +68,6 @@ class Directory:
         )
 
     # -- captures -------------------------------------------------------
-    @cached_property
-    def split_by_kind(self) -> bool:
-        """Whether result pages and provider pages can be parsed apart.
-
-        True when no request is captured under two kinds (a key-only check);
-        otherwise every capture is parsed together so that each request still
-        gets its single earliest loaded capture, whatever its kind.
-        """
-        return cap.requests_with_mixed_kinds(self.captures).limit(1).count() == 0
-
-    def _parsed(self, kinds, captures: DataFrame | None = None) -> DataFrame:
-        source = self.captures if captures is None else captures
-        return cap.parse_captures(source, self.profile, default_parallelism(self.spark), kinds)
-
     @cached_property
     def flags(self) -> DataFrame:
         """Every capture with HTML and whether it loaded, without full parses."""
@@ -94,47 +78,31 @@ class Directory:
         """Keys of the chosen capture per request, as a small work table."""
         return materialize(cap.chosen_requests(self.flags), "chosen_requests")
 
-    @cached_property
-    def parsed(self) -> DataFrame:
-        """Every capture with HTML, parsed."""
-        return self._parsed(None)
+    def _loaded(self, kinds: tuple[str, ...], name: str) -> DataFrame:
+        """Chosen captures of some kinds with their page values.
 
-    def _loaded(self, parsed: DataFrame, name: str) -> DataFrame:
-        frame = cap.first_loaded(parsed, None, self.profile)
-        if self.materialize:
-            frame = materialize(frame, name)
-        return frame
-
-    @cached_property
-    def loaded(self) -> DataFrame:
-        """Chosen capture per request, with parsed page values."""
-        if self.split_by_kind:
-            return self.loaded_pages.unionByName(self.loaded_details)
-        return self._loaded(self.parsed, "chosen_captures")
+        Captures of these kinds are parsed once; in the others only the marker of a
+        loaded page is looked for, as an earlier capture of another kind may be the
+        chosen one.  The choice is made on key columns and then picks the parsed rows.
+        """
+        cores = default_parallelism(self.spark)
+        parsed = cap.with_loaded(cap.parse_captures(self.captures, self.profile, cores, kinds), self.profile)
+        parsed = materialize(parsed.where("loaded").drop("loaded").withColumn("_row", F.monotonically_increasing_id()), f"parsed_{name}")
+        rest = self.captures.where(~F.col("kind").isin(*kinds))
+        others = cap.loaded_flags(rest, self.profile, cores).where("loaded").withColumn("_row", F.lit(None).cast("bigint"))
+        chosen = cap.chosen_rows(parsed.select(*others.drop("loaded").columns).unionByName(others.drop("loaded")))
+        frame = parsed.join(chosen, "_row", "left_semi").drop("_row")
+        return materialize(frame, f"chosen_{name}") if self.materialize else frame
 
     @cached_property
     def loaded_pages(self) -> DataFrame:
         """Chosen captures of search and result pages."""
-        if self.split_by_kind:
-            return self._loaded(self._parsed(cap.PAGE_KINDS), "chosen_result_pages")
-        return self.loaded
+        return self._loaded(cap.PAGE_KINDS, "result_pages")
 
     @cached_property
     def loaded_details(self) -> DataFrame:
-        """Chosen captures of provider detail pages.
-
-        A provider page is captured again for every card that lists it, so
-        most of its captures are never chosen.  When the chosen ones number at
-        most ``max_broadcast_ids`` their ids are broadcast and only they are
-        parsed; above that bound every provider capture is parsed instead.
-        """
-        if not self.split_by_kind:
-            return self.loaded
-        ids = self.chosen.where(F.col("kind") == cap.DETAIL_KIND).select("capture_id")
-        if ids.count() <= self.max_broadcast_ids:
-            wanted = self.captures.join(F.broadcast(ids), "capture_id", "left_semi")
-            return self._loaded(self._parsed((cap.DETAIL_KIND,), wanted), "chosen_provider_pages")
-        return self._loaded(self._parsed((cap.DETAIL_KIND,)), "chosen_provider_pages")
+        """Chosen captures of provider detail pages."""
+        return self._loaded((cap.DETAIL_KIND,), "provider_pages")
 
     @cached_property
     def first_loaded_captures(self) -> DataFrame:

@@ -24,7 +24,7 @@ from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.operators import snapshot as snp
 from pagesift.operators.captures import request_tries
-from pagesift.operators.joins import skew_aware_lookup_join
+from pagesift.plans import provider_tables
 from pagesift.plans.directory import Directory
 from pagesift.profile import GENERIC_SELECTORS
 from pagesift.session import default_parallelism, materialize, work_path
@@ -276,7 +276,7 @@ def cards_with_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     dim = d.details.select(
         *det.DETAIL_KEY, "licence_number", "masked_id", "fee", "own_clinic", "languages", F.lit(True).alias("_found")
     )
-    joined = skew_aware_lookup_join(d.cards.select(*crd.CARD_KEY, "detail_url"), dim, list(det.DETAIL_KEY))
+    joined = d.cards.select(*crd.CARD_KEY, "detail_url").join(dim, list(det.DETAIL_KEY), "left")
     return joined.select(
         *crd.CARD_KEY,
         "detail_url",
@@ -368,31 +368,45 @@ def top_listed_providers(spark: SparkSession, tables_dir: str, top: int = 20) ->
     return prv.top_listed_providers(prv.provider_listings(_dir(spark, tables_dir).exploded_cards), top)
 
 
+def _provider_records(d: Directory) -> DataFrame:
+    return prv.latest_inputs(det.build_details(d.detail_pages, d.profile, keep=("captured_at",)), d.crawls)
+
+
+def _merged_providers(spark: SparkSession, tables_dir: str, table_dir: str | None, table: str) -> DataFrame:
+    base = table_dir or work_path(spark, "provider_tables")
+    provider_tables.merge_details(spark, base, _provider_records(_dir(spark, tables_dir, materialize=True)))
+    return provider_tables.read_stored(spark, base, table)
+
+
 def provider_latest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge every crawl's details into the current-record table.
 
-    With ``table_dir`` the existing table there is merged with the new rows
-    and written back (to a new version folder, then read); without it the
-    merge starts from an empty table.
+    ``table_dir`` holds the provider tables that earlier runs left behind and gets
+    the merged ones; without it the merge starts from empty tables.
     """
-    d = _dir(spark, tables_dir)
-    current = None
-    if table_dir:
-        from pagesift.sources.files import exists
-
-        if exists(spark, table_dir):
-            current = spark.read.parquet(table_dir)
-    merged = prv.provider_latest(current, det.build_details(d.detail_pages, d.profile, keep=("captured_at",)), d.crawls)
-    out = work_path(spark, "provider_latest")
-    write_table(merged, out)
-    return spark.read.parquet(out).select(
+    return _merged_providers(spark, tables_dir, table_dir, "latest").select(
         "detail_url", "crawl_id", "captured_at", "licence_number", "fee", "own_clinic", "languages"
     )
 
 
-def provider_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _dir(spark, tables_dir)
-    return prv.provider_history(d.details, d.crawls)
+def provider_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every crawl's details into the versioned history (see
+    :func:`provider_latest` for ``table_dir``)."""
+    return _merged_providers(spark, tables_dir, table_dir, "history").select(*prv.HISTORY_COLUMNS)
+
+
+def update_provider_tables(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Carry the stored provider tables forward crawl by crawl, as after each
+    crawl's run, and report what every crawl changed."""
+    base = table_dir or work_path(spark, "provider_tables")
+    d = _dir(spark, tables_dir, materialize=True)
+    records = materialize(_provider_records(d), "provider_records")
+    for crawl in d.crawls.select("crawl_id").distinct().orderBy("crawl_id").toLocalIterator():
+        provider_tables.merge_details(spark, base, records.where(F.col("crawl_id") == crawl["crawl_id"]))
+    stored = provider_tables.read_stored(spark, base, "history")
+    if stored is None:
+        stored = prv.merge_history(None, records)
+    return prv.crawl_changes(stored, d.crawls)
 
 
 def provider_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,32 +458,25 @@ def provider_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_inputs(d: Directory) -> DataFrame:
     """One row per card with every field the wide snapshot shows.
 
-    The cards table feeds the row numbers, the hot-key count and the join, so
-    it is written once as a work table rather than derived three times.
+    The cards table feeds the row numbers and the join, so it is written once as a
+    work table rather than derived twice.
     """
     cards = materialize(d.cards, "cards") if d.materialize else d.cards
     searches = d.searches.select(
         *srch.SEARCH_KEY, "locality", "speciality", "searched_at", "radius", "page_count", "total_text", "own_count_text"
     )
-    details = d.details
-    slots = snp.language_slots(details).drop("overflow")
-    edu = details.select(*det.DETAIL_KEY, *snp.education_slot_columns(F.col("education")))
-    dim = (
-        details.select(*det.DETAIL_KEY, "masked_id", "fee", "own_clinic")
-        .join(slots, list(det.DETAIL_KEY))
-        .join(edu, list(det.DETAIL_KEY))
-        .join(snp.schedule_wide(d.schedule), list(det.DETAIL_KEY), "left")
-    )
-    card_side = (
+    dim = d.details.select(
+        *det.DETAIL_KEY, "masked_id", "fee", "own_clinic",
+        *snp.language_slot_columns(F.col("languages")), *snp.education_slot_columns(F.col("education")),
+    ).join(snp.schedule_wide(d.schedule), list(det.DETAIL_KEY), "left")
+    return (
         cards.join(searches, list(srch.SEARCH_KEY))
-        .join(snp.snapshot_row_numbers(cards), list(crd.CARD_KEY))
-        .select(
-            "*",
-            *[F.get("main_specialities", k - 1).alias(f"main_speciality_{k}") for k in range(1, 4)],
-            *[F.get("sub_specialities", k - 1).alias(f"sub_speciality_{k}") for k in range(1, 5)],
-        )
+        .join(snp.page_offsets(cards), [*srch.SEARCH_KEY, "page_no"])
+        .withColumn("row_no", F.col("before_in_crawl") + F.col("position"))
+        .withColumns({f"main_speciality_{k}": F.get("main_specialities", k - 1) for k in range(1, 4)})
+        .withColumns({f"sub_speciality_{k}": F.get("sub_specialities", k - 1) for k in range(1, 5)})
+        .join(dim, list(det.DETAIL_KEY), "left")
     )
-    return skew_aware_lookup_join(card_side, dim, list(det.DETAIL_KEY))
 
 
 def conform_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,8 +486,24 @@ def conform_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def directory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run: inputs to the wide snapshot, in visit order per crawl."""
-    wide = snp.conform_wide(wide_inputs(_dir(spark, tables_dir, materialize=True)))
-    return wide.orderBy("crawl_id", "row_no")
+    return snp.conform_wide(wide_inputs(_dir(spark, tables_dir, materialize=True)).orderBy("crawl_id", "row_no"))
+
+
+def _write_by_run_date(spark: SparkSession, d: Directory, rows: DataFrame, path: str) -> DataFrame:
+    """Write rows with a crawl_id under their crawl's run date (dd-MM-yyyy),
+    replacing only the dates that occur, and read the table back."""
+    dated = rows.join(d.crawls.select("crawl_id", F.date_format("started_at", "dd-MM-yyyy").alias("run_date")), "crawl_id")
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    return spark.read.parquet(path).withColumn("run_date", F.col("run_date").cast("string"))
+
+
+def write_dated_wide_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide snapshot of each crawl under its run date and return what was
+    written: the 132 columns after run_date, crawl_id and row_no."""
+    d = _dir(spark, tables_dir, materialize=True)
+    wide = snp.conform_wide(wide_inputs(d), keep=("crawl_id", "row_no"))
+    written = _write_by_run_date(spark, d, wide, out_dir or work_path(spark, "dated_wide_snapshot"))
+    return written.select("run_date", *wide.columns)
 
 
 def write_dated_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -491,12 +514,7 @@ def write_dated_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | No
     what was written, counted from the written table.
     """
     d = _dir(spark, tables_dir)
-    dated = d.cards.join(
-        d.crawls.select("crawl_id", F.date_format("started_at", "dd-MM-yyyy").alias("run_date")), "crawl_id"
-    )
-    path = out_dir or work_path(spark, "dated_snapshot")
-    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
-    written = spark.read.parquet(path)
+    written = _write_by_run_date(spark, d, d.cards, out_dir or work_path(spark, "dated_snapshot"))
     return written.groupBy(F.col("run_date").cast("string").alias("run_date")).agg(
         F.count_distinct("crawl_id").alias("crawls"), F.count(F.lit(1)).alias("rows")
     )
@@ -516,7 +534,7 @@ def build_all_tables(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "cards": (d.cards, ["crawl_id"]),
         "details": (d.details, ["crawl_id"]),
         "schedule": (d.schedule, ["crawl_id"]),
-        "snapshot": (snp.conform_wide(wide_inputs(d)), ["crawl_id"]),
+        "snapshot": (snp.conform_wide(wide_inputs(d), keep=("crawl_id", "row_no")), ["crawl_id"]),
     }
     counts = None
     for name, (frame, parts) in outputs.items():
@@ -538,7 +556,7 @@ def ingest_captures(spark: SparkSession, tables_dir: str, out_dir: str | None =
         tables.read_captures(spark, tables_dir), tables.read_crawls(spark, tables_dir)
     )
     write_table(quarantine, f"{base}/quarantine")
-    write_table(ing.drop_copies(valid), f"{base}/captures", ["crawl_id"])
+    write_table(ing.placed_by_crawl(valid), f"{base}/captures", ["crawl_id"])
     return spark.read.schema(tables.CAPTURES_SCHEMA).parquet(f"{base}/captures").select(*ing.CAPTURE_COLUMNS)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -96,9 +95,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 def default_parallelism(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder; other file systems create folders on write."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)

@@ -141,17 +141,17 @@ def stream_capture_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
                           profile: Profile = DEFAULT, files_per_batch: int | None = None) -> DataFrame:
     """Captures and loaded captures per 15-minute window, crawl and kind.
 
-    Rows stored more than two hours after capture are late and dropped.  The
-    watermark on captured_at is wider than that rule so that it only bounds
-    state; the rule itself decides which rows count.
+    Rows stored more than two hours after capture are late and dropped.  That
+    rule alone decides: files may arrive in any order of capture time, so there is
+    no watermark and the state keeps every capture id and window.
     """
     base = out_dir or work_path(spark, "stream_counts")
     stream = read_capture_stream(spark, tables_dir, files_per_batch)
     lag = F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("stored_at"))
     on_time = stream.where(lag <= F.lit(LATE_AFTER_SECONDS * 1_000_000)).withColumn(
         "event_time", as_instant(F.col("captured_at"))
-    ).withWatermark("event_time", "1 day")
-    unique = on_time.dropDuplicates(["capture_id", "event_time"])
+    )
+    unique = on_time.dropDuplicates(["capture_id"])
     flagged = _parse_for_loaded(unique.select("capture_id", "crawl_id", "kind", "event_time", "html"), profile)
     counts = flagged.groupBy(F.window("event_time", WINDOW).alias("w"), "crawl_id", "kind").agg(
         F.count(F.lit(1)).alias("captures"), F.count(F.when(F.col("loaded"), 1)).alias("loaded")

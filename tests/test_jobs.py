@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
 from plain_model import Model, minutes, term
+from pagesift.operators.snapshot import NUMERIC_WIDE, wide_column_names
 from pagesift.plans import jobs
+from pagesift.profile import NO_LABEL, YES_LABEL
 
 TABLE_SETS = ["sf0.001", "odd"]
 
@@ -285,19 +288,54 @@ def test_education_and_language_slots(spark, tables):
     assert_same(jobs.education_slots(spark, path), want)
 
 
-def test_wide_snapshot_shape(spark, tables):
+def test_speciality_slots(spark, tables):
     path, m = tables
+    fit = lambda items, n: (*[items[i] if items and i < len(items) else None for i in range(n)], len(items or ()) > n)
+    assert_same(jobs.main_speciality_slots(spark, path), [(*c["key"], *fit(c["main_specialities"], 3)) for c in m.card_rows])
+    assert_same(jobs.sub_speciality_slots(spark, path), [(*c["key"], *fit(c["sub_specialities"], 4)) for c in m.card_rows])
+
+
+def written(value):
+    """A value as text; numbers without an exponent."""
+    return format(Decimal(repr(value)), "f") if isinstance(value, float) else str(value)
+
+
+def wide_rows(m):
+    """Every column of the wide snapshot by the plain model, in visit order."""
+    slots = defaultdict(dict)
+    for r in m.schedule:
+        if r["day"] is not None and r["slot"] <= 3:
+            for name, value in (("from", "frm"), ("until", "until"), ("frequency", "frequency"), ("comments", "comment")):
+                slots[(r["crawl_id"], r["detail_url"])][f"{r['day']}_{name}_{r['slot']}"] = r[value]
+    for c in sorted(m.card_rows, key=lambda c: c["key"]):
+        s, page = m.search_by_key[c["key"][:3]], (c["key"][0], c["detail_url"])
+        d = m.details.get(page, {})
+        row = {
+            "search_date": s["searched_at"].strftime("%Y-%m-%d"), "search_time": s["searched_at"].strftime("%H:%M:%S"),
+            "search_speciality": s["speciality"], "search_locality": s["locality"], "search_range_(km)": s["radius"],
+            "doctor_ID": d.get("masked_id"), "first_name_score": c["given_score"], "last_name_score": c["family_score"],
+            "is_fund_clinic": {True: YES_LABEL, False: NO_LABEL}.get(d.get("own_clinic")), "next_spot_DOW": c["next_spot_dow"],
+            "fee": d.get("fee"), "num_of_result_pages": s["page_count"], "current_page": c["key"][3], "position_in_page": c["key"][4],
+            "num_of_doctors_in_search": s["total_text"], "fund_doctors_in_search": s["own_count_text"], **slots[page],
+        } | {k: c[k] for k in ("title", "gender", "clinic_street", "clinic_locality", "next_spot_date")}
+        for name, items in (("main_speciality", c["main_specialities"]), ("sub_speciality", c["sub_specialities"]), ("language", d.get("languages"))):
+            row |= {f"{name}_{k}": v for k, v in enumerate(items or (), 1)}
+        for k, entry in enumerate(d.get("education", ()), 1):
+            row |= dict(zip((f"Education_{k}", f"Institution_Name_{k}", f"Education_Year_{k}"), entry))
+        yield row
+
+
+def test_wide_snapshot_in_every_column(spark, tables):
+    path, m = tables
+    names = wide_column_names()
+    assert len(names) == len(set(names)) == 132
+    want = [
+        tuple(row.get(n) if n in NUMERIC_WIDE else "." if row.get(n) is None else written(row[n]) for n in names) for row in wide_rows(m)
+    ]
     wide = jobs.directory_snapshot(spark, path)
-    assert len(wide.columns) == 134
-    rows = wide.collect()
-    assert len(rows) == len(m.cards)
-    by_crawl = defaultdict(list)
-    for r in rows:
-        by_crawl[r["crawl_id"]].append(r["row_no"])
-    for nums in by_crawl.values():
-        assert nums == list(range(1, len(nums) + 1))
-    text_cols = [c for c in wide.columns if c not in ("crawl_id", "row_no", "doctor_ID", "current_page", "position_in_page")]
-    assert all(r[c] is not None for r in rows[:200] for c in text_cols)
+    assert wide.columns == names
+    assert dict(wide.dtypes)["num_of_result_pages"] == "bigint" and dict(wide.dtypes)["current_page"] == "string"
+    assert [tuple(r) for r in wide.collect()] == want
 
 
 def test_name_scores_and_unmatched(spark, tables):

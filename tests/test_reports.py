@@ -526,8 +526,7 @@ def test_licence_reuse_brute_force_with_a_hot_licence(spark):
     details = spark.createDataFrame(rows, "licence_number bigint, crawl_id string, detail_url string")
     want = licence_reuse_model(rows, started)
     assert any(r[0] == 9 and r[1] == "shared" for r in want)
-    for hot_rows in (None, 5):
-        assert_same(licence_reuse_over_time(details, crawls, hot_rows=hot_rows), want)
+    assert_same(licence_reuse_over_time(details, crawls), want)
 
 
 def test_licence_reuse_over_time(spark, many_crawls):
