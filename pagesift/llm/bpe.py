@@ -138,7 +138,7 @@ class WordEncoder:
         # Only a capital sigma depends on what stands beside it.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         # str.split() also splits at four control characters that aren't white space here.
-        return _SPACES.split(text.strip()) if _SEPARATORS.search(text) else text.split()
+        return [p for p in _SPACES.split(text) if p] if _SEPARATORS.search(text) else text.split()
 
     def encode(self, texts: list[str]):
         """For each text its ids as little-endian 32-bit numbers, and the decoded text."""

@@ -167,7 +167,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEAREST) -> DataFr
     # One row for every STRETCH_ROWS vectors.
     balls = placed.select("stretch", "vector").groupBy("stretch").applyInPandas(ball, "stretch int, centre array<double>, radius double").toPandas()
     shared = vectors.sparkSession.sparkContext.broadcast(
-        (balls["stretch"].to_numpy(np.int32), np.array(balls["centre"].tolist()).reshape(len(balls), -1), balls["radius"].to_numpy(float))
+        (balls["stretch"].to_numpy(np.int32), np.array(balls["centre"].tolist()).reshape(len(balls), usual or 0), balls["radius"].to_numpy(float))
     )
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
