@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.session import materialize
+
 # Short notices by which projects name their licence, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -74,8 +76,8 @@ def file_licences(files: DataFrame) -> DataFrame:
     counts.  Null texts have no notice; a null path inherits nothing.
     """
     notices = F.when(F.col("text").rlike(_HINT), F.array_distinct(F.regexp_extract_all("text", F.lit(_NOTICE))))
-    plain = files.select("path", notices.alias("notices"))
-    each = plain.where("notices is not null").select("path", F.explode("notices").alias("name"))
+    # Few files have notices; written once, so texts are searched once.
+    each = materialize(files.select("path", F.explode(notices).alias("name")), "notices")
     matched = matched_notices(each.select("name").distinct())
     own = each.join(matched, "name").groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("own"))
 
