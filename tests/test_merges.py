@@ -113,7 +113,8 @@ def test_page_captured_under_two_kinds_is_chosen_once(spark, small_dir):
     })
     both = Directory(spark, d.captures.unionByName(earlier))
     assert taken and both.loaded_details.count() == 0
-    assert both.loaded_pages.where(F.col("capture_id") > 10**9).count() == len(taken) or taken
+    requests = earlier.select("crawl_id", "url").distinct().count()
+    assert both.loaded_pages.where(F.col("capture_id") > 10**9).count() == requests
     assert spark_rows(cap.chosen_requests(both.flags), ["crawl_id", "url"]) == spark_rows(
         both.loaded_pages.unionByName(both.loaded_details), ["crawl_id", "url"]
     )
