@@ -38,7 +38,7 @@ def sentences(text: str) -> tuple[list[int], list[bytes], list[int]]:
     for end in [m.end() for m in _BREAK.finditer(text)] + [len(text)]:
         words = text[begin:end].lower().split()
         if len(words) > LONGEST_SENTENCE:
-            places = [begin + m.start() for m in _WORD.finditer(text, begin, end)]
+            places = [m.start() for m in _WORD.finditer(text, begin, end)]
             for k in range(0, len(words), LONGEST_SENTENCE):
                 part = words[k:k + LONGEST_SENTENCE]
                 starts.append(places[k] if k else begin)
