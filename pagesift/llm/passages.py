@@ -1,16 +1,18 @@
 """Removal of passages that repeat across documents.
 
-A text is cut into sentences.  From every sentence starts one run: the shortest
-row of consecutive sentences with at least ``MIN_SENTENCES`` sentences and
-``MIN_WORDS`` words.  Runs are compared over all documents by a 64-bit hash of
-their lower-cased words.  The document with the smallest id keeps a repeated run
-(at its first place); everywhere else the sentences of the run are removed.
+A text is cut into sentences, and long sentences at words that their neighbours
+choose, so that a passage is cut alike wherever it stands.  From every sentence
+starts one run: the shortest row of consecutive sentences with at least
+``MIN_SENTENCES`` sentences and ``MIN_WORDS`` words.  Runs are compared over all
+documents by a 64-bit hash of their lower-cased words.  The document with the
+smallest id keeps a repeated run (at its first place); everywhere else the
+sentences of the run are removed.  No passage of 51 words escapes.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,54 +25,54 @@ from pagesift.session import materialize
 
 MIN_SENTENCES = 2
 MIN_WORDS = 16
-# Longer sentences are cut after so many words, so that text without full stops
-# also has sentences to compare.
-LONGEST_SENTENCE = 16
+# Longer sentences are cut; of so many consecutive words, one starts a new part.
+LONGEST_SENTENCE = 12
 
 _BREAK = re.compile(r"[.!?]+\s+|[。！？]+\s*|\s*\n\s*")
 _WORD = re.compile(r"\S+\s*")
 
 
-def sentences(text: str) -> tuple[list[int], list[bytes], list[int]]:
-    """Where sentences start, their lower-cased words, and how many each has."""
-    starts, said, sizes = [], [], []
+def sentences(text: str) -> tuple[list[bytes], np.ndarray]:
+    """The lower-cased words of a text, and the number of words up to the end of
+    each sentence."""
+    words, ends = [], [0]
     begin = 0
     for end in [m.end() for m in _BREAK.finditer(text)] + [len(text)]:
-        words = text[begin:end].lower().split()
-        if len(words) > LONGEST_SENTENCE:
-            places = [m.start() for m in _WORD.finditer(text, begin, end)]
-            for k in range(0, len(words), LONGEST_SENTENCE):
-                part = words[k:k + LONGEST_SENTENCE]
-                starts.append(places[k] if k else begin)
-                said.append(" ".join(part).encode("utf-8", "replace"))
-                sizes.append(len(part))
-        elif words:
-            starts.append(begin)
-            said.append(" ".join(words).encode("utf-8", "replace"))
-            sizes.append(len(words))
+        words += text[begin:end].lower().split()
+        if len(words) > ends[-1]:
+            ends.append(len(words))
         begin = end
-    return starts, said, sizes
-
-
-def runs(said: list[bytes], sizes: list[int]) -> list[tuple[int, int]]:
-    """The hash and the end (exclusive) of the run from each sentence; sentences
-    too near the end of the text start none."""
-    out = []
-    upto = [0, *accumulate(sizes)]
-    end = 0
-    for begin in range(len(said)):
-        end = max(end, begin + MIN_SENTENCES)
-        while end <= len(said) and upto[end] - upto[begin] < MIN_WORDS:
-            end += 1
-        if end > len(said):
-            break
-        out.append((xxhash.xxh64_intdigest(b" ".join(said[begin:end])) - (1 << 63), end))
-    return out
+    if not words:
+        return [], np.zeros(0, np.int64)
+    words = " ".join(words).encode("utf-8", "replace").split(b" ")
+    bounds = np.array(ends)
+    sizes = np.diff(bounds)
+    if sizes.max() > LONGEST_SENTENCE:
+        # The word with the least hash among its neighbours starts a new part.
+        hashes = np.fromiter(map(crc32, words), np.uint32, len(words))
+        least = np.lib.stride_tricks.sliding_window_view(hashes, LONGEST_SENTENCE).argmin(axis=1)
+        cuts = np.unique(least + np.arange(len(least)))
+        cuts = cuts[sizes[np.searchsorted(bounds, cuts, "right") - 1] > LONGEST_SENTENCE]
+        bounds = np.union1d(bounds, cuts)
+    return words, bounds[1:]
+
+
+def runs(words: list[bytes], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The first word, the end (exclusive) and the hash of the run from each
+    sentence; sentences too near the end of the text start none."""
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    last = np.maximum(np.searchsorted(ends, starts + MIN_WORDS), np.arange(len(ends)) + MIN_SENTENCES - 1)
+    starts, last = starts[last < len(ends)], last[last < len(ends)]
+    stops = ends[last]
+    said = b" ".join(words)
+    places = np.cumsum([0, *(len(w) + 1 for w in words)])
+    hashes = [xxhash.xxh64_intdigest(said[a:b]) - (1 << 63) for a, b in zip(places[starts].tolist(), (places[stops] - 1).tolist())]
+    return starts, stops, hashes
 
 
 def _document_runs(frames):
     for frame in frames:
-        found = [[h for h, _ in runs(*sentences(text or "")[1:])] for text in frame["text"]]
+        found = [runs(*sentences(text or ""))[2] for text in frame["text"]]
         distinct = [np.unique(np.array(x, np.int64)) for x in found]
         yield pd.DataFrame({
             "id": frame["id"], "hashes": distinct, "repeats": [len(d) < len(f) for d, f in zip(distinct, found)],
@@ -80,17 +82,22 @@ def _document_runs(frames):
 def cut_passages(text: str, elsewhere: set[int]) -> tuple[str, int]:
     """The text without the runs in ``elsewhere`` and without its own repeats,
     and how many sentences went."""
-    starts, said, sizes = sentences(text)
-    gone = np.zeros(len(said), bool)
+    words, sentence_ends = sentences(text)
+    gone = np.zeros(len(words), bool)
     seen = set(elsewhere)
-    for begin, (key, end) in enumerate(runs(said, sizes)):
+    for start, stop, key in zip(*runs(words, sentence_ends)):
         if key in seen:
-            gone[begin:end] = True
+            gone[start:stop] = True
         seen.add(key)
     if not gone.any():
         return text, 0
-    ends = [*starts[1:], len(text)]
-    return "".join(text[a:b] for a, b, out in zip(starts, ends, gone) if not out), int(gone.sum())
+    # A word goes with the white space behind it; breaks may also lie inside of what has no white space.
+    breaks = [0, *(m.end() for m in _BREAK.finditer(text)), len(text)]
+    starts = [m.start() for begin, end in zip(breaks, breaks[1:]) for m in _WORD.finditer(text, begin, end)]
+    edges = np.flatnonzero(np.diff(gone, prepend=True, append=True))
+    places = [0, *starts[1:], len(text)]
+    kept = "".join(text[places[a]:places[b]] for a, b in zip(edges[::2], edges[1::2]))
+    return kept, int(gone[sentence_ends - 1].sum())
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -126,6 +126,27 @@ def test_repeated_passages(spark, odd_docs):
     assert passages.cut_passages(f"{twice} {twice}", set())[0].strip() == twice
 
 
+def test_no_long_passage_is_left_twice(spark):
+    # Passages start and end anywhere in sentences that may be very long.
+    rng = random.Random(9)
+    new = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(10**6)}" + rng.choice(["", "", "", "", "", "", rng.choice([".", "!", "。", ",\n"])]) for _ in range(n)]
+    shared = [new(51) for _ in range(30)]
+    texts = [(i, " ".join([*new(rng.randrange(60)), *rng.choice(shared), *new(rng.randrange(60))])) for i in range(200)]
+    clean = [(i, " ".join(new(rng.randrange(200)))) for i in range(200, 260)]
+    rows = {r.doc_id: r.text for r in passages.without_repeated_passages(frame(spark, texts + clean)).collect()}
+    assert all(rows[i] == text for i, text in clean)
+    seen = set()
+    for i, text in texts:
+        words, left = text.split(), rows[i].split()
+        passage = next(" ".join(s) for s in shared if " ".join(s) in text)
+        own = set(words) - set(passage.split())
+        if passage in seen:
+            assert 16 <= len(words) - len(left) <= 51 and own <= set(left)
+        else:
+            assert left == words
+        seen.add(passage)
+
+
 def test_secret_spans():
     key = "AKIA" + "ABCDEFGH12345678"
     loose = "q9Zr/T4kLmN0pQrS+uVwXyZ1a2B3c4D5e6F7g8H9"
