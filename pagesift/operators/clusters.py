@@ -2,22 +2,8 @@
 
 Two pages are linked when they share a licence number (other than null and
 0) or the same full name and clinic address.  Rather than listing every pair
-of pages in a shared group, each page is connected to a key node per shared
-attribute, and component labels (the smallest URL) spread through the key
-nodes by repeated aggregation:
-
-    key label  = min(label of its pages)
-    page label = min(own label, labels of its keys)
-    page label = min(page label, label of the page it names)
-
-The last step (pointer jumping) lets a label travel along a chain of pages
-that already point at each other in one round, so long chains settle in
-about log(length) rounds instead of one round per link.  Each round is two
-aggregations and three joins; the labels are written as a work table in the
-session's checkpoint folder after every round, so the lineage stays one
-round long however many rounds are needed.  The loop stops when no label
-changes (the number of rounds grows with the chains of links, not with the
-data).
+of pages in a shared group, each page is linked to the smallest URL that has
+the same attribute, and the components of these links are the clusters.
 """
 
 from __future__ import annotations
@@ -54,34 +40,58 @@ def nodes(details: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(node_df: DataFrame, member_df: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest URL of each page's component, by label propagation."""
-    member_df = materialize(member_df, "cluster_members")
-    labels = materialize(node_df.select("detail_url", F.col("detail_url").alias("label")), "cluster_labels")
-    for _ in range(max_rounds):
-        key_label = member_df.join(labels, "detail_url").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = member_df.join(key_label, "key").groupBy("detail_url").agg(F.min("key_label").alias("offered"))
-        stepped = materialize(
-            labels.join(offered, "detail_url", "left")
-            .select("detail_url", F.least("label", F.coalesce("offered", "label")).alias("label")),
-            "cluster_labels",
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``edges`` (a, b) can reach.
+
+    Returns (node, component), one row for each node that occurs in an edge
+    with two different ends.  Every round replaces the edges by stars around
+    smaller nodes: first each node links its larger neighbours to its smallest
+    one, then its smaller neighbours to the smallest.  The number of edges
+    never grows, rounds grow with the logarithm of the longest chain, and a
+    node with very many neighbours costs one pre-aggregated minimum and a join
+    that adaptive execution can split.  Each round is written to the shared
+    work folder, so a lost executor rereads it.
+    """
+    links = (
+        edges.where("a is not null and b is not null and a != b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+    links = materialize(links, "links")
+    before = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = (
+            both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(links.join(least, "a").where("low = b").select("a", "b"))
+            .where("a != b").distinct()
         )
-        parents = stepped.select(F.col("detail_url").alias("label"), F.col("label").alias("parent_label"))
-        new = stepped.join(parents, "label", "left").select(
-            "detail_url", F.least("label", F.coalesce("parent_label", "label")).alias("label")
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (
+            large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(low)
+            .where("a != b").distinct()
         )
-        new = materialize(new, "cluster_labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "detail_url").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+        links = materialize(small, "links")
+        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def connected_labels(node_df: DataFrame, member_df: DataFrame) -> DataFrame:
+    """Smallest URL of each page's component."""
+    least = member_df.groupBy("key").agg(F.min("detail_url").alias("b"))
+    found = connected_components(member_df.join(least, "key").select(F.col("detail_url").alias("a"), "b"))
+    labels = node_df.join(found.withColumnRenamed("node", "detail_url"), "detail_url", "left")
+    return labels.select("detail_url", F.coalesce("component", "detail_url").alias("label"))
 
 
-def provider_clusters(details: DataFrame, cards: DataFrame, max_rounds: int = 200) -> DataFrame:
+def provider_clusters(details: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per provider page with its cluster id and cluster size."""
-    labels = connected_labels(nodes(details, cards), memberships(details, cards), max_rounds)
+    labels = materialize(connected_labels(nodes(details, cards), memberships(details, cards)), "cluster_labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("detail_url", F.col("label").alias("cluster_id"), "cluster_size")
