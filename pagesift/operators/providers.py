@@ -44,6 +44,26 @@ def crawl_order(crawls: DataFrame) -> DataFrame:
     return crawls.select("crawl_id", "started_at")
 
 
+def with_previous(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """``rows`` with the ``values`` of the same keys at their latest earlier crawl,
+    as the struct ``previous`` (null at the first crawl).
+
+    Crawls are compared within a day, and the first of a day with the last of the
+    day before, so that keys found in every crawl are spread over many tasks.
+    """
+    day = F.coalesce(F.to_date("started_at"), F.lit("0001-01-01").cast("date"))
+    in_day = Window.partitionBy(*keys, "_day").orderBy("started_at", "crawl_id")
+    now = F.struct(*values)
+    dealt = rows.withColumn("_day", day).withColumn("_before", F.lag(now).over(in_day))
+    last = dealt.withColumn("_later", F.lead("crawl_id").over(in_day)).where(F.col("_later").isNull())
+    days = last.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_day").alias("_on"), now.alias("_last"))
+    days = days.withColumn("_carried", F.lag("_last").over(Window.partitionBy(*[f"_{k}" for k in keys]).orderBy("_on")))
+    same = F.col("_day") == F.col("_on")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return dealt.join(days, same).select(*rows.columns, F.coalesce("_before", "_carried").alias("previous"))
+
+
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert provider records so the most recent crawl wins per detail_url.
 
@@ -174,13 +194,11 @@ def provider_changes(details: DataFrame, schedule: DataFrame, crawls: DataFrame)
         .withColumn("schedule", F.coalesce("schedule", F.array().cast(
             "array<struct<day_label:string,from:string,until:string,frequency:string,comment:string>>")))
     )
-    w = Window.partitionBy("detail_url").orderBy("started_at", "crawl_id")
-    prev = {c: F.lag(c).over(w) for c in CHANGE_FIELDS}
-    names = [F.when(~_same(F.col(c), prev[c]), F.lit(c)) for c in CHANGE_FIELDS]
-    out = rows.select(
+    names = [F.when(~_same(F.col(c), F.col("previous")[c]), F.lit(c)) for c in CHANGE_FIELDS]
+    out = with_previous(rows, ["detail_url"], ["crawl_id", *CHANGE_FIELDS]).select(
         "detail_url",
         "crawl_id",
-        F.lag("crawl_id").over(w).alias("prev_crawl_id"),
+        F.col("previous.crawl_id").alias("prev_crawl_id"),
         F.filter(F.array(*names), lambda x: x.isNotNull()).alias("changed"),
     )
     return out.where(F.col("prev_crawl_id").isNotNull() & (F.size("changed") > 0))
@@ -205,9 +223,9 @@ def _pair_listings(cards_terms: DataFrame, searches: DataFrame, crawls: DataFram
         .distinct()
         .join(crawl_order(crawls), "crawl_id")
     )
-    w = Window.partitionBy("locality", "speciality").orderBy("started_at", "crawl_id")
     pairs = (
-        ok_pairs.withColumn("prev_crawl_id", F.lag("crawl_id").over(w))
+        with_previous(ok_pairs, ["locality", "speciality"], ["crawl_id"])
+        .withColumn("prev_crawl_id", F.col("previous.crawl_id"))
         .where(F.col("prev_crawl_id").isNotNull())
         .select(*PAIR_KEYS)
     )
@@ -266,8 +284,7 @@ def fee_trend(cards_terms: DataFrame, details: DataFrame, crawls: DataFrame, acc
     fee, and how many show a different fee text than at their page's
     previous crawl.
 
-    The previous fee comes from a window per provider page over its crawls;
-    the quantiles come from ``percentile_approx``, a bounded mergeable
+    The quantiles come from ``percentile_approx``, a bounded mergeable
     summary per group.
     """
     from pagesift.operators.reports import fee_value
@@ -282,12 +299,12 @@ def fee_trend(cards_terms: DataFrame, details: DataFrame, crawls: DataFrame, acc
         )
         .distinct()
     )
-    w = Window.partitionBy("detail_url").orderBy("started_at", "crawl_id")
-    pages = details.select("crawl_id", "detail_url", "fee").join(crawl_order(crawls), "crawl_id").select(
+    dated = details.select("crawl_id", "detail_url", "fee").join(crawl_order(crawls), "crawl_id")
+    pages = with_previous(dated, ["detail_url"], ["crawl_id", "fee"]).select(
         "crawl_id",
         "detail_url",
         fee_value().alias("fee_value"),
-        (F.lag("crawl_id").over(w).isNotNull() & ~_same(F.col("fee"), F.lag("fee").over(w))).alias("fee_changed"),
+        (F.col("previous").isNotNull() & ~_same(F.col("fee"), F.col("previous.fee"))).alias("fee_changed"),
     )
     q = F.percentile_approx("fee_value", [0.5, 0.9], accuracy)
     return (

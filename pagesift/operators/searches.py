@@ -17,6 +17,8 @@ from pagesift.profile import (
 )
 
 SEARCH_KEY = ("crawl_id", "loc_ord", "spec_ord")
+# Result pages listed at once.
+PAGE_BLOCK = 10_000
 
 
 def distinct_list(terms: DataFrame, term_col: str, ord_name: str) -> DataFrame:
@@ -113,13 +115,15 @@ def result_page_urls(pages: DataFrame) -> DataFrame:
             F.coalesce("page_count", F.lit(1)).alias("n"),
         )
     )
-    later = F.when(
-        F.col("has_token") & (F.col("n") > 1), F.sequence(F.lit(2), F.col("n"))
-    ).otherwise(F.array().cast("array<int>"))
-    page_nos = F.concat(F.array(F.lit(1)), later)
-    return ok.select(
+    # Expanded in two steps, so that no array is as long as the count that a page states.
+    last = F.when(F.col("has_token"), F.greatest("n", F.lit(1))).otherwise(F.lit(1)).cast("long")
+    blocks = ok.withColumn("last", last).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(last - 1) div {PAGE_BLOCK}")))
+    )
+    first = F.col("block") * PAGE_BLOCK + 1
+    return blocks.select(
         *SEARCH_KEY,
-        F.explode(page_nos).alias("page_no"),
+        F.explode(F.sequence(first, F.least("last", first + (PAGE_BLOCK - 1))).cast("array<int>")).alias("page_no"),
         "search_url",
         "link",
         "has_token",

@@ -36,14 +36,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, crawls: DataFrame, base:
     are left as they are, so applying a batch again changes nothing.
     """
     valid, quarantine = ing.validate_captures(batch, crawls)
-    for name, rows, parts in (("captures", valid, ["crawl_id"]), ("quarantine", quarantine, None)):
+    for name, rows in (("captures", valid), ("quarantine", quarantine)):
         path = f"{base}/{name}"
         existing = spark.read.parquet(path).select("capture_id") if files.exists(spark, path) else None
         new = ing.merge_new(existing, rows)
-        writer = new.write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
+        if name == "captures":
+            ing.placed_by_crawl(new).write.mode("append").partitionBy("crawl_id").parquet(path)
+        else:
+            ing.drop_copies(new).write.mode("append").parquet(path)
 
 
 def apply_daily_batches(spark: SparkSession, captures: DataFrame, crawls: DataFrame, base: str) -> DataFrame:

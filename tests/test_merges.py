@@ -118,3 +118,29 @@ def test_page_captured_under_two_kinds_is_chosen_once(spark, small_dir):
     assert spark_rows(cap.chosen_requests(both.flags), ["crawl_id", "url"]) == spark_rows(
         both.loaded_pages.unionByName(both.loaded_details), ["crawl_id", "url"]
     )
+
+
+def test_previous_crawl_of_a_page_in_every_crawl(spark):
+    from pyspark.sql import Window
+
+    from pagesift.operators.providers import with_previous
+
+    rows = spark.range(3000).select(
+        F.col("id").alias("crawl_id"),
+        F.when(F.col("id") % 50 > 0, F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(40 * 86_400)))).alias("started_at"),
+        F.explode(F.when(F.col("id") % 7 == 0, F.array(F.lit("always"), F.lit("rare"), F.lit(None))).otherwise(F.array(F.lit("always")))).alias("url"),
+    )
+    plain = F.lag("crawl_id").over(Window.partitionBy("url").orderBy("started_at", "crawl_id"))
+    want = rows.select("crawl_id", "url", plain.alias("before"))
+    got = with_previous(rows, ["url"], ["crawl_id"]).select("crawl_id", "url", F.col("previous.crawl_id").alias("before"))
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_page_list_of_a_very_large_count(spark):
+    from pagesift.operators.searches import result_page_urls
+
+    schema = "crawl_id long, loc_ord int, spec_ord int, search_url string, status string, page_count int, page struct<link: struct<href: string>>"
+    rows = [(1, 1, 1, "s", "ok", 1_000_000, (("?PageNumber=1",),)), (1, 1, 2, "s", "ok", 0, (("?PageNumber=1",),)), (1, 1, 3, "s", "ok", 9, None)]
+    pages = result_page_urls(spark.createDataFrame(rows, schema))
+    counts = pages.groupBy("spec_ord").agg(F.count_distinct("page_no"), F.min("page_no"), F.max("page_no"))
+    assert spark_rows(counts) == spark_rows(spark.createDataFrame([(1, 1_000_000, 1, 1_000_000), (2, 1, 1, 1), (3, 1, 1, 1)], "a int, b int, c int, d int"))

@@ -250,14 +250,22 @@ def test_writes_are_repeatable(spark, tables, scratch):
     assert a == b and max(a.values()) == 1
 
 
-def test_resume_after_stop(spark, many_crawls, scratch):
+def test_resume_after_stop(spark, many_crawls, scratch, monkeypatch):
+    from pagesift.sources import files
     from pagesift.plans.resume import run_by_crawl
 
     path, m = many_crawls
     base = os.path.join(scratch, "by_crawl")
-    partial = spark_rows(run_by_crawl(spark, path, base, stop_after=3))
-    assert sum(1 for r in partial if r[1] > 0) <= 3
-    resumed = spark_rows(run_by_crawl(spark, path, base))
+    partial = spark_rows(run_by_crawl(spark, path, base, group_crawls=3, stop_after=1))
+    assert 0 < sum(1 for r in partial if r[1] > 0) <= 3
+
+    def stopped(*_):
+        raise OSError("stopped before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "write_text_atomically", stopped)
+        run_by_crawl(spark, path, base, group_crawls=4)
+    resumed = spark_rows(run_by_crawl(spark, path, base, group_crawls=4))
     fresh = spark_rows(run_by_crawl(spark, path, os.path.join(scratch, "fresh")))
     assert resumed == fresh
     searches = Counter(s["crawl_id"] for s in m.searches)
