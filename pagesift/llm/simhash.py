@@ -27,8 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.llm.components import connected_components
 from pagesift.llm.texts import read_table
+from pagesift.operators.clusters import connected_components
 from pagesift.session import materialize
 
 SHINGLE_WORDS = 4

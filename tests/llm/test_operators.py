@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pagesift.llm import (
-    bpe, components, credentials, language_model, licences, minhash, neighbours, packing, passages, quality, simhash,
+    bpe, credentials, language_model, licences, minhash, neighbours, packing, passages, quality, simhash,
 )
+from pagesift.operators.clusters import connected_components
 
 DOCS = "doc_id long, text string, fingerprint string, id long, spans int"
 WORDS = "river stone carries light under the old bridge while seven quiet birds follow a slow boat past green fields".split()
@@ -55,7 +56,7 @@ def brute_groups(prints, radius):
 
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 60)] + [(7, 7), (None, 3)]
-    found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 160)}
 
 
@@ -66,7 +67,7 @@ def test_near_fingerprints_equal_brute_force(spark, tile):
     prints = {rng.getrandbits(64) for _ in range(200)} | {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(7))) for _ in range(150)}
     signed = lambda p: p - (1 << 64) if p >> 63 else p
     table = spark.createDataFrame([(signed(p),) for p in prints], "fingerprint long")
-    found = {r.node: r.component for r in components.connected_components(simhash.near_fingerprints(table, 4, tile)).collect()}
+    found = {r.node: r.component for r in connected_components(simhash.near_fingerprints(table, 4, tile)).collect()}
     got, want = {}, {}
     for p, g in brute_groups(prints, 4).items():
         want.setdefault(g, set()).add(p)
