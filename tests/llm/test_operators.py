@@ -299,6 +299,37 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licences.file_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_licence_texts_headers_and_identifiers(spark):
+    full = {p.stem: p.read_text(encoding="utf-8") for p in licences._TEXTS.glob("*.txt") if "passages" not in p.name}
+    header = """/* draw.c - draws lines
+ *
+ * Copyright (C) 2019 Jane Doe
+ *
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+int main(void) { return 0; }
+"""
+    want = {name: (f"Copyright (c) 2020 Jane Doe\n\n{text}", name) for name, text in full.items()} | {
+        "draw.c": (header, "GPL-2.0"), "draw3.c": (header.replace("version 2", "version 3"), "GPL-3.0"),
+        "lesser.c": (header.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"), "LGPL-2.1"),
+        "jane": ("Copyright 2020 Jane Doe. Released under the MIT License.", "MIT"), "title": ("GNU GENERAL PUBLIC LICENSE", None),
+        "open": ("Licensed under the GNU General Public License.", "GPL"), "broken": ("# Licensed under the Apache\n# License, Version 2.0", "Apache-2.0"),
+        "spdx.c": ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"), "either.rs": ("// SPDX-License-Identifier: MIT OR Apache-2.0\nfn", "MIT OR Apache-2.0"),
+        "photo": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        "prose": ("With the permission of the owner, the driving licence is subject to the following conditions of the road.", None),
+    }
+    rows = licences.file_licences(spark.createDataFrame([(f"{k}/{k}", t) for k, (t, _) in want.items()], "path string, text string")).collect()
+    assert {r.path.split("/")[0]: r.licence for r in rows} == {k: licence for k, (_, licence) in want.items()}
+
+
 def test_pipeline_over_odd_rows(spark, odd_docs):
     import corpus_pipeline
 
