@@ -53,7 +53,7 @@ def secrets_masked(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def batches(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The batch and slot of each sequence of each document."""
     bound_batches(spark)
-    return packing.pack(docs)
+    return packing.pack_tokens(docs)
 
 
 STAGES = [

@@ -140,8 +140,8 @@ class WordEncoder:
         # str.split() also splits at four control characters that aren't white space here.
         return [p for p in _SPACES.split(text) if p] if _SEPARATORS.search(text) else text.split()
 
-    def encode(self, texts: list[str]):
-        """For each text its ids as little-endian 32-bit numbers, and the decoded text."""
+    def _known_pieces(self, texts: list[str]):
+        """The pieces of each text, once their encoding is known."""
         first = 0
         while first < len(texts):
             split, size = [], 0
@@ -154,9 +154,18 @@ class WordEncoder:
                 self.known = dict(self.kept)
                 self.follows.clear()
             self._learn(pieces.difference(self.known))
-            for parts in split:
-                found = [self.known[p] for p in parts]
-                yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
+            yield from split
+
+    def encode(self, texts: list[str]):
+        """For each text its ids as little-endian 32-bit numbers, and the decoded text."""
+        for parts in self._known_pieces(texts):
+            found = [self.known[p] for p in parts]
+            yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
+
+    def count(self, texts: list[str]):
+        """The number of tokens of each text."""
+        for parts in self._known_pieces(texts):
+            yield sum([len(self.known[p][0]) for p in parts]) // 4
 
 
 @lru_cache(maxsize=2)
@@ -164,6 +173,24 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(json.loads(definition))
 
 
+def vocabulary_file() -> str:
+    """The vocabulary word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_counter(spark: SparkSession, vocabulary: str):
+    """A function that gives the number of tokens of a column of texts; a null text
+    has none.  ``vocabulary`` is read as for ``encode_documents``."""
+    with open(vocabulary, encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("long")
+    def counted(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(_encoder(definition.value).count([t or "" for t in texts])), dtype="int64")
+
+    return counted
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of each document.
 
@@ -187,8 +214,5 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
-    """Encodes all documents with the vocabulary word_bpe_49k.json in the folder
-    that TOKENIZER_DIR names."""
-    return encode_documents(
-        read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    )
+    """Encodes all documents with the vocabulary of ``vocabulary_file``."""
+    return encode_documents(read_table(spark, tables, "documents"), vocabulary_file())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesift.llm import bpe
 from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
@@ -101,6 +102,12 @@ def pack(docs: DataFrame, tokens: Column | None = None, max_length: int = MAX_LE
     )
 
 
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """``pack`` by the tokens of the library's vocabulary, with one end token for each text."""
+    count = bpe.token_counter(docs.sparkSession, bpe.vocabulary_file())
+    return pack(docs, count("text") + 1)
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Batches of all documents."""
-    return pack(read_table(spark, tables, "documents"))
+    return pack_tokens(read_table(spark, tables, "documents"))

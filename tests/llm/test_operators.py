@@ -197,6 +197,20 @@ def test_packing_keeps_every_token(spark, odd_docs):
     assert packing.pack(frame(spark, [])).count() == 0
 
 
+def test_packing_counts_tokens_of_the_vocabulary(spark, odd_docs):
+    import corpus_pipeline
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = [*odd_docs, (8, "unbroken" * 3000), (9, "国際連合" * 50)]
+    want = Counter()
+    for i, text in docs:
+        want[i] += len(library.encode(text or "", add_special_tokens=False).ids) + 1
+    tokens = Counter()
+    for r in corpus_pipeline.batches(spark, frame(spark, docs), "").collect():
+        tokens[r.doc_id] += r.length
+    assert tokens == want and want[8] > 3000
+
+
 def test_hilbert_keys_visit_neighbours():
     cells = np.array([(a, b, c) for a in range(8) for b in range(8) for c in range(8)])
     keys = neighbours.hilbert_keys(cells, 3)
