@@ -3,9 +3,9 @@
 Three kinds of spans count by themselves: assignments to a password-like name,
 access-key identifiers and long hexadecimal strings.  Other parts of a credential
 say little alone: a free-standing key-like string, a user name, an address to
-connect to.  They are joined by interval: a weak part is reported only if it lies
-in the same scope (a block of lines without an empty line between them) and within
-``REACH`` characters of the parts that complete it.
+connect to.  They are joined by scope, a block of lines without an empty line
+between them: a weak part is reported only if the parts that complete it lie in the
+same scope, however far apart.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.texts import read_table
 
-REACH = 400
 KINDS = ("assign", "access", "hex", "key", "user", "endpoint")
 BASE_KINDS = KINDS[:3]
 MASK = "[secret]"
@@ -30,7 +29,7 @@ _ASSIGN = re.compile(
 _ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,64}(?![A-Za-z0-9+/])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}(?![A-Za-z0-9+/])={0,2}")
 _USER = re.compile(r"""\b(?:user(?:name)?|login|client_id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.ASCII | re.IGNORECASE)
 _ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+(?::[0-9]{1,5})?")
 _BLANK = re.compile(r"\n[\x20\t\r]*\n")
@@ -39,22 +38,19 @@ Span = tuple[int, int, str]
 
 
 def _near(spans: list[Span], others: list[Span], blanks: list[int]) -> list[Span]:
-    """The spans that have one of ``others`` in their scope and reach (an interval
-    join of two sorted lists)."""
-    starts = [s[0] for s in others]
-    longest = max((e - s for s, e, _ in others), default=0)
+    """The spans that have one of ``others`` in their scope.  No span reaches over an
+    empty line."""
+    edges: dict[int, tuple[int, int]] = {}
+    for start, end, _ in others:
+        scope = bisect_right(blanks, start)
+        first, last = edges.get(scope, (end, start))
+        edges[scope] = min(first, end), max(last, start)
     out = []
     for span in spans:
-        scope = bisect_right(blanks, span[0])
-        low = max(span[0] - REACH, blanks[scope - 1] if scope else 0)
-        high = min(span[1] + REACH, blanks[scope] if scope < len(blanks) else span[1] + REACH)
-        at = bisect_left(starts, low - longest)
-        while at < len(others) and starts[at] < high:
-            # What overlaps the span is the span itself or a part of it.
-            if others[at][1] > low and (others[at][1] <= span[0] or starts[at] >= span[1]):
-                out.append(span)
-                break
-            at += 1
+        first, last = edges.get(bisect_right(blanks, span[0]), (span[1], span[0]))
+        # What overlaps the span is the span itself or a part of it.
+        if first <= span[0] or last >= span[1]:
+            out.append(span)
     return out
 
 
@@ -75,11 +71,11 @@ def secret_spans(text: str | None) -> list[Span]:
         taken = sorted(assign + access)
         keys = [(*m.span(), "key") for m in _KEY.finditer(text)]
         keys = [k for k in keys if not any(s < k[1] and k[0] < e for s, e, _ in taken[max(0, bisect_left(taken, k) - 1):bisect_left(taken, (k[1],))])]
-        keys = _near(keys, sorted(access + users), blanks)
-        secrets = sorted(assign + keys)
+        keys = _near(keys, access + users, blanks)
+        secrets = assign + keys
         users = _near(users, secrets, blanks)
         endpoints = [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)]
-        endpoints = _near(_near(endpoints, secrets, blanks), sorted(access + users), blanks)
+        endpoints = _near(_near(endpoints, secrets, blanks), access + users, blanks)
         found += keys + users + endpoints
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 

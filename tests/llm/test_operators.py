@@ -158,7 +158,12 @@ def test_secret_spans():
     text = f"id {key} then {loose} at https://host.example:80/x"
     assert kinds(text) == [("access", key), ("key", loose), ("endpoint", "https://host.example:80")]
     assert kinds(f"id {key}\n\nthen {loose}") == [("access", key)]
-    assert kinds(f"id {key}{' word' * 200} {loose}") == [("access", key)]
+    assert kinds(f"id {key}{' word' * 200} {loose}") == [("access", key), ("key", loose)]
+    # A made-up key as long as those of storage accounts.
+    long = "aB3/" * 21 + "Zz=="
+    assert len(long) == 88 and kinds(f"account: example1 {long}") == [("user", "account: example1"), ("key", long)]
+    assert kinds(f"{long}{' word' * 5000}\naccount: example1") == [("key", long), ("user", "account: example1")]
+    assert kinds(f"{long}\n \naccount: example1") == []
 
 
 def test_secrets_of_odd_rows(spark, odd_docs):
