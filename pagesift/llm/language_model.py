@@ -1,17 +1,18 @@
 """A hierarchical Pitman-Yor language model, learned from and scored on all texts.
 
-Words are dishes of one restaurant whose customers are the training tokens.  New
-tables order their word from a model of its letters: a tree of restaurants, one
+Every word has a restaurant for the words that follow it, whose customers are the
+training tokens.  Its new tables send a customer to the restaurant of all words, and
+new tables there order their word from a model of its letters: a tree of restaurants, one
 for each context of up to three letters, in which a context shares the parent
 with all contexts that differ only in the earliest letter.  Gibbs sampling seats
 the customers of all restaurants anew, sweep after sweep, by the Chinese-restaurant
 rule, and the predictive probabilities of the sweeps are averaged.
 
-The word counts grow with the corpus and stay in Spark.  The letter model has at
+The counts of words and word pairs grow with the corpus and stay in Spark.  The letter model has at
 most 2**16 contexts (letters count by class there), so it is small enough for the
 driver and for a broadcast, whatever the corpus.  To score texts, documents are
-dealt into blocks, each distinct word of a block is looked up once, and the answers
-meet the texts of the block.
+dealt into blocks, each distinct word and word pair of a block is looked up once, and
+the answers meet the texts of the block.
 """
 
 from __future__ import annotations
@@ -45,6 +46,27 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), b""]
 
 
+def word_hashes(words) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), np.uint64, len(words)).view(np.int64)
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair of word hashes."""
+    return (before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ words.view(np.uint64)
+
+
+def _distinct_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each distinct word and the one before it, and how often they
+    stand together.  The first word of a text follows an end token."""
+    index: dict[bytes, int] = {b"": 0}
+    places = [0]
+    for text in texts:
+        places += [index.setdefault(w, len(index)) for w in tokens(text)]
+    hashes, places = word_hashes(index), np.array(places)
+    pairs, counts = np.unique(places[:-1] * len(index) + places[1:], return_counts=True)
+    return hashes[pairs // len(index)], hashes[pairs % len(index)], counts
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables taken by the customers of each dish, seated one after another.
 
@@ -149,9 +171,11 @@ def fit_letters(cells: np.ndarray, counts: np.ndarray, rng: np.random.Generator)
 
 
 def _count_words(batches):
-    """(word, n) of the training texts of a task, in bounded portions."""
+    """(word, hash, n) of the training texts of a task, in bounded portions."""
     counts, size = Counter(), 0
-    pack = lambda c: pa.RecordBatch.from_arrays([pa.array(list(c.keys()), pa.binary()), pa.array(list(c.values()), pa.int64())], names=["word", "n"])
+    pack = lambda c: pa.RecordBatch.from_arrays(
+        [pa.array(list(c.keys()), pa.binary()), pa.array(word_hashes(c)), pa.array(list(c.values()), pa.int64())], names=["word", "hash", "n"]
+    )
     for batch in batches:
         for text in batch.column("text").to_pylist():
             counts.update(tokens(text))
@@ -162,6 +186,41 @@ def _count_words(batches):
     yield pack(counts)
 
 
+def _count_pairs(batches):
+    """(before, hash, n) of the training texts of a task, in bounded portions."""
+    texts, size = [], 0
+    pack = lambda t: pa.RecordBatch.from_arrays([pa.array(c) for c in _distinct_pairs(t)], names=["before", "hash", "n"])
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            texts.append(text)
+            size += len(text or "")
+            if size > COUNTED_TOGETHER:
+                yield pack(texts)
+                texts, size = [], 0
+    yield pack(texts)
+
+
+def _seat_pairs(pairs: DataFrame, discount: float) -> DataFrame:
+    """(before, hash, n, tables) of all pairs.  A single customer has one table; the
+    others are seated with the share of each word among all distinct pairs as its
+    probability in the parent."""
+    words = pairs.groupBy("hash").agg(F.count("*").alias("follows"))
+    contexts = pairs.groupBy("before").agg(F.count("*").alias("followers"))
+    distinct = max(1, pairs.count())
+
+    def run(batches):
+        for batch in batches:
+            counts = batch.column("n").to_numpy()
+            opening = (STRENGTH + discount * batch.column("followers").to_numpy()) * batch.column("follows").to_numpy() / distinct
+            rng = np.random.default_rng([len(counts), *batch.column("hash").to_numpy()[:1].view(np.uint64)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("before"), batch.column("hash"), batch.column("n"), pa.array(seat(counts, opening, discount, rng))], names=["before", "hash", "n", "tables"]
+            )
+
+    several = pairs.where("n > 1").join(words, "hash").join(contexts, "before").mapInArrow(run, "before long, hash long, n long, tables double")
+    return pairs.where("n = 1").withColumn("tables", F.lit(1.0)).union(materialize(several, "seated_pairs"))
+
+
 @dataclass(frozen=True)
 class WordRestaurant:
     """What the word probabilities need besides a word's own counts."""
@@ -188,7 +247,7 @@ def _order_letters(vocabulary: DataFrame, letters: LetterModel | None, top: Word
             tables = np.ones(len(words))
             if shared.value is not None:
                 rng = np.random.default_rng([sweep, xxhash.xxh64_intdigest(words[0]), len(words)])
-                counts = batch.column("n").to_numpy()
+                counts = batch.column("customers").to_numpy()
                 tables = seat(counts, top.opening(shared.value.word_log10(words)), top.discount, rng)
             flat, context, starts = _letters(words)
             each = np.repeat(tables, np.diff([*starts, len(flat)]))
@@ -205,40 +264,64 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 7 == 2, F.lit(False))
 
 
-def _score_block(customers: int, dishes: int, unseen: float):
-    """Sums the answers for the words of each text of a block."""
+def _score_block(train_tokens: int, dishes: int, unseen: float, discount: float):
+    """Sums the answers for the words and pairs of each text of a block."""
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         texts = docs.column("text").to_pylist()
-        index: dict[bytes, int] = {}
+        index: dict[bytes, int] = {b"": 0}
         for text in texts:
             for word in tokens(text):
                 index.setdefault(word, len(index))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, index, repeat(_SEED)), np.uint64, len(index)).view(np.int64)
-        known = answers.column("hash").to_numpy()
-        order = np.argsort(known)
-        counts, model, hit = np.zeros(len(index)), np.full(len(index), unseen), np.zeros(len(index), bool)
-        if len(known):
-            at = order[np.minimum(np.searchsorted(known, hashes, sorter=order), len(known) - 1)]
-            hit = known[at] == hashes
-            counts[hit], model[hit] = answers.column("n").to_numpy()[at[hit]], answers.column("log10").to_numpy()[at[hit]]
-        base = np.log10((counts + 1) / (customers + dishes + 1))
+        hashes = word_hashes(index)
+        single = answers.column("before").is_null().to_numpy()
+        column = lambda name, rows: answers.column(name).to_numpy()[rows]
+
+        def look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Which keys are known, and their places."""
+            if not len(known):
+                return np.zeros(len(keys), bool), np.zeros(0, np.int64)
+            order = np.argsort(known)
+            at = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
+            hit = known[at] == keys
+            return hit, at[hit]
+
+        counts, opened, model = np.zeros(len(index)), np.zeros(len(index)), np.full(len(index), unseen)
+        hit, at = look_up(hashes, column("hash", single))
+        counts[hit], opened[hit], model[hit] = (column(c, single)[at] for c in ("n", "tables", "log10"))
+        base, parent = np.log10((counts + 1) / (train_tokens + dishes + 1)), 10.0 ** model
+        before = answers.column("before").fill_null(0).to_numpy()[~single]
+        keys = _pair_keys(before, column("hash", ~single))
+        order = np.argsort(keys)
+        keys, seated = keys[order], (column("n", ~single) - discount * column("tables", ~single))[order]
         rows = []
         for text in texts:
             found = np.array([index[w] for w in tokens(text)])
-            rows.append((len(found), int(hit[found].sum()), customers, float(base[found].sum()), float(model[found].sum())))
+            context = np.concatenate([[0], found[:-1]])
+            wanted = _pair_keys(hashes[context], hashes[found])
+            own = np.zeros(len(found))
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                own = np.where(keys[at] == wanted, seated[at], 0)
+            # Each token but the end of a text is followed by one, and the end by the next start.
+            score = np.log10((own + (STRENGTH + discount * opened[context]) * parent[found]) / (STRENGTH + counts[context]))
+            rows.append((len(found), int(hit[found].sum()), train_tokens, float(base[found].sum()), float(score.sum())))
         columns = dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), zip(*rows)))
         return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out")} | {k: pa.array(v) for k, v in columns.items()})
 
     return run
 
 
-def _distinct_words(block: pa.Table) -> pa.Table:
-    words = set()
-    for text in block.column("text").to_pylist():
-        words.update(tokens(text))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), np.uint64, len(words)).view(np.int64)
-    return pa.table({"block": pa.array(np.full(len(words), block.column("block")[0].as_py()), pa.int32()), "hash": pa.array(hashes)})
+def _asked(block: pa.Table) -> pa.Table:
+    """The distinct words of a block, without a word before them, and its distinct pairs."""
+    texts = block.column("text").to_pylist()
+    before, words, _ = _distinct_pairs(texts)
+    single = np.unique(np.concatenate([before, words]))
+    return pa.table({
+        "block": pa.array(np.full(len(single) + len(words), block.column("block")[0].as_py()), pa.int32()),
+        "before": pa.array(np.concatenate([single, before]), mask=np.arange(len(single) + len(words)) < len(single)),
+        "hash": pa.array(np.concatenate([single, words])),
+    })
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -252,15 +335,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     The perplexity of a text is 10 ** (-score / n_tokens).
     """
     docs = docs.select("doc_id", "text", held_out().alias("held_out"))
+    train = docs.where(~F.col("held_out")).select("text")
+    pairs = materialize(train.mapInArrow(_count_pairs, "before long, hash long, n long").groupBy("before", "hash").agg(F.sum("n").alias("n")), "word_pairs")
+    discount = discount_of(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    pairs = _seat_pairs(pairs, discount)
+    sent = pairs.groupBy("hash").agg(F.sum("tables").cast("long").alias("customers"))
+    opened = pairs.groupBy(F.col("before").alias("hash")).agg(F.sum("tables").alias("opened"))
     vocabulary = materialize(
-        docs.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "word binary, n long")
-        .groupBy("word").agg(F.sum("n").alias("n")),
+        train.mapInArrow(_count_words, "word binary, hash long, n long").groupBy("word", "hash").agg(F.sum("n").alias("n"))
+        .join(sent, "hash").join(opened, "hash"),
         "vocabulary",
     )
     totals = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"), F.count("*").alias("v"),
+        F.count_if(F.col("customers") == 1).alias("once"), F.count_if(F.col("customers") == 2).alias("twice"),
     ).first()
-    top = WordRestaurant(int(totals.n), int(totals.v), discount_of(totals.once, totals.twice), float(totals.v))
+    top = WordRestaurant(int(totals.customers), int(totals.v), discount_of(totals.once, totals.twice), float(totals.v))
     letters = None
     for sweep in range(SWEEPS):
         cells, counts = _order_letters(vocabulary, letters, top, sweep)
@@ -270,26 +360,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def seatings(batches):
         for batch in batches:
-            words, counts = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_SEED)), np.uint64, len(words)).view(np.int64)
+            words, counts = batch.column("word").to_pylist(), batch.column("customers").to_numpy()
+            hashes = batch.column("hash").to_numpy()
             letter_scores = shared.value.word_log10(words)
             opening = top.opening(letter_scores)
             rng = np.random.default_rng([len(words), *hashes[:1].view(np.uint64)])
             mean = sum(seat(counts, opening, top.discount, rng) for _ in range(SEATINGS)) / SEATINGS
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts), pa.array(mean), pa.array(10.0 ** letter_scores)], names=["hash", "n", "tables", "letters"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("hash"), batch.column("n"), batch.column("opened"), pa.array(counts), pa.array(mean), pa.array(10.0 ** letter_scores)],
+                names=["hash", "n", "opened", "customers", "tables", "letters"],
+            )
 
-    seated = materialize(vocabulary.mapInArrow(seatings, "hash long, n long, tables double, letters double"), "seated_words")
+    seated = materialize(vocabulary.mapInArrow(seatings, "hash long, n long, opened double, customers long, tables double, letters double"), "seated_words")
     sums = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("letters"), F.lit(0.0))).first()
     fresh = STRENGTH + top.discount * sums[0]
-    log10 = F.log10((F.col("n") - top.discount * F.col("tables") + fresh * F.col("letters")) / (top.customers + STRENGTH))
+    log10 = F.log10((F.col("customers") - top.discount * F.col("tables") + fresh * F.col("letters")) / (top.customers + STRENGTH))
     # What the letters give to words outside the vocabulary is left for the unknown word.
     unseen = float(np.log10(fresh * max(1 - sums[1], 1e-9) / (top.customers + STRENGTH)))
 
     blocks = max(1, -(-docs.count() // BLOCK_DOCUMENTS))
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    answers = dealt.groupBy("block").applyInArrow(_distinct_words, "block int, hash long").join(seated.select("hash", "n", log10.alias("log10")), "hash").select("block", "hash", "n", "log10")
+    asked = materialize(dealt.groupBy("block").applyInArrow(_asked, "block int, before long, hash long"), "asked_words")
+    words = asked.where("before is null").join(seated.select("hash", "n", F.col("opened").alias("answer"), log10.alias("log10")), "hash")
+    follow = asked.where("before is not null").join(pairs.withColumnRenamed("tables", "answer"), ["before", "hash"]).withColumn("log10", F.lit(0.0))
+    columns = ("block", "before", "hash", "n", F.col("answer").alias("tables"), "log10")
+    answers = words.select(*columns).union(follow.select(*columns))
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score_block(top.customers, top.dishes, unseen),
+        _score_block(int(totals.n), top.dishes, unseen, discount),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 

@@ -294,6 +294,15 @@ def test_language_model_beats_word_frequencies(spark, odd_docs):
     assert language_model.score_texts(frame(spark, [])).count() == 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    rng = random.Random(11)
+    docs = [(i, " ".join(WORDS[rng.randrange(len(WORDS)):] + WORDS)) for i in range(200)]
+    held = [i for i in range(200, 300) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    docs += [(held[0], " ".join(WORDS)), (held[1], " ".join(rng.sample(WORDS, len(WORDS))))]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(frame(spark, docs)).collect()}
+    assert scores[held[0]] > scores[held[1]] + 10
+
+
 def test_letter_probabilities_sum_to_one():
     words = [b"station", b"nation", "été".encode(), b""]
     flat, context, _ = language_model._letters(words)
