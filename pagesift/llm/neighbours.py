@@ -28,6 +28,7 @@ WINDOW_ROWS = 512
 STRETCH_ROWS = 8192
 QUERIES_TOGETHER = 32_768
 NEAREST = 20
+# Sums in another order differ by less, as a share of the product of the lengths.
 _SLACK = 1e-9
 
 
@@ -101,11 +102,12 @@ def _nearest_of_cell(k: int):
             order = np.argsort(ids)
             ids, points, wanted = ids[order], flat(rows, "vector")[order], flat(queries, "query")
             bounds = queries.column("bound").to_numpy()
+            slack = _SLACK * np.sqrt((wanted ** 2).sum(axis=1) * (points ** 2).sum(axis=1).max())
             for first in range(0, len(wanted), 256):
                 scores = wanted[first:first + 256] @ points.T
                 scores[query_ids[first:first + 256, None] == ids] = -np.inf
                 kth = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-                for q, (line, least) in enumerate(zip(scores, np.maximum(kth, bounds[first:first + 256]) - _SLACK), first):
+                for q, (line, least) in enumerate(zip(scores, np.maximum(kth, bounds[first:first + 256]) - slack[first:first + 256]), first):
                     near = np.flatnonzero((line >= least) & (line > -np.inf))
                     # Scored one by one, so that equal vectors get equal scores.
                     exact = (points[near] * wanted[q]).sum(axis=1)
@@ -176,8 +178,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEAREST) -> DataFr
         if not len(queries):
             return pd.Series([], dtype="object")
         points = np.stack(queries)
-        best = points @ centres.T + np.sqrt((points ** 2).sum(axis=1))[:, None] * radii
-        return pd.Series([names[line >= b - _SLACK] for line, b in zip(best, least)])
+        lengths = np.sqrt((points ** 2).sum(axis=1))[:, None]
+        best = points @ centres.T + lengths * (radii + _SLACK * (radii + np.sqrt((centres ** 2).sum(axis=1))))
+        return pd.Series([names[line >= b] for line, b in zip(best, least)])
 
     parts = max(1, -(-placed.where("is_query").count() // QUERIES_TOGETHER))
     asked = placed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).join(bounds, "query_id", "left")

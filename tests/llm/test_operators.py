@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -237,6 +238,18 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_long_vectors_keep_their_last_neighbour():
+    rng = np.random.default_rng(12)
+    points = rng.normal(0, 1, (3000, 64))
+    points *= 3000 / np.sqrt((points ** 2).sum(axis=1, keepdims=True))
+    asked = points[:500]
+    bounds = [np.sort((np.delete(points, q, axis=0) * asked[q]).sum(axis=1))[-20] for q in range(len(asked))]
+    rows = pa.table({"vec_id": np.arange(len(points)), "vector": pa.array(list(points))})
+    queries = pa.table({"query_id": np.arange(len(asked)), "query": pa.array(list(asked)), "bound": bounds})
+    found = neighbours._nearest_of_cell(20)(queries, rows)
+    assert set(Counter(found.column("query_id").to_pylist()).values()) == {20}
+
+
 def test_likeness_is_near_the_share_of_common_shingles():
     rng = random.Random(6)
     for share in (0, 150, 300, 400):
