@@ -29,12 +29,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies.  Repeated
-    rows of one id leave one row; rows without an id stay, as nothing names them."""
+    """The document with the smallest id of each group of near-copies.  Rows of one
+    id and fingerprint leave one row; rows without an id stay, as nothing names them."""
     bound_batches(spark)
     groups = simhash.near_copies(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    prints = F.lower(F.lpad(F.hex(simhash.fingerprint_column("text")), 16, "0"))
+    named = docs.where("doc_id is not null").select(*COLUMNS, prints.alias("fingerprint"))
+    named = named.join(kept, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
     return named.select(*COLUMNS).union(docs.where("doc_id is null").select(*COLUMNS))
 
 

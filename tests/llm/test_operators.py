@@ -371,6 +371,15 @@ int main(void) { return 0; }
     assert {r.path.split("/")[0]: r.licence for r in rows} == {k: licence for k, (_, licence) in want.items()}
 
 
+def test_different_texts_of_one_id_stay(spark):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    first, second = (" ".join(sentence(rng) for _ in range(20)) for _ in range(2))
+    docs = spark.createDataFrame([(i, t, None, None, 1) for i, t in [(4, first), (4, second), (4, first), (5, second)]], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.text for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == sorted([first, second])
+
+
 def test_pipeline_over_odd_rows(spark, odd_docs):
     import corpus_pipeline
 
