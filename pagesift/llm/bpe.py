@@ -5,6 +5,9 @@ The distinct words of a batch of texts are sorted, which lays out their trie in
 depth-first order.  Each prefix keeps one state, the last token of its encoding:
 the one token that ends there and may follow the state at its own start.  Words
 with a common prefix share its states, so the prefix is encoded once.
+
+Where only the number of tokens is asked for, merges are applied to all new words
+of a batch at once, and nothing but counts is remembered.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import struct
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,9 @@ from pagesift.llm.texts import read_table
 REMEMBERED_PIECES = 500_000
 # Characters of text whose distinct words are encoded together.
 TOGETHER = 4_000_000
+# The same where only tokens are counted, and how many counts are remembered.
+COUNTED_TOGETHER = 1_000_000
+REMEMBERED_COUNTS = 400_000
 _NEVER = 1 << 60
 _SPACES = regex.compile(r"\s+")
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -39,10 +46,132 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class WordEncoder:
+class TextSplitter:
+    """Splits texts into pieces and pieces into words, as one vocabulary wants it."""
+
+    def __init__(self, definition: dict):
+        splitter = next(p for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words = regex.compile(splitter["pattern"]["Regex"]).findall
+        special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+        self.special = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(special, key=len, reverse=True)) + ")") if special else None
+        self.kept = {s: (struct.pack("<I", i), s) for s, i in special.items()}
+
+    def split(self, text: str) -> list[str]:
+        """Pieces of a text without white space; special tokens stay whole."""
+        if self.special and "<" in text and self.special.search(text):
+            return [p for part in self.special.split(text) for p in ([part] if part in self.kept else self.split(part) if part else [])]
+        # Only a capital sigma depends on what stands beside it.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # str.split() also splits at four control characters that aren't white space here.
+        return [p for p in _SPACES.split(text) if p] if _SEPARATORS.search(text) else text.split()
+
+    def split_together(self, texts: list[str], size: int):
+        """The pieces of the texts, in lists of texts with about ``size`` characters."""
+        first = 0
+        while first < len(texts):
+            split, length = [], 0
+            while first < len(texts) and length < size:
+                split.append(self.split(texts[first]))
+                length += len(texts[first])
+                first += 1
+            yield split
+
+
+class TokenCounter(TextSplitter):
+    """Counts the tokens of texts."""
+
+    def __init__(self, definition: dict):
+        super().__init__(definition)
+        model = definition["model"]
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self.inner, self.final = (np.array([ids[s + end] for s in byte_symbols()]) for end in ("", suffix))
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        # Merges in the order of their rank, after one that never applies.
+        self.pairs = np.array([-1, *((ids[a] << 32) + ids[b] for a, b in pairs)])
+        self.merged = np.array([-1, *(ids[a + b] for a, b in pairs)])
+        self.tables = []
+        left = np.arange(1, len(self.pairs))
+        while len(left):  # what shares its cell with another merge goes to the next table
+            table = np.zeros(1 << 19, np.int32)
+            cells = self._cells(self.pairs[left], len(self.tables))
+            table[cells] = left
+            self.tables.append(table)
+            left = left[table[cells] != left]
+        # Token counts of pieces and of words: those used lately, and those before.
+        self.lately, self.before = {}, {}
+
+    @staticmethod
+    def _cells(pairs: np.ndarray, table: int) -> np.ndarray:
+        factor = np.uint64(0x9E3779B97F4A7C15 + (table << 17))
+        return ((pairs.astype(np.uint64) * factor) >> np.uint64(45)).astype(np.int64)
+
+    def _ranks(self, pairs: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of tokens, or ``_NEVER``."""
+        out = np.full(len(pairs), _NEVER)
+        for k, table in enumerate(self.tables):
+            rank = table[self._cells(pairs, k)]
+            out = np.where(self.pairs[rank] == pairs, rank, out)
+        return out
+
+    def count_words(self, words: list[str]) -> list[int]:
+        """The number of tokens of each word.  In each step every word gets its first
+        possible merge, wherever it applies in the word."""
+        raw = [w.encode("utf-8", "replace") for w in words]
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        counts, number = sizes.copy(), np.arange(len(raw))
+        symbols = np.frombuffer(b"".join(raw), np.uint8)
+        tokens, last = self.inner[symbols], np.cumsum(sizes) - 1
+        tokens[last] = self.final[symbols[last]]
+        while len(number):
+            starts = np.cumsum(sizes) - sizes
+            ranks = np.full(len(tokens), _NEVER)
+            ranks[:-1] = self._ranks((tokens[:-1] << 32) + tokens[1:])
+            ranks[starts + sizes - 1] = _NEVER
+            least = np.minimum.reduceat(ranks, starts)
+            merges = (ranks == np.repeat(least, sizes)) & (ranks < _NEVER)
+            # Of overlapping merges, as in "aaa", every other one applies.
+            place = np.arange(len(merges))
+            run = place - np.maximum.accumulate(np.where(merges, -1, place))
+            merges &= run % 2 == 1
+            tokens[merges] = self.merged[ranks[merges]]
+            stays = np.append(True, ~merges[:-1])
+            sizes = np.add.reduceat(stays.astype(np.int64), starts)
+            counts[number] = sizes
+            goes_on = least < _NEVER
+            tokens = tokens[stays & np.repeat(goes_on, np.diff(np.append(starts, len(stays))))]
+            sizes, number = sizes[goes_on], number[goes_on]
+        return counts.tolist()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Puts the counts of all ``pieces`` into ``lately``."""
+        if len(self.lately) > REMEMBERED_COUNTS // 2:
+            self.lately, self.before = {}, self.lately
+        lately, before = self.lately, self.before
+        lately.update(dict.fromkeys(self.kept, 1))
+        new = pieces.difference(lately)
+        again = new.intersection(before)
+        lately.update(zip(again, map(before.__getitem__, again)))
+        new -= again
+        words = set(filter(str.isalpha, new))  # letters alone are one word
+        mixed = {piece: self.words(piece) for piece in new - words}
+        words = list(words.union(*mixed.values()).difference(lately))
+        lately.update(zip(words, self.count_words(words)))
+        for piece, found in mixed.items():
+            lately[piece] = sum(map(lately.__getitem__, found))
+
+    def count(self, texts: list[str]):
+        """The number of tokens of each text."""
+        for split in self.split_together(texts, COUNTED_TOGETHER):
+            self._learn(set().union(*split))
+            for parts in split:
+                yield sum(map(self.lately.__getitem__, parts))
+
+
+class WordEncoder(TextSplitter):
     """Encodes words and texts with one vocabulary."""
 
     def __init__(self, definition: dict):
+        super().__init__(definition)
         model = definition["model"]
         self.suffix = model["end_of_word_suffix"] or ""
         self.ids = model["vocab"]
@@ -58,11 +187,6 @@ class WordEncoder:
             self.endings[final][text] = token
         self.follows: dict[tuple[str, str], bool] = {}
         self.symbols = dict(enumerate(byte_symbols()))
-        splitter = next(p for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(splitter["pattern"]["Regex"]).findall
-        special = {t["content"]: t["id"] for t in definition["added_tokens"]}
-        self.special = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(special, key=len, reverse=True)) + ")") if special else None
-        self.kept = {s: (struct.pack("<I", i), s) for s, i in special.items()}
         self.known = dict(self.kept)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
@@ -131,24 +255,9 @@ class WordEncoder:
             all_tokens = [t for w in found for t in tokens[written[w]]]
             self.known[piece] = (struct.pack(f"<{len(all_tokens)}I", *[self.ids[t] for t in all_tokens]), " ".join(all_tokens))
 
-    def split(self, text: str) -> list[str]:
-        """Pieces of a text without white space; special tokens stay whole."""
-        if self.special and "<" in text and self.special.search(text):
-            return [p for part in self.special.split(text) for p in ([part] if part in self.kept else self.split(part) if part else [])]
-        # Only a capital sigma depends on what stands beside it.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        # str.split() also splits at four control characters that aren't white space here.
-        return [p for p in _SPACES.split(text) if p] if _SEPARATORS.search(text) else text.split()
-
     def _known_pieces(self, texts: list[str]):
         """The pieces of each text, once their encoding is known."""
-        first = 0
-        while first < len(texts):
-            split, size = [], 0
-            while first < len(texts) and size < TOGETHER:
-                split.append(self.split(texts[first]))
-                size += len(texts[first])
-                first += 1
+        for split in self.split_together(texts, TOGETHER):
             pieces = set().union(*split)
             if len(self.known) + len(pieces) > REMEMBERED_PIECES:
                 self.known = dict(self.kept)
@@ -162,17 +271,17 @@ class WordEncoder:
             found = [self.known[p] for p in parts]
             yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
 
-    def count(self, texts: list[str]):
-        """The number of tokens of each text."""
-        for parts in self._known_pieces(texts):
-            yield sum([len(self.known[p][0]) for p in parts]) // 4
-
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(json.loads(definition))
 
 
+@lru_cache(maxsize=2)
+def _counter(definition: str) -> TokenCounter:
+    return TokenCounter(json.loads(definition))
+
+
 def vocabulary_file() -> str:
     """The vocabulary word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -186,7 +295,7 @@ def token_counter(spark: SparkSession, vocabulary: str):
 
     @F.pandas_udf("long")
     def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_encoder(definition.value).count([t or "" for t in texts])), dtype="int64")
+        return pd.Series(list(_counter(definition.value).count([t or "" for t in texts])), dtype="int64")
 
     return counted
 

@@ -32,6 +32,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}(?![A-Za-z0-9+/])={0,2}")
 _USER = re.compile(r"""\b(?:user(?:name)?|login|client_id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.ASCII | re.IGNORECASE)
 _ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+(?::[0-9]{1,5})?")
+_ADDRESS = re.compile(r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""")
+# What names of folders and files are made of: words, then perhaps a number.
+_NAME = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]+)*[0-9]*")
 _BLANK = re.compile(r"\n[\x20\t\r]*\n")
 
 Span = tuple[int, int, str]
@@ -54,6 +57,22 @@ def _near(spans: list[Span], others: list[Span], blanks: list[int]) -> list[Span
     return out
 
 
+def _is_path(key: str) -> bool:
+    """Whether most of a key-like string is names between slashes."""
+    names = [part for part in key.rstrip("=").split("/") if _NAME.fullmatch(part)]
+    return 2 * sum(map(len, names)) > len(key) - key.count("/")
+
+
+def _keys(text: str) -> list[Span]:
+    """Free-standing keys that are no paths and don't lie inside an address."""
+    found = [m for m in _KEY.finditer(text) if not _is_path(m[0])]
+    if not found:
+        return []
+    addresses = [m.span() for m in _ADDRESS.finditer(text)]
+    inside = lambda at: (k := bisect_right(addresses, (at, len(text)))) and addresses[k - 1][1] > at
+    return [(*m.span(), "key") for m in found if not inside(m.start())]
+
+
 def secret_spans(text: str | None) -> list[Span]:
     """All spans (start, end, kind) in code points, by start, then kind as listed."""
     text = text or ""
@@ -69,7 +88,7 @@ def secret_spans(text: str | None) -> list[Span]:
     if access or users:
         blanks = [m.start() for m in _BLANK.finditer(text)]
         taken = sorted(assign + access)
-        keys = [(*m.span(), "key") for m in _KEY.finditer(text)]
+        keys = _keys(text)
         keys = [k for k in keys if not any(s < k[1] and k[0] < e for s, e, _ in taken[max(0, bisect_left(taken, k) - 1):bisect_left(taken, (k[1],))])]
         keys = _near(keys, access + users, blanks)
         secrets = assign + keys
@@ -80,7 +99,6 @@ def secret_spans(text: str | None) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-
 def find_secrets(docs: DataFrame) -> DataFrame:
     """The secrets of every document, also of those without any.
 

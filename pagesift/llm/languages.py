@@ -26,9 +26,10 @@ LONGEST_RUN = 4
 # Runs are told apart by this many bits of a hash.
 CELL_BITS = 17
 RIDGE = 0.01
-# Labelled texts that the classifier is fitted on: at most so many of a language
-# and altogether, chosen by a hash of the text; and landmarks among them.
-SAMPLE_OF_LANGUAGE = 400
+# Labelled texts that the classifier is fitted on, chosen by a hash of the text: from
+# each language at most so many of each of its parts, and so many altogether; and
+# landmarks among them.
+PARTS, SAMPLE_OF_PART = 40, 10
 SAMPLE = 2000
 LANDMARKS = 256
 # Texts scored by one matrix product.
@@ -144,9 +145,9 @@ def fit_languages(labels: list[str], presences: list[np.ndarray]) -> LanguageMod
 def labelled_sample(docs: DataFrame) -> tuple[list[str], list[np.ndarray]]:
     """The languages and presences of at most SAMPLE different labelled texts."""
     texts = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("print"))
-    order = Window.partitionBy("lang").orderBy("print")
+    order = Window.partitionBy("lang", F.pmod(F.hash("print"), F.lit(PARTS))).orderBy("print")
     chosen = texts.select("lang", "print").distinct().withColumn("n", F.row_number().over(order))
-    chosen = chosen.where(F.col("n") <= SAMPLE_OF_LANGUAGE).orderBy("n", "print").limit(SAMPLE)
+    chosen = chosen.where(F.col("n") <= SAMPLE_OF_PART).orderBy("n", "print").limit(SAMPLE)
 
     @F.pandas_udf("binary")
     def bits(texts: pd.Series) -> pd.Series:

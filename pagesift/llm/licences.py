@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.llm.texts import read_table
 from pagesift.session import materialize
 
 # Short notices by which projects name their licence, by SPDX identifier.
@@ -183,3 +184,32 @@ def file_licences(files: DataFrame) -> DataFrame:
         F.when(by_itself, "own").when(F.col("giver").isNotNull(), "inherited").alias("origin"),
         F.when(~by_itself, F.col("giver.path")).alias("source"),
     )
+
+
+def page_path(url: Column) -> Column:
+    """Host and path of an address; a page that ends with a slash speaks for what lies
+    below it, like a licence file."""
+    path = F.regexp_replace(F.regexp_replace(url, r"[?#].*$", ""), r"(?i)^[a-z][a-z0-9+.-]*://", "")
+    return F.when(path.endswith("/"), F.concat(path, F.lit("LICENSE"))).otherwise(path)
+
+
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence of every document, from its own notice, and of every page, which
+    without a notice takes that of the nearest directory page of its site.
+
+    Returns (doc_id, page_id, licence, cosine, origin, source); one of the ids is null.
+    Documents have no paths, so they inherit nothing.
+    """
+    none = F.lit(None).cast("long")
+    docs = read_table(spark, tables, "documents").select(
+        F.col("doc_id").cast("long").alias("doc_id"), none.alias("page_id"), F.concat(F.lit("documents/"), "doc_id").alias("path"), "text"
+    )
+    pages = read_table(spark, tables, "pages").select(
+        none.alias("doc_id"), F.col("page_id").cast("long").alias("page_id"), F.concat(F.lit("pages/"), page_path(F.col("url"))).alias("path"),
+        F.regexp_replace("html", "<[^>]*>", " ").alias("text"),
+    )
+    files = docs.union(pages)
+    found = file_licences(files.select("path", "text")).dropDuplicates(["path"])
+    return files.select("doc_id", "page_id", "path").join(found, "path", "left").select(
+        "doc_id", "page_id", "licence", "cosine", "origin", F.regexp_replace("source", "^pages/|LICENSE$", "").alias("source")
+    )

@@ -6,7 +6,8 @@ starts one run: the shortest row of consecutive sentences with at least
 ``MIN_SENTENCES`` sentences and ``MIN_WORDS`` words.  Runs are compared over all
 documents by a 64-bit hash of their lower-cased words.  The document with the
 smallest id keeps a repeated run (at its first place); everywhere else the
-sentences of the run are removed.  No passage of 51 words escapes.
+sentences of the run are removed.  No passage of 51 words escapes.  In scripts
+without spaces between words every character counts as a word.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ MIN_WORDS = 16
 LONGEST_SENTENCE = 12
 
 _BREAK = re.compile(r"[.!?]+\s+|[。！？]+\s*|\s*\n\s*")
-_WORD = re.compile(r"\S+\s*")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
 
 
 def sentences(text: str) -> tuple[list[bytes], np.ndarray]:
@@ -37,8 +41,10 @@ def sentences(text: str) -> tuple[list[bytes], np.ndarray]:
     each sentence."""
     words, ends = [], [0]
     begin = 0
+    spaced = text.isascii() or not _CHARACTER.search(text)
     for end in [m.end() for m in _BREAK.finditer(text)] + [len(text)]:
-        words += text[begin:end].lower().split()
+        part = text[begin:end]
+        words += (part if spaced else _CHARACTER.sub(r" \g<0> ", part)).lower().split()
         if len(words) > ends[-1]:
             ends.append(len(words))
         begin = end

@@ -24,7 +24,6 @@ FOURIER_FEATURES = 192
 KERNEL_WIDTH = 4.0
 RIDGE = 1.0
 CALIBRATION_CELLS = 400
-SUM_PARTITIONS = 16
 
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
@@ -120,9 +119,9 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
                 total += z.T @ np.hstack([z, frame["label"].to_numpy(float)[:, None]])
         yield pd.DataFrame({"row": np.arange(size), "sums": list(total)})
 
-    # A fixed number of shares, so that what meets doesn't grow with the data.
+    # Each partition adds up its own rows; only sums of a fixed size are shuffled.
     sums = (
-        labelled.select("statistics", "label").repartition(SUM_PARTITIONS)
+        labelled.select("statistics", "label")
         .mapInPandas(share, "row int, sums array<double>")
         .select("row", F.posexplode("sums").alias("column", "value"))
         .groupBy("row", "column").agg(F.sum("value").alias("value"))

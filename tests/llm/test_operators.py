@@ -5,10 +5,12 @@ All texts, credentials and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -128,6 +130,18 @@ def test_repeated_passages(spark, odd_docs):
     assert passages.cut_passages(f"{twice} {twice}", set())[0].strip() == twice
 
 
+def test_repeated_passages_without_spaces(spark):
+    """Chinese passages, made up for the test, whose sentences have no spaces."""
+    rng = random.Random(6)
+    say = lambda: "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(27)) + "。"
+    shared = "".join(say() for _ in range(8))
+    own = [say() + say() for _ in range(10)]
+    texts = [(i, o + (shared if i in (2, 7) else "") + say()) for i, o in enumerate(own)]
+    rows = {r.doc_id: r.text for r in passages.without_repeated_passages(frame(spark, texts)).collect()}
+    assert all(rows[i] == t for i, t in texts if i != 7)
+    assert shared[40:180] not in rows[7] and rows[7].startswith(own[7])
+
+
 def test_no_long_passage_is_left_twice(spark):
     # Passages start and end anywhere in sentences that may be very long.
     rng = random.Random(9)
@@ -167,6 +181,48 @@ def test_secret_spans():
     assert kinds(f"{long}\n \naccount: example1") == []
 
 
+@pytest.mark.parametrize("text", [
+    "username: alice\nhttps://example.com/Articles/2020/January/Introduction/to/Spark",
+    "account: Sales\n/opt/Company/Releases/2024/Installer/Setup/readme",
+    "login: bob\nsee docs/Guide/Chapter12/Getting/Started/With/Spark4 first",
+])
+def test_paths_and_addresses_are_no_keys(text):
+    assert secret_kinds(text) == []
+
+
+def test_keys_with_slashes_are_found():
+    """The key is made up for the test."""
+    assert secret_kinds("username: alice\nq9/Zk2LmN8pR4sT6vX1yB3dF5gH7/jK0wQaEcUi") == ["user", "key"]
+
+
+def secret_kinds(text):
+    return [kind for _, _, kind in credentials.secret_spans(text)]
+
+
+def test_whole_result_of_the_secret_scan(spark, tmp_path):
+    """Counts, digest and spans against the patterns written out; all secrets are made up."""
+    rng = random.Random(8)
+    parts = ['password = "hunter22x"', "api_key: short", "TOKEN:abcdef123", "AKIA" + "ABCD1234" * 2, "AKIASHORT", "0f" * 12, "0f" * 11, "é日", "secret=  x", "\n\n"]
+    texts = [(i, " ".join(rng.choices(parts, k=12))) for i in range(60)] + [(60, None), (61, "")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    patterns = {
+        "assign": r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"(AKIA[A-Z0-9]+)", "hex": r"([0-9a-f]+)",
+    }
+    least = {"assign": 6, "access": 20, "hex": 24}
+    rows = {r.doc_id: r for r in credentials.document_secrets(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in texts:
+        base = sorted(
+            (m.start(), k, f"{kind}:{m.start()}:{m.end()}") for k, (kind, pattern) in enumerate(patterns.items())
+            for m in re.finditer(pattern, text or "") if len(m[1]) >= least[kind]
+        )
+        assert [rows[i].n_assign, rows[i].n_access, rows[i].n_hex] == [sum(b[1] == k for b in base) for k in range(3)]
+        written = [b[2] for b in base]
+        assert rows[i].base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert [s for s in rows[i].spans.split(",") if s.split(":")[0] in patterns] == written
+
+
 def test_secrets_of_odd_rows(spark, odd_docs):
     docs = odd_docs + [(8, "a password=hunter22 b")]
     assert credentials.find_secrets(frame(spark, docs)).where(F.size("spans") > 0).select("doc_id").collect() == [(8,)]
@@ -288,6 +344,20 @@ def test_bpe_equals_the_library(spark, odd_docs):
     assert bpe.encode_documents(frame(spark, odd_docs), path).count() == len(odd_docs)
 
 
+def test_token_counts_equal_the_encoded_texts(monkeypatch):
+    with open(bpe.vocabulary_file(), encoding="utf-8") as file:
+        definition = json.load(file)
+    rng = random.Random(9)
+    letters = [*range(32, 127), *range(0xC0, 0x250), 0x4E2D, 0x1F600, 97, 97, 97]
+    texts = ["", "aaaaaaa aaaa aaa", "<|endoftext|>x", "it's 12"] + ["".join(chr(rng.choice(letters)) for _ in range(200)) for _ in range(300)]
+    encoder = bpe.WordEncoder(definition)
+    want = [len(ids) // 4 for ids, _ in encoder.encode(texts)]
+    for remembered in (400_000, 50):  # also when most counts are forgotten in between
+        monkeypatch.setattr(bpe, "REMEMBERED_COUNTS", remembered)
+        monkeypatch.setattr(bpe, "COUNTED_TOGETHER", 1000)
+        assert list(bpe.TokenCounter(definition).count(texts)) == want
+
+
 def test_language_model_beats_word_frequencies(spark, odd_docs):
     rng = random.Random(8)
     stems = ["tion", "ment", "er", "ing", "ou", "re", "st", "an"]
