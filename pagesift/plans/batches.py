@@ -33,12 +33,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, crawls: DataFrame, base:
 
     New valid ids are appended to ``<base>/captures`` (partitioned by
     crawl_id); new invalid ids to ``<base>/quarantine``.  Ids already present
-    are left as they are, so applying a batch again changes nothing.
+    are left as they are, so applying a batch again changes nothing.  Known ids are
+    read only from the partitions of the crawls that occur in the batch.
     """
     valid, quarantine = ing.validate_captures(batch, crawls)
     for name, rows in (("captures", valid), ("quarantine", quarantine)):
         path = f"{base}/{name}"
-        existing = spark.read.parquet(path).select("capture_id") if files.exists(spark, path) else None
+        existing = spark.read.parquet(path) if files.exists(spark, path) else None
+        if existing is not None and name == "captures":
+            existing = existing.where(F.col("crawl_id").isin([r.crawl_id for r in rows.select("crawl_id").distinct().collect()]))
         new = ing.merge_new(existing, rows)
         if name == "captures":
             ing.placed_by_crawl(new).write.mode("append").partitionBy("crawl_id").parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pagesift.operators import captures as cap
 from pagesift.operators import cards as crd
 from pagesift.operators import details as det
+from pagesift.operators import reports as rep
 from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.profile import DEFAULT, Profile
@@ -81,16 +82,23 @@ class Directory:
     def _loaded(self, kinds: tuple[str, ...], name: str) -> DataFrame:
         """Chosen captures of some kinds with their page values.
 
-        Captures of these kinds are parsed once; in the others only the marker of a
-        loaded page is looked for, as an earlier capture of another kind may be the
-        chosen one.  The choice is made on key columns and then picks the parsed rows.
+        Captures of these kinds are parsed once.  An earlier capture of another kind
+        may be the chosen one, so where an address was captured under several kinds,
+        the others are searched for the marker of a loaded page; all other pages
+        aren't read.  The choice is made on key columns and then picks the parsed rows.
         """
         cores = default_parallelism(self.spark)
         parsed = cap.with_loaded(cap.parse_captures(self.captures, self.profile, cores, kinds), self.profile)
         parsed = materialize(parsed.where("loaded").drop("loaded").withColumn("_row", F.monotonically_increasing_id()), f"parsed_{name}")
+        candidates = parsed.select(*cap.CAPTURE_KEY_COLUMNS, "_row")
         rest = self.captures.where(~F.col("kind").isin(*kinds))
-        others = cap.loaded_flags(rest, self.profile, cores).where("loaded").withColumn("_row", F.lit(None).cast("bigint"))
-        chosen = cap.chosen_rows(parsed.select(*others.drop("loaded").columns).unionByName(others.drop("loaded")))
+        request = ["crawl_id", "url"]
+        shared = materialize(rest.select(*request).distinct().join(parsed.select(*request), request, "left_semi"), "shared_addresses")
+        if not shared.isEmpty():
+            rest = rest.join(shared, request, "left_semi")
+            others = cap.loaded_flags(rest, self.profile, cores).where("loaded").withColumn("_row", F.lit(None).cast("bigint"))
+            candidates = candidates.unionByName(others.drop("loaded"))
+        chosen = cap.chosen_rows(candidates)
         frame = parsed.join(chosen, "_row", "left_semi").drop("_row")
         return materialize(frame, f"chosen_{name}") if self.materialize else frame
 
@@ -145,6 +153,11 @@ class Directory:
     def cards(self) -> DataFrame:
         return crd.build_cards(self.card_structs, self.given_scores, self.family_scores, self.profile)
 
+    @cached_property
+    def pending(self) -> DataFrame:
+        """Pages that were needed but never captured in loaded form."""
+        return rep.pending_urls(self.searches, self.result_pages, self.exploded_cards, self.chosen, cap.request_tries(self.captures))
+
     # -- details --------------------------------------------------------
     @cached_property
     def detail_pages(self) -> DataFrame:

@@ -12,19 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.operators import addresses as adr
+from pagesift.operators import availability as avl
 from pagesift.operators import cards as crd
 from pagesift.operators import clusters as clu
 from pagesift.operators import details as det
 from pagesift.operators import elements as ele
 from pagesift.operators import ingest as ing
 from pagesift.operators import lookup as lkp
+from pagesift.operators import markup as mkp
 from pagesift.operators import providers as prv
+from pagesift.operators import register as reg
 from pagesift.operators import reports as rep
 from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.operators import snapshot as snp
-from pagesift.operators.captures import request_tries
-from pagesift.plans import provider_tables
+from pagesift.plans import archive, provider_tables
+from pagesift.plans.backfill import all_captures, backfill
 from pagesift.plans.directory import Directory
 from pagesift.profile import GENERIC_SELECTORS
 from pagesift.session import default_parallelism, materialize, work_path
@@ -102,9 +106,7 @@ def result_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_urls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the pages to capture again."""
     d = _dir(spark, tables_dir, materialize=True)
-    pending = rep.pending_urls(d.searches, d.result_pages, d.exploded_cards, d.first_loaded_captures,
-                               request_tries(d.captures))
-    return _written(spark, pending, "pending_urls", out_dir)
+    return _written(spark, d.pending, "pending_urls", out_dir)
 
 
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +115,7 @@ def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _dir(spark, tables_dir, materialize=True)
-    pending = rep.pending_urls(d.searches, d.result_pages, d.exploded_cards, d.first_loaded_captures,
-                               request_tries(d.captures))
-    return rep.crawl_health(d.crawls, d.searches, d.captures, d.first_loaded_captures, pending, d.exploded_cards)
+    return rep.crawl_health(d.crawls, d.searches, d.captures, d.first_loaded_captures, d.pending, d.exploded_cards)
 
 
 def search_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -576,3 +576,57 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None
     from pagesift.plans.resume import run_by_crawl
 
     return run_by_crawl(spark, tables_dir, out_dir or work_path(spark, "by_crawl"))
+
+
+def backfill_crawls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge pages captured again after their crawl into the stored tables of the
+    crawls they touch, and report what each of these crawls gained.
+
+    ``out_dir`` holds the tables that earlier runs left behind (the same ones that
+    :func:`resume_after_stop` builds); crawls it lacks are built first.
+    """
+    return backfill(spark, tables_dir, out_dir or work_path(spark, "by_crawl"))
+
+
+def archive_page_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep each distinct page body once, with a map from captures to bodies, and
+    return how each body is used.  ``out_dir`` holds the archive so far."""
+    return archive.archive_captures(spark, tables.read_captures(spark, tables_dir), out_dir or work_path(spark, "archive"))
+
+
+# -- the directory as a whole --------------------------------------------------
+
+
+def provider_register(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return one register entry per provider, over all its pages and crawls,
+    pages captured again later included."""
+    d = _dir(spark, tables_dir, materialize=True)
+    d.captures = all_captures(spark, tables_dir)
+    cards, details = materialize(d.cards, "cards"), materialize(d.details, "details")
+    entries = reg.provider_register(clu.provider_clusters(details, cards), cards, details, d.crawls)
+    return _written(spark, entries, "provider_register", out_dir)
+
+
+def markup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl and page kind, how often each element that extraction relies on was
+    found, against the previous crawl."""
+    found = mkp.found_elements(tables.read_captures(spark, tables_dir), min_partitions=default_parallelism(spark))
+    return mkp.markup_drift(found, tables.read_crawls(spark, tables_dir))
+
+
+def earlier_elsewhere(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where else in the same crawl an appointment was free earlier, and how many days
+    going there saves."""
+    d = _dir(spark, tables_dir, materialize=True)
+    return avl.earlier_elsewhere(d.card_fields, d.searches)
+
+
+def reception_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of the week when no listed provider of a speciality receives the public."""
+    d = _dir(spark, tables_dir, materialize=True)
+    return avl.reception_gaps(d.exploded_cards, d.searches, d.details, d.schedule)
+
+
+def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clinic addresses that are probably one place spelled in several ways."""
+    return adr.address_variants(materialize(_dir(spark, tables_dir).card_fields, "card_fields"))

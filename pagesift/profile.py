@@ -126,6 +126,22 @@ DETAIL_PAGE = (
     ),
 )
 
+# Elements that extraction relies on, by the page kinds that should have them.
+MARKUP_ELEMENTS = {
+    **{
+        Select(name, classes=(name,), exists=True): ("search", "results")
+        for name in ("tooltip-inner", "pageText", "docResualtWrap", "docPropTitle", "sectionDoc", "closestAppointMentText")
+    },
+    Select("fundActive", classes=("fundActive",), exists=True): ("search",),
+    Select("h1", tag="h1", exists=True): ("search",),
+    Select("link", tag="link", attr="href", exists=True): ("search",),
+    **{
+        Select(name, classes=(name,), exists=True): ("detail",)
+        for name in ("t_G_11_BF", "secondDiv", "languages", "ConsultCosts", "branchIcon", "ActivityTimeRow", "ActivityTimeCol")
+    },
+    Select("dialog", attr="role", attr_value="dialog", exists=True): ("detail",),
+}
+
 # The selectors of the generic element listing, with the attributes it reports.
 GENERIC_SELECTORS = ("h1", "a.docPropTitle", "li.languages", "div.ConsultCosts", "img.branchIcon", "link[href]")
 GENERIC_ATTRS = ("href", "src", "class")

@@ -1,8 +1,8 @@
 """Readers for the input tables, always with their declared schemas.
 
 The inputs are one Parquet dataset per table under a tables directory:
-``captures``, ``crawls``, ``localities``, ``specialities``,
-``given_name_scores`` and ``family_name_scores``.  Schemas are declared, never
+``captures``, ``recaptures`` (pages captured again after their crawl), ``crawls``,
+``localities``, ``specialities``, ``given_name_scores`` and ``family_name_scores``.  Schemas are declared, never
 inferred, so a file with a drifting type fails loudly instead of silently
 changing the meaning of a column.
 """
@@ -64,6 +64,7 @@ NAME_SCORES_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "captures": CAPTURES_SCHEMA,
+    "recaptures": CAPTURES_SCHEMA,
     "crawls": CRAWLS_SCHEMA,
     "localities": LOCALITIES_SCHEMA,
     "specialities": SPECIALITIES_SCHEMA,
