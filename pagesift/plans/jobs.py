@@ -27,7 +27,7 @@ from pagesift.operators import reports as rep
 from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.operators import snapshot as snp
-from pagesift.plans import archive, provider_tables
+from pagesift.plans import archive, provider_tables, resume
 from pagesift.plans.backfill import all_captures, backfill
 from pagesift.plans.directory import Directory
 from pagesift.profile import GENERIC_SELECTORS
@@ -396,17 +396,23 @@ def provider_history(spark: SparkSession, tables_dir: str, table_dir: str | None
 
 
 def update_provider_tables(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Carry the stored provider tables forward crawl by crawl, as after each
-    crawl's run, and report what every crawl changed."""
+    """Carry the stored provider tables forward by the crawls that they don't have yet,
+    and report what every crawl changed.
+
+    Only pages of new crawls are parsed; without a new crawl nothing is written.
+    """
     base = table_dir or work_path(spark, "provider_tables")
-    d = _dir(spark, tables_dir, materialize=True)
-    records = materialize(_provider_records(d), "provider_records")
-    for crawl in d.crawls.select("crawl_id").distinct().orderBy("crawl_id").toLocalIterator():
-        provider_tables.merge_details(spark, base, records.where(F.col("crawl_id") == crawl["crawl_id"]))
+    crawls = tables.read_crawls(spark, tables_dir)
+    new, merged = crawls.select("crawl_id").distinct(), provider_tables.read_stored(spark, base, "crawls")
+    if merged is not None:
+        new = new.join(merged, "crawl_id", "left_anti")
+    for ids in resume.id_groups(materialize(new, "new_crawls"), resume.GROUP_CRAWLS):
+        d = resume.group_directory(spark, tables_dir, ids)
+        provider_tables.merge_details(spark, base, _provider_records(d), d.crawls)
     stored = provider_tables.read_stored(spark, base, "history")
-    if stored is None:
-        stored = prv.merge_history(None, records)
-    return prv.crawl_changes(stored, d.crawls)
+    if stored is None:  # no crawl at all
+        stored = prv.merge_history(None, _provider_records(_dir(spark, tables_dir)))
+    return prv.crawl_changes(stored, crawls)
 
 
 def provider_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -573,9 +579,7 @@ def upsert_capture_batches(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the four tables crawl by crawl with an atomic commit per crawl."""
-    from pagesift.plans.resume import run_by_crawl
-
-    return run_by_crawl(spark, tables_dir, out_dir or work_path(spark, "by_crawl"))
+    return resume.run_by_crawl(spark, tables_dir, out_dir or work_path(spark, "by_crawl"))
 
 
 def backfill_crawls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagesift.operators import providers as prv
 from pagesift.sources import files
 
-TABLES = ("latest", "history")
+TABLES = ("latest", "history", "crawls")
 
 
 def committed_version(spark: SparkSession, base: str) -> int:
@@ -23,18 +23,25 @@ def committed_version(spark: SparkSession, base: str) -> int:
 
 
 def read_stored(spark: SparkSession, base: str, table: str) -> DataFrame | None:
-    """The stored table ``latest`` or ``history``, or None before the first merge."""
+    """One of TABLES, or None before the first merge; ``crawls`` lists the crawls merged."""
     version = committed_version(spark, base)
     return spark.read.parquet(f"{base}/version-{version}/{table}") if version else None
 
 
-def merge_details(spark: SparkSession, base: str, details: DataFrame) -> None:
+def merge_details(spark: SparkSession, base: str, details: DataFrame, crawls: DataFrame | None = None) -> None:
     """Merge provider records of one or more crawls (detail_url, crawl_id,
-    started_at, captured_at and the state) into both stored tables."""
+    started_at, captured_at and the state) into both stored tables.
+
+    ``crawls`` names the crawls that ``details`` covers, also those without any record;
+    without it they are the ones that occur.
+    """
     version = committed_version(spark, base) + 1
+    merged_crawls = (details if crawls is None else crawls).select("crawl_id").distinct()
+    before = read_stored(spark, base, "crawls")
     merged = {
         "latest": prv.merge_latest(read_stored(spark, base, "latest"), details),
         "history": prv.merge_history(read_stored(spark, base, "history"), details),
+        "crawls": merged_crawls if before is None else merged_crawls.union(before).distinct(),
     }
     for table, frame in merged.items():
         frame.write.mode("overwrite").parquet(f"{base}/version-{version}/{table}")

@@ -16,7 +16,9 @@ from pagesift.operators import captures as cap
 from pagesift.operators import providers as prv
 from pagesift.plans import jobs, provider_tables
 from pagesift.plans.directory import Directory
-from test_jobs import spark_rows
+from conftest import data_root
+from plain_model import Model
+from test_jobs import assert_same, spark_rows
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
@@ -46,7 +48,10 @@ def in_files(small_dir, scratch):
     return folder
 
 
-@pytest.mark.parametrize("name", ["stream_capture_counts", "stream_ingest_captures", "stream_detail_records", "stream_stuck_urls"])
+@pytest.mark.parametrize("name", [
+    "stream_capture_counts", "stream_ingest_captures", "stream_detail_records", "stream_stuck_urls", "stream_missing_details",
+    "stream_silent_crawls",
+])
 def test_stream_over_files_in_any_order(spark, small_dir, in_files, scratch, name):
     job = getattr(streaming, name)
     want = spark_rows(job(spark, small_dir))
@@ -91,6 +96,36 @@ def test_stored_tables_can_be_merged_again(spark, small_dir, scratch):
     assert spark_rows(jobs.provider_history(spark, small_dir, table_dir=base)) == spark_rows(jobs.provider_history(spark, small_dir))
 
 
+def test_provider_tables_take_only_new_crawls(spark, scratch):
+    """Crawls arrive in two deliveries, the later ones first; then nothing is new."""
+    many = os.path.join(data_root(), "sf0.1")
+    m = Model(many)
+    order = sorted(m.started, key=lambda c: (m.started[c], c))
+    want, seen, last = [], set(), {}
+    for crawl in order:
+        pages = {url: d for (c, url), d in m.details.items() if c == crawl}
+        state = {u: (d["licence_number"], d["fee"], d["own_clinic"], tuple(d["languages"])) for u, d in pages.items()}
+        new = set(pages) - seen
+        changed = sum(last[u] != s for u, s in state.items() if u in seen)
+        seen |= set(pages)
+        last |= state
+        want.append((crawl, len(pages), len(new), changed, len(pages) - len(new) - changed, len(seen)))
+    folder, base = os.path.join(scratch, "in"), os.path.join(scratch, "providers")
+    os.makedirs(folder)
+    for name in os.listdir(many):
+        os.symlink(os.path.join(many, name), os.path.join(folder, name))
+    os.remove(os.path.join(folder, "crawls.parquet"))
+    crawls = spark.read.parquet(os.path.join(many, "crawls.parquet"))
+    crawls.where(F.col("crawl_id").isin(order[4:])).write.parquet(os.path.join(folder, "crawls.parquet"))
+    jobs.update_provider_tables(spark, folder, base)
+    assert provider_tables.committed_version(spark, base) == 1
+    assert_same(jobs.update_provider_tables(spark, many, base), want)
+    assert provider_tables.committed_version(spark, base) == 2
+    assert_same(jobs.update_provider_tables(spark, many, base), want)
+    assert provider_tables.committed_version(spark, base) == 2
+    assert spark_rows(provider_tables.read_stored(spark, base, "history"), list(prv.HISTORY_COLUMNS)) == spark_rows(jobs.provider_history(spark, many))
+
+
 def test_rewriting_one_run_date_keeps_the_others(spark, small_dir, scratch):
     out = os.path.join(scratch, "wide")
     first = jobs.write_dated_wide_snapshot(spark, small_dir, out_dir=out)

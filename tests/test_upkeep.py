@@ -1,22 +1,25 @@
 """Jobs that look after the collected directory, against the plain-Python model:
 backfills, the archive of page bodies, the provider register, layout changes,
-appointments elsewhere, reception gaps and address variants."""
+appointments elsewhere, reception gaps, address variants and alerts."""
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
 import os
+import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from pagesift.operators import addresses, availability
+from pagesift import streaming
+from pagesift.operators import addresses
 from pagesift.plans import archive, jobs, resume
 from pagesift.functions.html import parse_html
 from pagesift.sources import tables as src
+from pagesift.streaming import alerts
 from plain_model import HEADER, Model, minutes, read, term
 from test_jobs import assert_same, spark_rows
 
@@ -295,3 +298,64 @@ def test_address_variants_on_built_rows(spark):
     known |= {("", ""): 1, ("", "x"): 1, ("X", ""): 1}
     cards = spark.createDataFrame([(s, l, f"https://{k}") for k, (s, l) in enumerate(known)], "clinic_street string, clinic_locality string, detail_url string")
     assert_same(addresses.address_variants(cards), variants(known))
+
+
+def on_time(m):
+    return [c for c in m.unique_captures if c["stored_at"] - c["captured_at"] <= dt.timedelta(hours=2)]
+
+
+def test_stream_missing_details(spark, tables):
+    path, m = tables
+    loads = defaultdict(list)
+    for c in on_time(m):
+        if c["kind"] == "detail" and m.is_loaded(c):
+            loads[c["crawl_id"], c["url"]].append(c["captured_at"])
+    want = set()
+    for c in on_time(m):
+        if c["kind"] == "detail" or m.docs[c["capture_id"]] is None:
+            continue
+        for card in m.docs[c["capture_id"]]["cards"] or []:
+            if card["anchor"] and card["anchor"]["href"] is not None:
+                url, listed = "https://directory.example" + card["anchor"]["href"], c["captured_at"]
+                if not any(listed <= t <= listed + dt.timedelta(minutes=15) for t in loads[c["crawl_id"], url]):
+                    want.add((c["capture_id"], url, c["crawl_id"], listed))
+    assert_same(streaming.stream_missing_details(spark, path), want)
+
+
+def silences(started, finished, times):
+    """Each sign of life against the next one."""
+    half = dt.timedelta(minutes=30)
+    signs = sorted({started, *times})
+    for sign, following in zip(signs, [*signs[1:], None]):
+        if (following is None or following > sign + half) and not (finished and finished <= sign + half):
+            yield sign, following, sum(t <= sign for t in times)
+
+
+def test_stream_silent_crawls(spark, tables):
+    path, m = tables
+    times = defaultdict(list)
+    for c in on_time(m):
+        times[c["crawl_id"]].append(c["captured_at"])
+    want = [(c["crawl_id"], *s) for c in m.crawls for s in silences(c["started_at"], c["finished_at"], times[c["crawl_id"]])]
+    assert_same(streaming.stream_silent_crawls(spark, path), want)
+
+
+def test_silences_on_built_times(spark):
+    """Made-up crawls with gaps around half an hour, and starts between captures."""
+    rng = random.Random(4)
+    zero = dt.datetime(2026, 3, 1)
+    at = lambda m: zero + dt.timedelta(minutes=m)
+    crawls, slots, want = [], [], []
+    for crawl in range(40):
+        minutes_ = sorted(rng.sample(range(400), rng.randrange(12)))
+        start, end = at(rng.randrange(60)), rng.choice([None, at(rng.randrange(450))])
+        crawls.append((crawl, start, end))
+        for slot in {m // 10 for m in minutes_}:
+            inside = [m for m in minutes_ if m // 10 == slot]
+            slots.append((crawl, at(inside[0]), at(inside[-1]), len(inside)))
+        want += [(crawl, *s) for s in silences(start, end, [at(m) for m in minutes_])]
+    found = alerts.silences(
+        spark.createDataFrame(slots, "crawl_id long, first timestamp_ntz, last timestamp_ntz, n long"),
+        spark.createDataFrame(crawls, "crawl_id long, started_at timestamp_ntz, finished_at timestamp_ntz"),
+    )
+    assert_same(found, want)
