@@ -18,6 +18,7 @@ import os
 import struct
 import unicodedata
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,11 @@ REMEMBERED_PIECES = 500_000
 TOGETHER = 4_000_000
 # The same where only tokens are counted, and how many counts are remembered.
 COUNTED_TOGETHER = 1_000_000
-REMEMBERED_COUNTS = 400_000
+REMEMBERED_COUNTS = 600_000
 _NEVER = 1 << 60
 _SPACES = regex.compile(r"\s+")
+# Marks that stay together when they follow a word.
+_STOPS = '.,;:!?)"'
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
 
@@ -95,10 +98,13 @@ class TokenCounter(TextSplitter):
             table = np.zeros(1 << 19, np.int32)
             cells = self._cells(self.pairs[left], len(self.tables))
             table[cells] = left
-            self.tables.append(table)
-            left = left[table[cells] != left]
-        # Token counts of pieces and of words: those used lately, and those before.
-        self.lately, self.before = {}, {}
+            others = table[cells] != left
+            crowded = np.zeros(len(table), bool)
+            crowded[cells[others]] = True
+            self.tables.append((table, crowded))
+            left = left[others]
+        # Token counts of pieces and of words, in the order in which they were learned.
+        self.known = {}
 
     @staticmethod
     def _cells(pairs: np.ndarray, table: int) -> np.ndarray:
@@ -107,10 +113,14 @@ class TokenCounter(TextSplitter):
 
     def _ranks(self, pairs: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair of tokens, or ``_NEVER``."""
-        out = np.full(len(pairs), _NEVER)
-        for k, table in enumerate(self.tables):
-            rank = table[self._cells(pairs, k)]
-            out = np.where(self.pairs[rank] == pairs, rank, out)
+        out, some = np.full(len(pairs), _NEVER), slice(None)
+        for k, (table, crowded) in enumerate(self.tables):
+            cells = self._cells(pairs[some], k)
+            rank = table[cells].astype(np.int64)
+            hit = self.pairs[rank] == pairs[some]
+            out[some] = np.where(hit, rank, _NEVER)
+            left = np.flatnonzero(~hit & crowded[cells])
+            some = left if k == 0 else some[left]
         return out
 
     def count_words(self, words: list[str]) -> list[int]:
@@ -143,28 +153,27 @@ class TokenCounter(TextSplitter):
         return counts.tolist()
 
     def _learn(self, pieces: set[str]) -> None:
-        """Puts the counts of all ``pieces`` into ``lately``."""
-        if len(self.lately) > REMEMBERED_COUNTS // 2:
-            self.lately, self.before = {}, self.lately
-        lately, before = self.lately, self.before
-        lately.update(dict.fromkeys(self.kept, 1))
-        new = pieces.difference(lately)
-        again = new.intersection(before)
-        lately.update(zip(again, map(before.__getitem__, again)))
-        new -= again
+        """Makes the counts of all ``pieces`` known.  When too many are, the older half goes."""
+        if len(self.known) > REMEMBERED_COUNTS:
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+        known = self.known
+        known.update(dict.fromkeys(self.kept, 1))
+        new = pieces.difference(known)
         words = set(filter(str.isalpha, new))  # letters alone are one word
-        mixed = {piece: self.words(piece) for piece in new - words}
-        words = list(words.union(*mixed.values()).difference(lately))
-        lately.update(zip(words, self.count_words(words)))
-        for piece, found in mixed.items():
-            lately[piece] = sum(map(lately.__getitem__, found))
+        mixed = {}
+        for piece in new - words:
+            core = piece.rstrip(_STOPS)
+            mixed[piece] = (core, piece[len(core):]) if core.isalpha() else self.words(piece)
+        words = list(words.union(*mixed.values()).difference(known))
+        known.update(zip(words, self.count_words(words)))
+        known.update([(piece, sum([known[w] for w in found])) for piece, found in mixed.items()])
 
     def count(self, texts: list[str]):
         """The number of tokens of each text."""
         for split in self.split_together(texts, COUNTED_TOGETHER):
             self._learn(set().union(*split))
             for parts in split:
-                yield sum(map(self.lately.__getitem__, parts))
+                yield sum(map(self.known.__getitem__, parts))
 
 
 class WordEncoder(TextSplitter):
