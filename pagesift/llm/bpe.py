@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.texts import read_table
 
-# Pieces remembered by a task; beyond that it starts afresh, so memory is bounded.
-REMEMBERED_PIECES = 500_000
+# Pieces remembered by a task; beyond that the older half is forgotten, so memory is bounded.
+REMEMBERED_PIECES = 1_000_000
 # Characters of text whose distinct words are encoded together.
 TOGETHER = 4_000_000
 # The same where only tokens are counted, and how many counts are remembered.
@@ -68,6 +68,13 @@ class TextSplitter:
         # str.split() also splits at four control characters that aren't white space here.
         return [p for p in _SPACES.split(text) if p] if _SEPARATORS.search(text) else text.split()
 
+    def words_of(self, piece: str):
+        """The words of a piece without white space."""
+        core = piece.rstrip(_STOPS)
+        if core.isalpha():  # letters alone are one word, and so are the marks behind them
+            return (core,) if len(core) == len(piece) else (core, piece[len(core):])
+        return self.words(piece)
+
     def split_together(self, texts: list[str], size: int):
         """The pieces of the texts, in lists of texts with about ``size`` characters."""
         first = 0
@@ -159,11 +166,8 @@ class TokenCounter(TextSplitter):
         known = self.known
         known.update(dict.fromkeys(self.kept, 1))
         new = pieces.difference(known)
-        words = set(filter(str.isalpha, new))  # letters alone are one word
-        mixed = {}
-        for piece in new - words:
-            core = piece.rstrip(_STOPS)
-            mixed[piece] = (core, piece[len(core):]) if core.isalpha() else self.words(piece)
+        words = set(filter(str.isalpha, new))
+        mixed = {piece: self.words_of(piece) for piece in new - words}
         words = list(words.union(*mixed.values()).difference(known))
         known.update(zip(words, self.count_words(words)))
         known.update([(piece, sum([known[w] for w in found])) for piece, found in mixed.items()])
@@ -256,20 +260,28 @@ class WordEncoder(TextSplitter):
         return out
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encodes pieces of text without white space."""
-        words = {piece: self.words(piece) for piece in pieces}
-        written = {w: w.encode("utf-8", "replace").decode("latin-1").translate(self.symbols) for found in words.values() for w in found}
+        """Encodes pieces of text without white space.  Their words count as pieces, too."""
+        known = self.known
+        words = {piece: self.words_of(piece) for piece in pieces}
+        written = {
+            w: w.encode("utf-8", "replace").decode("latin-1").translate(self.symbols)
+            for found in words.values() for w in found if w not in known
+        }
         tokens = self.encode_words(list(written.values()))
+        for word, symbols in written.items():
+            found = tokens[symbols]
+            known[word] = (struct.pack(f"<{len(found)}I", *[self.ids[t] for t in found]), " ".join(found))
         for piece, found in words.items():
-            all_tokens = [t for w in found for t in tokens[written[w]]]
-            self.known[piece] = (struct.pack(f"<{len(all_tokens)}I", *[self.ids[t] for t in all_tokens]), " ".join(all_tokens))
+            if piece not in known:
+                known[piece] = (b"".join([known[w][0] for w in found]), " ".join([known[w][1] for w in found]))
 
     def _known_pieces(self, texts: list[str]):
         """The pieces of each text, once their encoding is known."""
         for split in self.split_together(texts, TOGETHER):
             pieces = set().union(*split)
             if len(self.known) + len(pieces) > REMEMBERED_PIECES:
-                self.known = dict(self.kept)
+                self.known = dict(islice(self.known.items(), len(self.known) // 2, None)) | self.kept
+            if len(self.follows) > REMEMBERED_PIECES:
                 self.follows.clear()
             self._learn(pieces.difference(self.known))
             yield from split
