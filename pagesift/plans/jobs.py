@@ -27,8 +27,7 @@ from pagesift.operators import reports as rep
 from pagesift.operators import schedule as sch
 from pagesift.operators import searches as srch
 from pagesift.operators import snapshot as snp
-from pagesift.plans import archive, provider_tables, resume
-from pagesift.plans.backfill import all_captures, backfill
+from pagesift.plans import archive, backfill, provider_tables, resume
 from pagesift.plans.directory import Directory
 from pagesift.profile import GENERIC_SELECTORS
 from pagesift.session import default_parallelism, materialize, work_path
@@ -589,7 +588,7 @@ def backfill_crawls(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``out_dir`` holds the tables that earlier runs left behind (the same ones that
     :func:`resume_after_stop` builds); crawls it lacks are built first.
     """
-    return backfill(spark, tables_dir, out_dir or work_path(spark, "by_crawl"))
+    return backfill.backfill(spark, tables_dir, out_dir or work_path(spark, "by_crawl"))
 
 
 def archive_page_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -605,7 +604,7 @@ def provider_register(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write and return one register entry per provider, over all its pages and crawls,
     pages captured again later included."""
     d = _dir(spark, tables_dir, materialize=True)
-    d.captures = all_captures(spark, tables_dir)
+    d.captures = backfill.all_captures(spark, tables_dir)
     cards, details = materialize(d.cards, "cards"), materialize(d.details, "details")
     entries = reg.provider_register(clu.provider_clusters(details, cards), cards, details, d.crawls)
     return _written(spark, entries, "provider_register", out_dir)
