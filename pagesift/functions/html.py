@@ -410,6 +410,50 @@ def has_match(html: str | None, sel: Select) -> bool:
     return False
 
 
+def element_spans(html: str, sel: Select) -> list[list[int]]:
+    """Where each element that passes the tests of ``sel`` stands, in document order.
+
+    A span runs from the '<' of the start tag to behind the '>' of the end tag, or to
+    the place where the element is closed without one.
+    """
+    spans: list[list[int]] = []
+    open_tags: list[tuple[str, list[int] | None]] = []
+    pos = 0
+    while (m := _MARKUP.search(html, pos)) is not None:
+        comment, start_name, end_name = m.groups()
+        if start_name:
+            rest = _TAG_REST.match(html, m.end())
+            if rest is None:
+                break
+            tag, raw, span = start_name.lower(), rest.group(1), None
+            if _start_tag_matches(tag, _attributes(raw), sel):
+                span = [m.start(), len(html)]
+                spans.append(span)
+            pos = rest.end()
+            if tag in VOID_ELEMENTS or raw.endswith("/"):
+                closed = True
+            elif closed := tag in _RAW_END:
+                end = _RAW_END[tag].search(html, pos)
+                gt = -1 if end is None else html.find(">", end.end() - 1)
+                pos = len(html) if gt < 0 else gt + 1
+            if not closed:
+                open_tags.append((tag, span))
+            elif span:
+                span[1] = pos
+        elif end_name:
+            tag, pos = end_name.lower(), m.end()
+            if any(t == tag for t, _ in open_tags):
+                closing = None
+                while closing != tag:
+                    closing, span = open_tags.pop()
+                    if span:
+                        span[1] = pos if closing == tag else m.start()
+        else:
+            end = html.find("-->" if comment else ">", m.end())
+            pos = len(html) if end < 0 else end + (3 if comment else 1)
+    return spans
+
+
 def select_all(html: str | None, selectors) -> dict | None:
     """Apply several selectors to one page; ``None`` for a missing page."""
     if html is None:

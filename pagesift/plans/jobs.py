@@ -25,6 +25,7 @@ from pagesift.operators import providers as prv
 from pagesift.operators import register as reg
 from pagesift.operators import reports as rep
 from pagesift.operators import schedule as sch
+from pagesift.operators import search_plan as pln
 from pagesift.operators import searches as srch
 from pagesift.operators import snapshot as snp
 from pagesift.plans import archive, backfill, provider_tables, resume
@@ -633,3 +634,9 @@ def reception_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clinic addresses that are probably one place spelled in several ways."""
     return adr.address_variants(materialize(_dir(spark, tables_dir).card_fields, "card_fields"))
+
+
+def search_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searches worth making in each crawl, those that find most provider pages first."""
+    d = _dir(spark, tables_dir, materialize=True)
+    return pln.search_plan(d.exploded_cards, d.searches)
