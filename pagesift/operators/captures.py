@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pagesift.functions.html import Select, has_match, parse_html
 from pagesift.operators.extract import extract_elements
 from pagesift.profile import DEFAULT, Profile
+from pagesift.session import materialize
 
 PAGE_KINDS = ("search", "results")
 DETAIL_KIND = "detail"
@@ -149,6 +150,18 @@ def chosen_rows(loaded: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(parsed: DataFrame, name: str) -> DataFrame:
+    """Parsed captures, each capture_id once.
+
+    The rows are written as the work table ``name``; the few surplus ones are found on
+    ids alone, so the extracted text isn't shuffled.
+    """
+    rows = materialize(parsed.withColumn("_row", F.monotonically_increasing_id()), name)
+    repeated = rows.groupBy("capture_id").agg(F.min("_row").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    surplus = rows.select("capture_id", "_row").join(repeated, "capture_id").where("_row != _first").select("_row")
+    return rows.join(surplus, "_row", "left_anti").drop("_row")
+
+
 def request_tries(captures: DataFrame) -> DataFrame:
     """Distinct capture ids per (crawl_id, url), loaded or not.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.html import Select, parse_selector
-from pagesift.operators.captures import spread_for_parsing
+from pagesift.operators.captures import spread_for_parsing, without_copies
 from pagesift.operators.extract import extract_elements
 from pagesift.profile import GENERIC_ATTRS
 
@@ -33,7 +33,7 @@ def select_elements(captures: DataFrame, selectors: Sequence[str], attrs: Sequen
     pages = spread_for_parsing(
         captures.where(F.col("html").isNotNull()).select("capture_id", "html"), min_partitions
     )
-    parsed = extract_elements(pages, {"doc": (sels, ())}, kind_col=None).dropDuplicates(["capture_id"])
+    parsed = without_copies(extract_elements(pages, {"doc": (sels, ())}, kind_col=None), "selected_elements")
     per_selector = F.array(
         *[F.struct(F.lit(text).alias("selector"), F.col(f"doc.{_field(i)}").alias("matches")) for i, text in enumerate(selectors)]
     )
@@ -70,7 +70,7 @@ def select_within(captures: DataFrame, kinds: Sequence[str] = ("search", "result
         captures.where(F.col("html").isNotNull() & F.col("kind").isin(*kinds)).select("capture_id", "html"),
         min_partitions,
     )
-    parsed = extract_elements(pages, {"doc": ((spec,), ())}, kind_col=None).dropDuplicates(["capture_id"])
+    parsed = without_copies(extract_elements(pages, {"doc": ((spec,), ())}, kind_col=None), "nested_items")
     cards = parsed.select("capture_id", F.posexplode("doc.cards").alias("card_pos", "card"))
     sections = cards.select("capture_id", "card_pos", F.posexplode("card.sections").alias("section_pos", "section"))
     items = sections.select(

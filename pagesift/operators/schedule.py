@@ -90,10 +90,9 @@ _TIME = r"^([0-9]{2}):([0-9]{2}),?\z"
 def minutes_of_day(c: Column) -> Column:
     """Minutes since midnight of an ``HH:MM`` cell (one trailing comma allowed),
     null when it is not a valid time."""
-    hh = F.regexp_extract(c, _TIME, 1)
-    mm = F.regexp_extract(c, _TIME, 2)
-    ok = c.rlike(_TIME) & (hh.cast("int") <= 23) & (mm.cast("int") <= 59)
-    return F.when(ok, hh.cast("int") * 60 + mm.cast("int"))
+    hours = F.regexp_extract(c, _TIME, 1).try_cast("int")
+    minutes = F.regexp_extract(c, _TIME, 2).try_cast("int")
+    return F.when((hours <= 23) & (minutes <= 59), hours * 60 + minutes)
 
 
 def timed_rows(schedule: DataFrame) -> DataFrame:
