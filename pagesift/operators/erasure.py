@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.html import element_spans, parse_html
+from pagesift.functions.portions import page_portions
 from pagesift.operators.ingest import drop_copies
 from pagesift.profile import DEFAULT, Profile
 from pagesift.session import materialize
@@ -19,7 +20,7 @@ def card_spans(captures: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     origin = profile.site_origin
 
     def find(batches):
-        for batch in batches:
+        for batch in page_portions(batches):
             rows = []
             for capture, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for start, end in element_spans(html, card):
