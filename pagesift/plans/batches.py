@@ -12,29 +12,45 @@ from pagesift.sources import files
 from pagesift.sources.tables import CAPTURES_SCHEMA
 
 
-def batch_dates(captures: DataFrame) -> list[dt.date]:
-    """Calendar dates of stored_at, ascending (one small row per date)."""
-    rows = captures.select(F.to_date("stored_at").alias("d")).where(F.col("d").isNotNull()).distinct().collect()
-    return sorted(r["d"] for r in rows)
+# Days are merged together up to about so many rows.
+MERGED_ROWS = 20_000_000
 
 
-def day_batch(captures: DataFrame, day: dt.date) -> DataFrame:
-    """Captures stored on ``day``; a range on stored_at so Parquet can skip row groups.
+def waiting_batches(captures: DataFrame, merged_rows: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last calendar date of stored_at of each merge, in date order.
+
+    Neighbouring days go together while they are small, so the number of merges
+    follows from the rows and not from the number of days (one small row per date).
+    """
+    days = captures.groupBy(F.to_date("stored_at").alias("day")).agg(F.count("*").alias("n")).where("day is not null").collect()
+    merges, size = [], 0
+    for day, n in sorted(days):
+        if merges and size + n <= merged_rows:
+            merges[-1], size = (merges[-1][0], day), size + n
+        else:
+            merges.append((day, day))
+            size = n
+    return merges
+
+
+def stored_between(captures: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Captures stored on these days; a range on stored_at so Parquet can skip row groups.
 
     The bounds are wall times like stored_at itself, whatever the time zones of
     the driver and the session.
     """
-    start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
+    start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (first, last + dt.timedelta(days=1)))
     return captures.where((F.col("stored_at") >= start) & (F.col("stored_at") < end))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, crawls: DataFrame, base: str) -> None:
-    """Validate one batch and merge it by capture_id.
+    """Validate the batch of one or more days and merge it by capture_id.
 
     New valid ids are appended to ``<base>/captures`` (partitioned by
     crawl_id); new invalid ids to ``<base>/quarantine``.  Ids already present
-    are left as they are, so applying a batch again changes nothing.  Known ids are
-    read only from the partitions of the crawls that occur in the batch.
+    are left as they are, so applying a batch again changes nothing, and of an id
+    delivered on several days the first one counts.  Known ids are read only from the
+    partitions of the crawls that occur in the batch.
     """
     valid, quarantine = ing.validate_captures(batch, crawls)
     for name, rows in (("captures", valid), ("quarantine", quarantine)):
@@ -42,20 +58,21 @@ def merge_batch(spark: SparkSession, batch: DataFrame, crawls: DataFrame, base:
         existing = spark.read.parquet(path) if files.exists(spark, path) else None
         if existing is not None and name == "captures":
             existing = existing.where(F.col("crawl_id").isin([r.crawl_id for r in rows.select("crawl_id").distinct().collect()]))
-        new = ing.merge_new(existing, rows)
+        new = ing.first_delivered(ing.merge_new(existing, rows))
         if name == "captures":
             ing.placed_by_crawl(new).write.mode("append").partitionBy("crawl_id").parquet(path)
         else:
-            ing.drop_copies(new).write.mode("append").parquet(path)
+            new.withColumn("_day", F.to_date("stored_at")).dropDuplicates(["capture_id", "_day"]).drop("_day").write.mode("append").parquet(path)
 
 
-def apply_daily_batches(spark: SparkSession, captures: DataFrame, crawls: DataFrame, base: str) -> DataFrame:
+def apply_daily_batches(spark: SparkSession, captures: DataFrame, crawls: DataFrame, base: str,
+                        merged_rows: int = MERGED_ROWS) -> DataFrame:
     """Apply the captures as daily batches in date order; return the table.
 
     Rows without stored_at belong to no day and come last, into quarantine.
     """
-    for day in batch_dates(captures):
-        merge_batch(spark, day_batch(captures, day), crawls, base)
+    for first, last in waiting_batches(captures, merged_rows):
+        merge_batch(spark, stored_between(captures, first, last), crawls, base)
     undated = captures.where(F.col("stored_at").isNull())
     if not undated.isEmpty():
         merge_batch(spark, undated, crawls, base)

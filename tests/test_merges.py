@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import shutil
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from pagesift import streaming
 from pagesift.operators import captures as cap
 from pagesift.operators import providers as prv
-from pagesift.plans import jobs, provider_tables
+from pagesift.plans import batches, jobs, provider_tables
 from pagesift.plans.directory import Directory
+from pagesift.sources.tables import CAPTURES_SCHEMA
 from conftest import data_root
 from plain_model import Model
 from test_jobs import assert_same, spark_rows
@@ -179,3 +181,22 @@ def test_page_list_of_a_very_large_count(spark):
     pages = result_page_urls(spark.createDataFrame(rows, schema))
     counts = pages.groupBy("spec_ord").agg(F.count_distinct("page_no"), F.min("page_no"), F.max("page_no"))
     assert spark_rows(counts) == spark_rows(spark.createDataFrame([(1, 1_000_000, 1, 1_000_000), (2, 1, 1, 1), (3, 1, 1, 1)], "a int, b int, c int, d int"))
+
+
+def test_many_days_are_merged_together_and_the_first_delivery_counts(spark, scratch, monkeypatch):
+    """Made-up captures of 40 days; one id comes again on a later day, one only becomes valid then."""
+    start = dt.datetime(2026, 1, 1, 12)
+    row = lambda i, day, html, url="https://a": (i, 1, url, "detail", 1, start + dt.timedelta(day), start + dt.timedelta(day, 60), html)
+    rows = [row(i, i, "first") for i in range(40)] + [row(3, 20, "later"), row(50, 5, "bad", "ftp://a"), row(50, 6, "good"), row(7, 7, "first")]
+    captures = spark.createDataFrame(rows, CAPTURES_SCHEMA)
+    crawls = spark.createDataFrame([(1,)], "crawl_id bigint")
+    merges = []
+    merge = batches.merge_batch
+    monkeypatch.setattr(batches, "merge_batch", lambda *a: merges.append(merge(*a)))
+    want = sorted([(i, "first") for i in range(40)] + [(50, "good")])
+    for folder, merged_rows, most in (("together", batches.MERGED_ROWS, 1), ("apart", 10, 6)):
+        merges.clear()
+        found = batches.apply_daily_batches(spark, captures, crawls, f"{scratch}/{folder}", merged_rows)
+        assert sorted((r.capture_id, r.html) for r in found.collect()) == want
+        assert len(merges) <= most
+        assert [r.html for r in spark.read.parquet(f"{scratch}/{folder}/quarantine").collect()] == ["bad"]
