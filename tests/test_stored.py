@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagesift.functions.html import Select, element_spans
 from pagesift.operators import snapshot
@@ -154,3 +155,18 @@ def test_erasure(spark, tables, scratch):
 ])
 def test_element_spans(html, want):
     assert [html[a:b] for a, b in element_spans(html, Select("x", classes=("x",)))] == want
+
+
+def test_partitioned_tables_have_one_file_for_each_small_crawl(spark, scratch):
+    rows = spark.range(0, 4000, numPartitions=16).withColumn("crawl_id", F.col("id") % 50)
+    jobs.write_table(jobs.gathered(rows, ["crawl_id"]), scratch, ["crawl_id"])
+    stored = spark.read.parquet(scratch)
+    assert stored.count() == 4000
+    assert len(stored.inputFiles()) == 50
+
+
+def test_all_tables_are_written_with_few_files(spark, small_dir, scratch):
+    jobs.build_all_tables(spark, small_dir, scratch)
+    for name in ("cards", "details", "schedule", "snapshot"):
+        stored = spark.read.parquet(os.path.join(scratch, name))
+        assert len(stored.inputFiles()) == stored.select("crawl_id").distinct().count()
