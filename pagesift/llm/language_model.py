@@ -10,20 +10,24 @@ rule, and the predictive probabilities of the sweeps are averaged.
 
 The counts of words and word pairs grow with the corpus and stay in Spark.  The letter model has at
 most 2**16 contexts (letters count by class there), so it is small enough for the
-driver and for a broadcast, whatever the corpus.  To score texts, documents are
-dealt into blocks, each distinct word and word pair of a block is looked up once, and
-the answers meet the texts of the block.
+driver and for a broadcast, whatever the corpus.  Texts are read once, into blocks that hold their
+distinct words and, for every token, the number of its word.  A block asks for the totals of its words
+and word pairs: its sorted keys are dealt by range, each range adds up what
+all blocks sent, and the answers return in the order asked.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +38,18 @@ SWEEPS = 3
 LETTER_SWEEPS = 5
 SEATINGS = 4
 STRENGTH = 1.0
-BLOCK_DOCUMENTS = 4096
-# Characters of text whose words are counted together in a task.
-COUNTED_TOGETHER = 8_000_000
+# Bytes of text in a block, and tokens for each range of keys.
+BLOCK_BYTES = 8_000_000
+RANGE_TOKENS = 2_000_000
 SPACE = 0x20
 _SEED = 42
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Lower-cased words and one end token, the empty word."""
-    return [*(text or "").encode("utf-8", "replace").lower().split(), b""]
+def tokens(texts: pa.Array) -> pa.ListArray:
+    """Lower-cased words of each text and one end token, the empty word."""
+    texts = pc.ascii_lower(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
+    # A space at the end leaves an empty word after it.
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " ")))
 
 
 def word_hashes(words) -> np.ndarray:
@@ -55,35 +61,38 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ words.view(np.uint64)
 
 
-def _distinct_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of each distinct word and the one before it, and how often they
-    stand together.  The first word of a text follows an end token."""
-    index: dict[bytes, int] = {b"": 0}
-    places = [0]
-    for text in texts:
-        places += [index.setdefault(w, len(index)) for w in tokens(text)]
-    hashes, places = word_hashes(index), np.array(places)
-    pairs, counts = np.unique(places[:-1] * len(index) + places[1:], return_counts=True)
-    return hashes[pairs // len(index)], hashes[pairs % len(index)], counts
+def _chances(keys: np.ndarray, step: int) -> np.ndarray:
+    """A number from 0 to 1 for each key and step, the same wherever it is drawn."""
+    mixed = keys + np.uint64(step * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (mixed >> np.uint64(11)) / 2.0**53
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator | None, keys: np.ndarray | None = None) -> np.ndarray:
     """Tables taken by the customers of each dish, seated one after another.
 
     ``opening`` is the weight of a new table for the dish.  After the first 64,
     customers come in groups of a thirty-second of those seated, with one
-    probability for the group.
+    probability for the group.  With ``keys`` instead of ``rng``, a dish gets the same
+    tables in every task that seats it; its groups are sampled systematically.
     """
+    # Sorted by customers, the dishes still being seated are always the last ones.
+    order = np.argsort(customers)
+    customers, opening = customers[order], opening[order]
+    keys = None if keys is None else keys[order]
     tables = np.minimum(customers, 1).astype(float)
-    active = np.flatnonzero(customers > 1)
     seated = 1
-    while len(active):
-        group = np.minimum(max(1, seated // 32), customers[active] - seated)
-        weight = opening[active]
-        tables[active] += rng.binomial(group, weight / (weight + seated - discount * tables[active]))
-        seated += max(1, seated // 32)
-        active = active[customers[active] > seated]
-    return tables
+    while (start := np.searchsorted(customers, seated, "right")) < len(customers):
+        most = max(1, seated // 32)
+        group = np.minimum(most, customers[start:] - seated) if most > 1 else 1
+        weight = opening[start:]
+        chance = weight / (weight + seated - discount * tables[start:])
+        tables[start:] += rng.binomial(group, chance) if keys is None else np.floor(group * chance + _chances(keys[start:], seated))
+        seated += most
+    found = np.empty_like(tables)
+    found[order] = tables
+    return found
 
 
 def discount_of(once: float, twice: float) -> float:
@@ -170,55 +179,232 @@ def fit_letters(cells: np.ndarray, counts: np.ndarray, rng: np.random.Generator)
     return LetterModel(np.where(rows < 0, offset, rows), np.log10(np.vstack(stack)).astype(np.float32))
 
 
-def _count_words(batches):
-    """(word, hash, n) of the training texts of a task, in bounded portions."""
-    counts, size = Counter(), 0
-    pack = lambda c: pa.RecordBatch.from_arrays(
-        [pa.array(list(c.keys()), pa.binary()), pa.array(word_hashes(c)), pa.array(list(c.values()), pa.int64())], names=["word", "hash", "n"]
-    )
+def _planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    planes = _planes(numbers)
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return _from_planes(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their steps, whose high bytes are zero."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
+
+
+BLOCK = "block long, doc_id array<long>, held_out array<boolean>, lengths array<int>, words binary, places binary"
+
+
+def _read_blocks(batches):
+    """The texts of a task in blocks: distinct words, and the place of each token's word among them."""
+    number = TaskContext.get().partitionId() << 32
+
+    def block():
+        coded = pa.chunked_array(found).combine_chunks().dictionary_encode()
+        words = " ".join(coded.dictionary.to_pylist()).encode()
+        columns = [[number], [ids], [held], [lengths], [words], [_pack(coded.indices.to_numpy())]]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["block", "doc_id", "held_out", "lengths", "words", "places"])
+
+    found, ids, held, lengths, size = [], [], [], [], 0
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            counts.update(tokens(text))
-            size += len(text or "")
-            if size > COUNTED_TOGETHER:
-                yield pack(counts)
-                counts, size = Counter(), 0
-    yield pack(counts)
-
-
-def _count_pairs(batches):
-    """(before, hash, n) of the training texts of a task, in bounded portions."""
-    texts, size = [], 0
-    pack = lambda t: pa.RecordBatch.from_arrays([pa.array(c) for c in _distinct_pairs(t)], names=["before", "hash", "n"])
+        # A few texts at a time, as they may be long.
+        for part in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
+            lists = tokens(part.column("text"))
+            found.append(lists.flatten())
+            ids += part.column("doc_id").to_pylist()
+            held += part.column("held_out").to_pylist()
+            lengths += pc.list_value_length(lists).to_pylist()
+            size += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+            if size >= BLOCK_BYTES:
+                yield block()
+                found, ids, held, lengths, size = [], [], [], [], 0
+                number += 1
+    if ids:
+        yield block()
+
+
+def _together(batches, rows: int = 1 << 16):
+    """Batches joined into larger ones."""
+    held = []
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            texts.append(text)
-            size += len(text or "")
-            if size > COUNTED_TOGETHER:
-                yield pack(texts)
-                texts, size = [], 0
-    yield pack(texts)
-
-
-def _seat_pairs(pairs: DataFrame, discount: float) -> DataFrame:
-    """(before, hash, n, tables) of all pairs.  A single customer has one table; the
-    others are seated with the share of each word among all distinct pairs as its
-    probability in the parent."""
-    words = pairs.groupBy("hash").agg(F.count("*").alias("follows"))
-    contexts = pairs.groupBy("before").agg(F.count("*").alias("followers"))
-    distinct = max(1, pairs.count())
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+class Block:
+    """One block of texts with its distinct words and word pairs, each in the order of their keys."""
+
+    def __init__(self, row: dict):
+        self.number, self.ids, self.held_out, self.lengths = row["block"], row["doc_id"], np.array(row["held_out"]), np.array(row["lengths"])
+        self._row, words = row, row["words"].split(b" ")
+        hashes = word_hashes(words).view(np.uint64)
+        self._order = np.argsort(hashes)
+        self.words, self.word_keys = words, hashes[self._order]
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        """The place of each token's word among the sorted keys."""
+        place = np.empty(len(self._order), np.int64)
+        place[self._order] = np.arange(len(place))
+        return place[_unpack(self._row["places"], np.int32)]
+
+    @cached_property
+    def before(self) -> np.ndarray:
+        """The word before each token.  Every text closes with an end token, which the first word of a text follows."""
+        return np.roll(self.tokens, 1)
+
+    def sorted_words(self) -> list[bytes]:
+        return [self.words[i] for i in self._order]
+
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, ...]:
+        keys = _pair_keys(self.word_keys[self.before], self.word_keys[self.tokens])
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.concatenate([[True], keys[1:] != keys[:-1]])
+        first = order[starts]
+        return order, starts, keys[starts], self.before[first], self.tokens[first]
+
+    pair_keys = property(lambda self: self._pairs[2])
+    pair_before = property(lambda self: self._pairs[3])
+    pair_word = property(lambda self: self._pairs[4])
+
+    def token_pairs(self) -> np.ndarray:
+        """The place of each token's pair."""
+        order, starts = self._pairs[:2]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(starts) - 1
+        return place
+
+    def training(self) -> np.ndarray:
+        return np.repeat(~self.held_out, self.lengths)
+
+    def sums(self, places: np.ndarray, each: np.ndarray) -> np.ndarray:
+        """``each`` added up by word."""
+        return np.bincount(places, each, len(self.words)).astype(np.int64)
+
+
+REQUEST = "part int, block long, keys binary, sent binary, words binary"
+ANSWER = "block long, part int, answer binary, once long, twice long, dishes long"
+
+
+def _requests(number: int, keys: np.ndarray, sent: np.ndarray, parts: int, words: list[bytes] | None = None) -> pa.RecordBatch:
+    """Sorted keys and the rows of numbers sent with them, cut into ranges of keys."""
+    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+    ranges = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return pa.RecordBatch.from_arrays([
+        pa.array([p for p, _, _ in ranges], pa.int32()), pa.array([number] * len(ranges), pa.int64()),
+        pa.array([_pack_keys(keys[a:b]) for _, a, b in ranges], pa.binary()), pa.array([_pack(sent[:, a:b]) for _, a, b in ranges], pa.binary()),
+        pa.array([b" ".join(words[a:b]) if words else None for _, a, b in ranges], pa.binary()),
+    ], names=["part", "block", "keys", "sent", "words"])
+
+
+def _gather(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and numbers of all requests of a range, and where each request ends."""
+    keys = [_unpack_keys(k) for k in requests.column("keys").to_pylist()]
+    sent = [_unpack(s).reshape(-1, len(k)) for s, k in zip(requests.column("sent").to_pylist(), keys)]
+    return np.concatenate(keys), np.concatenate(sent, axis=1), np.cumsum([len(k) for k in keys])
+
+
+def _add_up(requests: pa.Table) -> pa.Table:
+    """For each key asked, whether this request is the one that stands for the key, and the totals of all blocks."""
+    keys, sent, ends = _gather(requests)
+    distinct, place = np.unique(keys, return_inverse=True)
+    totals = np.array([np.bincount(place, row, len(distinct)) for row in sent]).astype(np.int64)
+    known = np.flatnonzero(sent[0])
+    stands = np.zeros(len(keys), np.int64)
+    last = np.zeros(len(distinct), np.int64)
+    last[place[known]] = known
+    stands[last[totals[0] > 0]] = 1
+    answers = np.split(np.vstack([stands, totals[:, place]]), ends[:-1], axis=1)
+    only_first = lambda n: pa.array([int(n)] + [0] * (len(answers) - 1), pa.int64())
+    return pa.table({
+        "block": requests.column("block"), "part": requests.column("part"), "answer": pa.array([_pack(a) for a in answers], pa.binary()),
+        "once": only_first((totals[0] == 1).sum()), "twice": only_first((totals[0] == 2).sum()), "dishes": only_first((totals[0] > 0).sum()),
+    })
+
+
+def _list_words(requests: pa.Table) -> pa.Table:
+    """The training words of a range with their totals."""
+    keys, sent, _ = _gather(requests)
+    words = [w for part in requests.column("words").to_pylist() for w in part.split(b" ")]
+    distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    n, customers, opened = (np.bincount(place, row, len(distinct)).astype(np.int64) for row in sent)
+    known = np.flatnonzero(n)
+    return pa.table({
+        "part": pa.array(np.full(len(known), requests.column("part")[0].as_py()), pa.int32()),
+        "word": pa.array([words[i] for i in first[known]], pa.binary()), "hash": distinct[known].view(np.int64),
+        "n": n[known], "customers": customers[known], "opened": opened[known].astype(float),
+    })
 
-    def run(batches):
-        for batch in batches:
-            counts = batch.column("n").to_numpy()
-            opening = (STRENGTH + discount * batch.column("followers").to_numpy()) * batch.column("follows").to_numpy() / distinct
-            rng = np.random.default_rng([len(counts), *batch.column("hash").to_numpy()[:1].view(np.uint64)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("before"), batch.column("hash"), batch.column("n"), pa.array(seat(counts, opening, discount, rng))], names=["before", "hash", "n", "tables"]
-            )
 
-    several = pairs.where("n > 1").join(words, "hash").join(contexts, "before").mapInArrow(run, "before long, hash long, n long, tables double")
-    return pairs.where("n = 1").withColumn("tables", F.lit(1.0)).union(materialize(several, "seated_pairs"))
+def _look_up(requests: pa.Table, seated: pa.Table) -> pa.Table:
+    """Count, opened tables and log10 probability of each word asked."""
+    known = seated.column("hash").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known = known[order]
+    # A row of zeros at the end answers for unknown words.
+    counts = np.array([np.append(seated.column(c).to_numpy()[order], 0) for c in ("n", "opened")], np.int64)
+    log10 = np.append(seated.column("log10").to_numpy()[order], 0).astype(np.float32)
+    rows = []
+    for block, part, data in zip(*(requests.column(c).to_pylist() for c in ("block", "part", "keys"))):
+        keys = _unpack_keys(data)
+        at = np.searchsorted(known, keys)
+        at[np.append(known, 0)[at] != keys] = len(known)
+        rows += [(block, "counts", part, _pack(counts[:, at])), (block, "parents", part, _pack(log10[at]))]
+    return pa.table({c: pa.array(v, t) for c, v, t in zip(("block", "kind", "part", "answer"), zip(*rows), (pa.int64(), pa.string(), pa.int32(), pa.binary()))})
+
+
+def _answers(answers: pa.Table, kind: str, dtype: type = np.int64, rows: int = 2) -> np.ndarray:
+    """The answers of one kind to a block, in the order of its keys."""
+    found = sorted((r["part"], r["answer"]) for r in answers.select(["kind", "part", "answer"]).to_pylist() if r["kind"] == kind)
+    return np.concatenate([_unpack(a, dtype).reshape(rows, -1) for _, a in found], axis=1)
+
+
+@dataclass(frozen=True)
+class PairRestaurants:
+    """What seating the words after each word needs besides their own counts."""
+
+    discount: float
+    dishes: int
+
+    def tables(self, block: Block, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Tables of each pair.  The share of a word among all distinct pairs is its
+        probability in the parent."""
+        _, followers, follows = words
+        opening = (STRENGTH + self.discount * followers[block.pair_before]) * follows[block.pair_word] / max(1, self.dishes)
+        return seat(pairs[1], opening, self.discount, None, block.pair_keys)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession):
+    """Let Spark delete the shuffle files of each work table once it is written."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
 @dataclass(frozen=True)
@@ -240,7 +426,7 @@ def _order_letters(vocabulary: DataFrame, letters: LetterModel | None, top: Word
     shared = vocabulary.sparkSession.sparkContext.broadcast(letters)
 
     def run(batches):
-        for batch in batches:
+        for batch in _together(batches):
             words = batch.column("word").to_pylist()
             if not words:
                 continue
@@ -264,66 +450,30 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 7 == 2, F.lit(False))
 
 
-def _score_block(train_tokens: int, dishes: int, unseen: float, discount: float):
-    """Sums the answers for the words and pairs of each text of a block."""
-
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = docs.column("text").to_pylist()
-        index: dict[bytes, int] = {b"": 0}
-        for text in texts:
-            for word in tokens(text):
-                index.setdefault(word, len(index))
-        hashes = word_hashes(index)
-        single = answers.column("before").is_null().to_numpy()
-        column = lambda name, rows: answers.column(name).to_numpy()[rows]
-
-        def look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Which keys are known, and their places."""
-            if not len(known):
-                return np.zeros(len(keys), bool), np.zeros(0, np.int64)
-            order = np.argsort(known)
-            at = order[np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)]
-            hit = known[at] == keys
-            return hit, at[hit]
-
-        counts, opened, model = np.zeros(len(index)), np.zeros(len(index)), np.full(len(index), unseen)
-        hit, at = look_up(hashes, column("hash", single))
-        counts[hit], opened[hit], model[hit] = (column(c, single)[at] for c in ("n", "tables", "log10"))
-        base, parent = np.log10((counts + 1) / (train_tokens + dishes + 1)), 10.0 ** model
-        before = answers.column("before").fill_null(0).to_numpy()[~single]
-        keys = _pair_keys(before, column("hash", ~single))
-        order = np.argsort(keys)
-        keys, seated = keys[order], (column("n", ~single) - discount * column("tables", ~single))[order]
-        rows = []
-        for text in texts:
-            found = np.array([index[w] for w in tokens(text)])
-            context = np.concatenate([[0], found[:-1]])
-            wanted = _pair_keys(hashes[context], hashes[found])
-            own = np.zeros(len(found))
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                own = np.where(keys[at] == wanted, seated[at], 0)
-            # Each token but the end of a text is followed by one, and the end by the next start.
-            score = np.log10((own + (STRENGTH + discount * opened[context]) * parent[found]) / (STRENGTH + counts[context]))
-            rows.append((len(found), int(hit[found].sum()), train_tokens, float(base[found].sum()), float(score.sum())))
-        columns = dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), zip(*rows)))
-        return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out")} | {k: pa.array(v) for k, v in columns.items()})
+def _score_block(train_tokens: int, dishes: int, unseen: float, restaurants: PairRestaurants):
+    """Sums the log10 probabilities of the tokens of each text of a block."""
+
+    def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(rows.to_pylist()[0])
+        pairs = _answers(answers, "pairs")
+        seated = np.maximum(pairs[1] - restaurants.discount * restaurants.tables(block, pairs, _answers(answers, "words", rows=3)), 0)
+        (counts, opened), log10 = _answers(answers, "counts"), _answers(answers, "parents", np.float32, 1)[0]
+        base = np.log10((counts + 1) / (train_tokens + dishes + 1))
+        parent = 10.0 ** np.where(counts > 0, log10.astype(float), unseen)
+        # Each token but the end of a text is followed by one, and the end by the next start.
+        context = block.pair_before
+        score = np.log10((seated + (STRENGTH + restaurants.discount * opened[context]) * parent[block.pair_word]) / (STRENGTH + counts[context]))
+        starts = np.cumsum(block.lengths) - block.lengths
+        total = lambda each: np.add.reduceat(each, starts)
+        return pa.table({
+            "doc_id": pa.array(block.ids, pa.int64()), "held_out": block.held_out, "n_tokens": block.lengths.astype(np.int64),
+            "n_known": total((counts > 0)[block.tokens].astype(np.int64)), "train_tokens": np.full(len(starts), train_tokens),
+            "base_score": total(base[block.tokens]), "score": total(score[block.token_pairs()]),
+        })
 
     return run
 
 
-def _asked(block: pa.Table) -> pa.Table:
-    """The distinct words of a block, without a word before them, and its distinct pairs."""
-    texts = block.column("text").to_pylist()
-    before, words, _ = _distinct_pairs(texts)
-    single = np.unique(np.concatenate([before, words]))
-    return pa.table({
-        "block": pa.array(np.full(len(single) + len(words), block.column("block")[0].as_py()), pa.int32()),
-        "before": pa.array(np.concatenate([single, before]), mask=np.arange(len(single) + len(words)) < len(single)),
-        "hash": pa.array(np.concatenate([single, words])),
-    })
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of every document under the model and under plain
     word frequencies with add-one smoothing.
@@ -334,16 +484,46 @@ def score_texts(docs: DataFrame) -> DataFrame:
     outcomes: each word of the training documents, and one for all other words.
     The perplexity of a text is 10 ** (-score / n_tokens).
     """
-    docs = docs.select("doc_id", "text", held_out().alias("held_out"))
-    train = docs.where(~F.col("held_out")).select("text")
-    pairs = materialize(train.mapInArrow(_count_pairs, "before long, hash long, n long").groupBy("before", "hash").agg(F.sum("n").alias("n")), "word_pairs")
-    discount = discount_of(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    pairs = _seat_pairs(pairs, discount)
-    sent = pairs.groupBy("hash").agg(F.sum("tables").cast("long").alias("customers"))
-    opened = pairs.groupBy(F.col("before").alias("hash")).agg(F.sum("tables").alias("opened"))
+    with _shuffles_freed(docs.sparkSession):
+        return _score_texts(docs.select("doc_id", "text", held_out().alias("held_out")))
+
+
+def _score_texts(docs: DataFrame) -> DataFrame:
+    blocks = materialize(docs.mapInArrow(_read_blocks, BLOCK), "text_blocks")
+    parts = 1 + (blocks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0) // RANGE_TOKENS
+
+    def each_block(ask):
+        return lambda batches: (ask(Block(row)) for batch in batches for row in batch.to_pylist())
+
+    def with_answers(ask):
+        return lambda rows, answers: pa.Table.from_batches([ask(Block(rows.to_pylist()[0]), answers)])
+
+    def ask_pairs(block: Block) -> pa.RecordBatch:
+        return _requests(block.number, block.pair_keys, np.bincount(block.token_pairs(), block.training(), len(block.pair_keys)).astype(np.int64)[None], parts)
+
+    pairs = materialize(blocks.mapInArrow(each_block(ask_pairs), REQUEST).groupBy("part").applyInArrow(_add_up, ANSWER), "pair_totals")
+    once, twice, distinct = pairs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "dishes"))).first()
+    restaurants = PairRestaurants(discount_of(once, twice), distinct)
+    answer = lambda table, kind: table.select("block", F.lit(kind).alias("kind"), "part", "answer")
+    meet = lambda answers: blocks.groupBy("block").cogroup(answers.groupBy("block"))
+
+    def ask_words(block: Block, answers: pa.Table) -> pa.RecordBatch:
+        stands = _answers(answers, "pairs")[0]
+        return _requests(block.number, block.word_keys, np.array([block.sums(block.pair_before, stands), block.sums(block.pair_word, stands)]), parts)
+
+    pairs = answer(pairs, "pairs")
+    words = materialize(meet(pairs).applyInArrow(with_answers(ask_words), REQUEST).groupBy("part").applyInArrow(_add_up, ANSWER), "word_totals")
+    known = pairs.union(answer(words, "words"))
+
+    def send_customers(block: Block, answers: pa.Table) -> pa.RecordBatch:
+        found = _answers(answers, "pairs")
+        tables = found[0] * restaurants.tables(block, found, _answers(answers, "words", rows=3))
+        sent = [block.sums(block.tokens, block.training()), block.sums(block.pair_word, tables), block.sums(block.pair_before, tables)]
+        return _requests(block.number, block.word_keys, np.array(sent), parts, block.sorted_words())
+
     vocabulary = materialize(
-        train.mapInArrow(_count_words, "word binary, hash long, n long").groupBy("word", "hash").agg(F.sum("n").alias("n"))
-        .join(sent, "hash").join(opened, "hash"),
+        meet(known).applyInArrow(with_answers(send_customers), REQUEST).groupBy("part")
+        .applyInArrow(_list_words, "part int, word binary, hash long, n long, customers long, opened double"),
         "vocabulary",
     )
     totals = vocabulary.agg(
@@ -356,10 +536,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         cells, counts = _order_letters(vocabulary, letters, top, sweep)
         letters = fit_letters(cells, counts, np.random.default_rng(sweep))
         top = WordRestaurant(top.customers, top.dishes, top.discount, float(counts[(cells & 255) == SPACE].sum()))
-    shared = docs.sparkSession.sparkContext.broadcast(letters)
+    shared = blocks.sparkSession.sparkContext.broadcast(letters)
 
     def seatings(batches):
-        for batch in batches:
+        for batch in _together(batches):
             words, counts = batch.column("word").to_pylist(), batch.column("customers").to_numpy()
             hashes = batch.column("hash").to_numpy()
             letter_scores = shared.value.word_log10(words)
@@ -367,26 +547,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
             rng = np.random.default_rng([len(words), *hashes[:1].view(np.uint64)])
             mean = sum(seat(counts, opening, top.discount, rng) for _ in range(SEATINGS)) / SEATINGS
             yield pa.RecordBatch.from_arrays(
-                [batch.column("hash"), batch.column("n"), batch.column("opened"), pa.array(counts), pa.array(mean), pa.array(10.0 ** letter_scores)],
-                names=["hash", "n", "opened", "customers", "tables", "letters"],
+                [batch.column("part"), batch.column("hash"), batch.column("n"), batch.column("opened"), pa.array(counts), pa.array(mean), pa.array(10.0 ** letter_scores, pa.float32())],
+                names=["part", "hash", "n", "opened", "customers", "tables", "letters"],
             )
 
-    seated = materialize(vocabulary.mapInArrow(seatings, "hash long, n long, opened double, customers long, tables double, letters double"), "seated_words")
+    seated = materialize(vocabulary.mapInArrow(seatings, "part int, hash long, n long, opened double, customers long, tables double, letters float"), "seated_words")
     sums = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("letters"), F.lit(0.0))).first()
     fresh = STRENGTH + top.discount * sums[0]
     log10 = F.log10((F.col("customers") - top.discount * F.col("tables") + fresh * F.col("letters")) / (top.customers + STRENGTH))
     # What the letters give to words outside the vocabulary is left for the unknown word.
     unseen = float(np.log10(fresh * max(1 - sums[1], 1e-9) / (top.customers + STRENGTH)))
 
-    blocks = max(1, -(-docs.count() // BLOCK_DOCUMENTS))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    asked = materialize(dealt.groupBy("block").applyInArrow(_asked, "block int, before long, hash long"), "asked_words")
-    words = asked.where("before is null").join(seated.select("hash", "n", F.col("opened").alias("answer"), log10.alias("log10")), "hash")
-    follow = asked.where("before is not null").join(pairs.withColumnRenamed("tables", "answer"), ["before", "hash"]).withColumn("log10", F.lit(0.0))
-    columns = ("block", "before", "hash", "n", F.col("answer").alias("tables"), "log10")
-    answers = words.select(*columns).union(follow.select(*columns))
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score_block(int(totals.n), top.dishes, unseen, discount),
+    ask_parents = lambda block: _requests(block.number, block.word_keys, np.zeros((0, len(block.words)), np.int64), parts)
+    asked = blocks.mapInArrow(each_block(ask_parents), REQUEST)
+    facts = seated.select("part", "hash", "n", "opened", log10.alias("log10"))
+    parents = materialize(asked.groupBy("part").cogroup(facts.groupBy("part")).applyInArrow(_look_up, "block long, kind string, part int, answer binary"), "word_parents")
+    return meet(known.union(parents)).applyInArrow(
+        _score_block(int(totals.n), top.dishes, unseen, restaurants),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 

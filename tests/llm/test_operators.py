@@ -9,6 +9,7 @@ import hashlib
 import json
 import math
 import os
+import pathlib
 import random
 import re
 import zlib
@@ -386,6 +387,33 @@ def test_language_model_knows_the_order_of_words(spark):
     assert scores[held[0]] > scores[held[1]] + 10
 
 
+def test_language_model_work_tables_are_smaller_than_the_texts(spark, scratch, monkeypatch):
+    rng = random.Random(12)  # made-up words, so that most pairs are met once
+    docs = [(i, " ".join(f"{rng.choice(WORDS)}{int(rng.paretovariate(0.5)) % 5000}" for _ in range(400))) for i in range(500)]
+    written = []
+
+    def materialize(df, name):
+        df.write.parquet(f"{scratch}/{len(written)}")
+        written.append(sum(f.stat().st_size for f in pathlib.Path(scratch, str(len(written))).glob("*.parquet")))
+        return spark.read.parquet(f"{scratch}/{len(written) - 1}")
+
+    monkeypatch.setattr(language_model, "materialize", materialize)
+    language_model.score_texts(frame(spark, docs)).collect()
+    assert sum(written) < sum(len(text) for _, text in docs)
+
+
+def test_language_model_adds_up_words_and_pairs_over_all_blocks(spark, monkeypatch):
+    rng = random.Random(13)
+    docs = [(i, " ".join(rng.choice(WORDS) for _ in range(30))) for i in range(300)]
+    scores = lambda: {r.doc_id: r for r in language_model.score_texts(frame(spark, docs)).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(language_model, "RANGE_TOKENS", 1000)
+    for doc_id, r in scores().items():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (31, whole[doc_id].n_known, whole[doc_id].train_tokens)
+        assert math.isclose(r.base_score, whole[doc_id].base_score, rel_tol=1e-9) and math.isclose(r.score, whole[doc_id].score, rel_tol=0.02)
+
+
 def test_letter_probabilities_sum_to_one():
     words = [b"station", b"nation", "été".encode(), b""]
     flat, context, _ = language_model._letters(words)
