@@ -300,6 +300,17 @@ def test_address_variants_on_built_rows(spark):
     assert_same(addresses.address_variants(cards), variants(known))
 
 
+def test_addresses_that_share_a_number_are_not_all_compared(spark):
+    """Made-up streets with one number: keys are shared by few, however rare the number is elsewhere."""
+    draw = random.Random(5)
+    word = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    texts = [f"{word(8)} 175 {word(8)}" for _ in range(400)] + [f"{word(8)} {word(8)}" for _ in range(4000)]
+    rows = [(k, re.sub("[^0-9]", "", t), sorted({t[i:i + 2] for i in range(len(t) - 1)})) for k, t in enumerate(texts)]
+    keyed = addresses.rare_pairs(spark.createDataFrame(rows, "id bigint, digits string, pieces array<string>"))
+    assert keyed.select("id").distinct().count() == len(rows)
+    assert keyed.where("id < 400").groupBy("key").count().agg(F.max("count")).first()[0] < 20
+
+
 def on_time(m):
     return [c for c in m.unique_captures if c["stored_at"] - c["captured_at"] <= dt.timedelta(hours=2)]
 
